@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brigade.session import shuffle_partitions
@@ -71,7 +71,7 @@ def resolve_unique(
 
 
 def assign_dense_ids(
-    rows: DataFrame, order_by: Sequence[str], id_col: str, start_after: int = 0, num_partitions: int | None = None
+    rows: DataFrame, order_by: Sequence[str], id_col: str, start_after: int | Column = 0, num_partitions: int | None = None
 ) -> DataFrame:
     """Number rows 1, 2, ... in ``order_by`` order, plus ``start_after``.
 
@@ -102,7 +102,7 @@ def assign_dense_ids(
     )
     numbered = ranged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
-        id_col, (F.lit(start_after) + F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1).cast("bigint")
+        id_col, ((start_after if isinstance(start_after, Column) else F.lit(start_after)) + F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1).cast("bigint")
     ).drop("_part", "_seq", "_first", "_offset")
 
 

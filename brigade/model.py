@@ -14,6 +14,24 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
+_SIMPLE_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def spark_type(dtype: str) -> T.DataType:
+    """The Spark type of a declared type name (the short forms used here)."""
+    if dtype.startswith("decimal("):
+        precision, scale = dtype[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[dtype]
+
+
 @dataclass(frozen=True)
 class Col:
     """One declared column: Spark type in DDL form, NOT NULL flag and text limit."""
@@ -64,7 +82,7 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType.fromDDL(", ".join(f"`{c.name}` {c.dtype}" for c in self.columns))
+        return T.StructType([T.StructField(c.name, spark_type(c.dtype), not c.required) for c in self.columns])
 
     @property
     def required(self) -> list[str]:
@@ -142,7 +160,7 @@ STAFF = TableSpec(
     primary_key=("staff_id",),
     unique_keys=(("phone",),),
     checks=(
-        Check("chk_staff_hire_date", f"hire_date > DATE'{HIRE_DATE_FLOOR}'"),
+        Check("chk_staff_hire_date", f"hire_date > DATE '{HIRE_DATE_FLOOR}'"),
         Check("chk_staff_salary_positive", "salary >= 0"),
     ),
     derived_text=(("full_name", "concat(first_name, ' ', last_name)", 160),),

@@ -96,3 +96,25 @@ def bucketed_running_sum(
         .drop("_bucket_total")
     )
     return local.join(offsets, part, "left").withColumn(out, F.col(out) + F.col("_offset")).drop("_offset")
+
+
+def lag_in_buckets(rows: DataFrame, key: str | Sequence[str], order_col: str, bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: ``struct(v)`` holding ``value`` of the previous row of the
+    key in ``order_col`` order, or NULL for the key's first row. The struct
+    tells "previous value is NULL" apart from "no previous row".
+
+    ``bucket`` must be monotone in ``order_col`` (for example a range of
+    ``order_col`` itself); ``order_col`` must be unique within a key.
+    """
+    keys = _keys(key)
+    rows = rows.withColumn("_b", bucket)
+    part = [*keys, "_b"]
+    boxed = F.struct(F.col(value).alias("v"))
+    rows = rows.withColumn(out, F.lag(boxed).over(Window.partitionBy(*part).orderBy(order_col)))
+    last = (
+        rows.groupBy(*part)
+        .agg(F.max_by(boxed, F.col(order_col)).alias("_last"))
+        .withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")))
+        .drop("_last")
+    )
+    return rows.join(last, part, "left").withColumn(out, F.coalesce(out, "_prev_last")).drop("_b", "_prev_last")

@@ -52,11 +52,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str, validate: bool =
     """Read one raw table with its declared schema (footer check first)."""
     spec = SPECS[table]
     path = table_path(data_dir, table)
-    if validate:
-        problems = schema_problems(spark.read.parquet(path).schema, spec)
-        if problems:
-            raise SchemaMismatch("; ".join(problems))
-    return spark.read.schema(spec.schema).parquet(path)
+    if not validate:
+        return spark.read.schema(spec.schema).parquet(path)
+    # One listing and footer read: check the file's own schema, then project
+    # it to the declared types (a no-op cast where the types already agree).
+    found = spark.read.parquet(path)
+    problems = schema_problems(found.schema, spec)
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return found.select(*[found[c.name].cast(c.dtype).alias(c.name) for c in spec.columns])
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], validate: bool = True) -> dict[str, DataFrame]:

@@ -23,15 +23,25 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def sessionize(rows: DataFrame, key: str | Sequence[str], ts: str, gap_micros: int, out: str = "session_start") -> DataFrame:
+def sessionize(
+    rows: DataFrame,
+    key: str | Sequence[str],
+    ts: str,
+    gap_micros: int,
+    out: str = "session_start",
+    bucket_micros: int = 3_600_000_000,
+) -> DataFrame:
     """Add ``out``: the start of the session each row belongs to.
 
     Rows of a key sorted by ``ts`` form sessions; a row starts a new session
     when it comes more than ``gap_micros`` after the previous row of the key.
     Rows at equal times share a session. ``ts`` must not be NULL.
+
+    Per-row windows run over (key, time bucket of ``bucket_micros``, an hour
+    by default); the per-key windows see one summary row per non-empty bucket.
     """
     keys = _keys(key)
-    rows = rows.withColumn("_bucket", F.to_date(ts))
+    rows = rows.withColumn("_bucket", F.floor(epoch_micros(ts) / F.lit(bucket_micros)))
     part = [*keys, "_bucket"]
     in_bucket = Window.partitionBy(*part).orderBy(ts)
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")

@@ -10,7 +10,7 @@ whose partial aggregates are also mergeable digests with a rank error of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import wrapped_hours
@@ -65,10 +65,10 @@ def approx_top_items(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     per_item = lines.groupBy(F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "item_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
-    # The quarter total is a window over one row per (quarter, item): bounded by the menu size.
-    n = F.sum("lines").over(Window.partitionBy("year", "quarter"))
+    # One total per quarter: a handful of rows, joined back to the per-item counts.
+    totals = per_item.groupBy("year", "quarter").agg(F.sum("lines").alias("_n"))
     return (
-        per_item.withColumn("_n", n)
+        per_item.join(totals, ["year", "quarter"])
         .where(F.col("lines") >= F.lit(share) * F.col("_n"))
         .select("year", "quarter", "item_id", "lines")
     )

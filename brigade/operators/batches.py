@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brigade.session import checkpointed
+
 
 def with_batch_ok(outcomes: DataFrame, rejected: DataFrame | None = None, reason_col: str = "reason") -> DataFrame:
     """Add ``batch_ok``: TRUE on every row when ``rejected`` (by default the
@@ -32,6 +34,6 @@ def outcome(reason: Column, skipped: Column | None = None) -> Column:
 def settle(outcomes: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint the outcomes (cutting lineage, so the verdict and the write
     read the same rows) and return them with the batch verdict."""
-    frozen = outcomes.checkpoint(eager=True)
+    frozen = checkpointed(outcomes)
     ok = frozen.where(~F.col("batch_ok")).isEmpty()
     return frozen, ok

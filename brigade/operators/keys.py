@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brigade.session import shuffle_partitions
+from brigade.session import checkpointed, shuffle_partitions
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -86,12 +86,11 @@ def assign_dense_ids(
     """
     spark = rows.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    ranged = (
+    ranged = checkpointed(
         rows.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # One row per partition: at most n rows, so broadcasting it is bounded.
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_seq").alias("_first"))

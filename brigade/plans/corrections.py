@@ -20,6 +20,8 @@ from brigade.model import RELATIONS, SPECS, Relation
 from brigade.operators.feed import current_orders, distinct_line_keys, first_lines
 from brigade.plans.common import CURRENT_ORDERS_CTE, FIRST_LINES_CTE, HOUSE_ITEM, Tables
 from brigade.sources.sinks import publish_together, write_table
+from brigade.operators.updates import update_where
+from brigade.session import checkpointed
 
 
 class AmbiguousItem(ValueError):
@@ -74,7 +76,7 @@ def add_item_into(spark: SparkSession, data_dir: str, line_table: str, item_name
     finds the item on those orders and adds nothing. Returns rows added."""
     t = Tables(spark, data_dir)
     lines = spark.read.parquet(line_table)
-    new = build_add_item(t["guest_orders"], lines, t["menu_items"], item_name).checkpoint(eager=True)
+    new = checkpointed(build_add_item(t["guest_orders"], lines, t["menu_items"], item_name))
     added = new.count()
     if added:
         write_table(new.select(*[F.col(c) for c in lines.columns if c in new.columns]), line_table, mode="append")
@@ -96,10 +98,9 @@ WHERE c.status = 'Pending'
 
 
 def build_mark_unavailable(menu_items: DataFrame, name: str) -> DataFrame:
-    matched = F.coalesce(F.col("name") == F.lit(name), F.lit(False))
-    return menu_items.withColumn("matched", matched).withColumn(
-        "is_available", F.when(F.col("matched"), F.lit(False)).otherwise(F.col("is_available"))
-    )
+    """The menu with ``is_available`` set to false on items of exactly this
+    name, and ``matched`` flagging the rows the update matched."""
+    return update_where(menu_items, F.col("name") == F.lit(name), {"is_available": False}, matched="matched")
 
 
 def mark_item_unavailable(spark: SparkSession, data_dir: str, name: str = HOUSE_ITEM) -> DataFrame:
@@ -180,7 +181,7 @@ def purge_cancelled_orders_into(spark: SparkSession, data_dir: str, root: str, v
     """Write the order and line tables without the deleted rows as one
     version under ``root``: both tables or neither become visible."""
     t = Tables(spark, data_dir)
-    deleted = build_purge_cancelled(t["guest_orders"], t["order_items"]).checkpoint(eager=True)
+    deleted = checkpointed(build_purge_cancelled(t["guest_orders"], t["order_items"]))
     gone = deleted.where(F.col("table_name") == "orders").select("order_id")
     orders = current_orders(t["guest_orders"]).join(gone, "order_id", "left_anti")
     lines = t["order_items"].join(gone, "order_id", "left_anti")
@@ -227,7 +228,7 @@ def offboard_staff(spark: SparkSession, data_dir: str, role: str = "Dishwasher")
 def offboard_staff_into(spark: SparkSession, data_dir: str, root: str, version: str, role: str = "Dishwasher") -> bool:
     """When nothing blocks, publish staff and shifts without the removed rows."""
     t = Tables(spark, data_dir)
-    report = build_offboard(t["staff"], t["shifts"], t["guest_orders"], role).checkpoint(eager=True)
+    report = checkpointed(build_offboard(t["staff"], t["shifts"], t["guest_orders"], role))
     if not report.where(~F.col("deleted")).isEmpty():
         return False
     gone = report.select("staff_id")

@@ -34,6 +34,7 @@ from brigade.operators.feed import earliest_per_key
 from brigade.operators.keys import assign_dense_ids, flag_repeated, has_match, resolve_unique
 from brigade.plans.common import Tables
 from brigade.sources.sinks import write_table
+from brigade.session import checkpointed
 
 def _hire_floor():
     return F.lit(HIRE_DATE_FLOOR).cast("date")
@@ -404,7 +405,7 @@ def load_order_lines_into(spark: SparkSession, data_dir: str, target: str) -> tu
         new = frozen.where(F.col("outcome") == "inserted").select(*LINE_COLUMNS)
         try:
             existing = spark.read.parquet(target).select("order_id", "item_id")
-            new = new.join(existing, ["order_id", "item_id"], "left_anti").checkpoint(eager=True)
+            new = checkpointed(new.join(existing, ["order_id", "item_id"], "left_anti"))
         except Exception as exc:  # the table does not exist yet
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
@@ -563,7 +564,7 @@ def run_incremental_line_load(spark: SparkSession, data_dir: str, target: str) -
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             new = candidates
-        new = new.checkpoint(eager=True)
+        new = checkpointed(new)
         inserted = new.count()
         new.write.mode("append").parquet(lines_path)
         stats = batch.agg(F.count(F.lit(1)).alias("rows")).first()

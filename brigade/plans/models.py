@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from brigade.operators.feed import current_orders, first_lines
 from brigade.plans.common import Tables
+from brigade.session import checkpointed
 
 # ------------------------------------------------------------------ daily forecast
 
@@ -151,7 +152,7 @@ def score(model, rows: DataFrame) -> DataFrame:
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each open order (Pending or Served) ends cancelled, from a
     model trained on orders whose final status (Paid or Cancelled) is known."""
-    frame = risk_frame(Tables(spark, data_dir)).checkpoint(eager=True)
+    frame = checkpointed(risk_frame(Tables(spark, data_dir)))
     model = train_risk_model(frame.where(F.col("label").isNotNull()))
     open_orders = frame.where(F.col("label").isNull())
     return score(model, open_orders).select("order_id", "status", "p_cancel")

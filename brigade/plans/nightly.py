@@ -28,9 +28,10 @@ from brigade.model import CATEGORIES, DINING_TABLES, MENU_ITEMS, SHIFTS, STAFF
 from brigade.operators.audits import audit_summary
 from brigade.operators.conform import conform
 from brigade.operators.feed import current_orders
+from brigade.operators.updates import refresh_derived
 from brigade.plans import corrections, loads
 from brigade.plans.common import HOUSE_ITEM, Tables
-from brigade.session import work_dir
+from brigade.session import checkpointed, work_dir
 from brigade.sources.sinks import append_record, publish_together, read_records
 
 ORDER_COLUMNS = ("table_id", "staff_id", "ordered_at", "status", "total_amount", "changed_at")
@@ -57,22 +58,16 @@ def _outcome_counts(outcomes: DataFrame) -> tuple[bool, int, int]:
     return c.rejected == 0, c.rows, c.rejected
 
 
-def _load_step(outcomes: DataFrame, name: str, table: DataFrame) -> StepResult:
-    frozen = outcomes.checkpoint(eager=True)
-    ok, rows, rejected = _outcome_counts(frozen)
-    return StepResult({name: table if table is not None else frozen}, ok, rows, rejected)
-
-
 def _step_dining_tables(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.dining_table_outcomes(raw["dining_tables"]).checkpoint(eager=True)
+    out = checkpointed(loads.dining_table_outcomes(raw["dining_tables"]))
     ok, rows, rejected = _outcome_counts(out)
     return StepResult({"dining_tables": conform(out.select(*DINING_TABLES.column_names), DINING_TABLES)}, ok, rows, rejected)
 
 
 def _step_staff(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.staff_outcomes(raw["staff"]).checkpoint(eager=True)
+    out = checkpointed(loads.staff_outcomes(raw["staff"]))
     ok, rows, rejected = _outcome_counts(out)
-    return StepResult({"staff": out.select(*STAFF.column_names, "full_name")}, ok, rows, rejected)
+    return StepResult({"staff": refresh_derived(out.select(*STAFF.column_names), "staff")}, ok, rows, rejected)
 
 
 def _step_categories(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
@@ -84,38 +79,38 @@ def _step_categories(raw: Tables, state: dict, clock: dt.datetime) -> StepResult
 
 
 def _step_menu(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.menu_outcomes(raw["menu_items"], state["categories"]).checkpoint(eager=True)
+    out = checkpointed(loads.menu_outcomes(raw["menu_items"], state["categories"]))
     ok, rows, rejected = _outcome_counts(out)
     return StepResult({"menu_items": out.select(*MENU_ITEMS.column_names)}, ok, rows, rejected)
 
 
 def _step_shifts(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.shift_outcomes(raw["shifts"], state["staff"]).checkpoint(eager=True)
+    out = checkpointed(loads.shift_outcomes(raw["shifts"], state["staff"]))
     ok, rows, rejected = _outcome_counts(out)
-    return StepResult({"shifts": out.select(*SHIFTS.column_names, "hours_worked")}, ok, rows, rejected)
+    return StepResult({"shifts": refresh_derived(out.select(*SHIFTS.column_names), "shifts")}, ok, rows, rejected)
 
 
 def _step_orders(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    orders = current_orders(raw["guest_orders"], columns=ORDER_COLUMNS).checkpoint(eager=True)
+    orders = checkpointed(current_orders(raw["guest_orders"], columns=ORDER_COLUMNS))
     return StepResult({"orders": orders}, True, orders.count(), 0)
 
 
 def _step_lines(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.order_line_outcomes(raw["order_items"], state["orders"], state["menu_items"]).checkpoint(eager=True)
+    out = checkpointed(loads.order_line_outcomes(raw["order_items"], state["orders"], state["menu_items"]))
     ok, rows, rejected = _outcome_counts(out)
     kept = out.where(F.col("outcome") == "inserted").select(*LINE_COLUMNS)
     return StepResult({"order_items": kept}, ok, rows, rejected)
 
 
 def _step_staff_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.staff_intake_with_ids(raw["staff_intake"], state["staff"]).checkpoint(eager=True)
+    out = checkpointed(loads.staff_intake_with_ids(raw["staff_intake"], state["staff"]))
     ok, rows, rejected = _outcome_counts(out)
     added = out.where(F.col("outcome") == "inserted").select(*state["staff"].columns)
     return StepResult({"staff": state["staff"].unionByName(added)}, ok, rows, rejected)
 
 
 def _step_line_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    out = loads.line_intake_outcomes(raw["line_intake"], state["menu_items"], state["order_items"], state["orders"]).checkpoint(eager=True)
+    out = checkpointed(loads.line_intake_outcomes(raw["line_intake"], state["menu_items"], state["order_items"], state["orders"]))
     ok, rows, rejected = _outcome_counts(out)
     added = out.where(F.col("outcome") == "inserted").select(
         "order_id", "item_id", "quantity", "unit_price", F.lit(clock).cast("timestamp_ntz").alias("received_at")
@@ -124,7 +119,7 @@ def _step_line_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResul
 
 
 def _step_add_item(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    new = corrections.build_add_item(state["orders"], state["order_items"], state["menu_items"], HOUSE_ITEM).checkpoint(eager=True)
+    new = checkpointed(corrections.build_add_item(state["orders"], state["order_items"], state["menu_items"], HOUSE_ITEM))
     added = new.select("order_id", "item_id", "quantity", "unit_price", F.lit(clock).cast("timestamp_ntz").alias("received_at"))
     return StepResult({"order_items": state["order_items"].unionByName(added)}, True, new.count(), 0)
 
@@ -143,7 +138,7 @@ def _step_recompute(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
 
 
 def _step_purge(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    deleted = corrections.build_purge_cancelled(state["orders"], state["order_items"]).checkpoint(eager=True)
+    deleted = checkpointed(corrections.build_purge_cancelled(state["orders"], state["order_items"]))
     gone = deleted.where(F.col("table_name") == "orders").select("order_id")
     return StepResult(
         {
@@ -166,7 +161,7 @@ def _step_audit(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
         "guest_orders": state["orders"],
         "order_items": state["order_items"],
     }
-    summary = audit_summary(tables).checkpoint(eager=True)
+    summary = checkpointed(audit_summary(tables))
     bad = summary.agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
     return StepResult({"audit_summary": summary}, bad == 0, summary.count(), int(bad))
 

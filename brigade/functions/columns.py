@@ -74,13 +74,19 @@ def wrapped_hours(start: str | Column = "start_time", end: str | Column = "end_t
 # ---------------------------------------------------------------- time
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal. Built from text, so neither the Python
+    process's nor the session's time zone can shift its wall-clock value."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp (no time zone involved)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col(ts))
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), col(ts))
 
 
 def micros_to_timestamp(micros: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", micros, ntz(EPOCH))
 
 
 def day_start(date: str | Column) -> Column:
@@ -108,7 +114,7 @@ def quarter_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def in_quarter_of(ts: str | Column, as_of: dt.date) -> Column:
     """Half-open range test that a Parquet scan can use, unlike year()/quarter()."""
     lo, hi = quarter_bounds(as_of)
-    return (col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    return (col(ts) >= ntz(lo)) & (col(ts) < ntz(hi))
 
 
 def quarter_start(ts: str | Column) -> Column:

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brigade.functions.columns import ntz
 from brigade.model import CATEGORIES, DINING_TABLES, MENU_ITEMS, SHIFTS, STAFF
 from brigade.operators.audits import audit_summary
 from brigade.operators.conform import conform
@@ -113,14 +114,14 @@ def _step_line_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResul
     out = checkpointed(loads.line_intake_outcomes(raw["line_intake"], state["menu_items"], state["order_items"], state["orders"]))
     ok, rows, rejected = _outcome_counts(out)
     added = out.where(F.col("outcome") == "inserted").select(
-        "order_id", "item_id", "quantity", "unit_price", F.lit(clock).cast("timestamp_ntz").alias("received_at")
+        "order_id", "item_id", "quantity", "unit_price", ntz(clock).alias("received_at")
     )
     return StepResult({"order_items": state["order_items"].unionByName(added)}, ok, rows, rejected)
 
 
 def _step_add_item(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     new = checkpointed(corrections.build_add_item(state["orders"], state["order_items"], state["menu_items"], HOUSE_ITEM))
-    added = new.select("order_id", "item_id", "quantity", "unit_price", F.lit(clock).cast("timestamp_ntz").alias("received_at"))
+    added = new.select("order_id", "item_id", "quantity", "unit_price", ntz(clock).alias("received_at"))
     return StepResult({"order_items": state["order_items"].unionByName(added)}, True, new.count(), 0)
 
 

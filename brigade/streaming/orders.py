@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -21,6 +20,7 @@ from brigade.plans.common import REPORT_AS_OF, Tables
 from brigade.plans.sales import build_quarter_sales_detail
 from brigade.session import work_dir
 from brigade.streaming.runner import ChangeLog, run_available, table_stream
+from brigade.streaming.state_functions import mark_repeats
 
 ORDER_COLUMNS = ("table_id", "staff_id", "ordered_at", "status", "total_amount", "changed_at")
 ORDER_SCHEMA = (
@@ -211,23 +211,12 @@ CHECKED_SCHEMA = (
 )
 
 
-def _mark_repeats(key, frames, state):
-    """Per (order_id, item_id): TRUE for every row received after the key's
-    first row, the first one being remembered across micro-batches."""
-    rows = pd.concat(list(frames)).sort_values("_t", kind="stable")
-    first = int(rows["_t"].iloc[0])
-    if state.exists:
-        first = min(first, int(state.get[0]))
-    state.update((first,))
-    yield rows.assign(_repeat=rows["_t"] > first)[["order_id", "item_id", "_t", "quantity", "unit_price", "_repeat"]]
-
-
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Streaming check of each distinct line: quantity, missing price, or a
     repeat of a key already received."""
     distinct = lines.dropDuplicates().withColumn("_t", epoch_micros("received_at"))
     marked = distinct.select("order_id", "item_id", "_t", "quantity", "unit_price").groupBy("order_id", "item_id").applyInPandasWithState(
-        _mark_repeats, CHECK_SCHEMA, "first long", "append", GroupStateTimeout.NoTimeout
+        mark_repeats, CHECK_SCHEMA, "first long", "append", GroupStateTimeout.NoTimeout
     )
     reason = first_reason(
         ("quantity", F.col("quantity") <= 0),

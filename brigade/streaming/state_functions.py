@@ -1,0 +1,27 @@
+"""Python functions that run inside executors for stateful streaming.
+
+They are shipped by value (see ``register_pickle_by_value`` below), so an
+executor can run them without this package being installed there; they only
+use pandas.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def mark_repeats(key, frames, state):
+    """Per (order_id, item_id): TRUE for every row received after the key's
+    first row, the first one being remembered across micro-batches."""
+    rows = pd.concat(list(frames)).sort_values("_t", kind="stable")
+    first = int(rows["_t"].iloc[0])
+    if state.exists:
+        first = min(first, int(state.get[0]))
+    state.update((first,))
+    yield rows.assign(_repeat=rows["_t"] > first)[["order_id", "item_id", "_t", "quantity", "unit_price", "_repeat"]]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

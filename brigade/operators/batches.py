@@ -2,7 +2,7 @@
 
 A load labels every input row ``inserted``, ``skipped`` or ``rejected``. The
 whole batch is accepted only when nothing is rejected; ``batch_ok`` carries
-that verdict on every row. It is computed as an uncorrelated EXISTS subquery,
+that decision on every row. It is computed as an uncorrelated EXISTS subquery,
 so the result stays one lazy plan. Writing is gated by an action on the
 checkpointed outcomes, because a guard inside an unused column would be
 pruned away and never fire.
@@ -32,8 +32,8 @@ def outcome(reason: Column, skipped: Column | None = None) -> Column:
 
 
 def settle(outcomes: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint the outcomes (cutting lineage, so the verdict and the write
-    read the same rows) and return them with the batch verdict."""
+    """Checkpoint the outcomes (cutting lineage, so the decision and the write
+    read the same rows) and return them with the batch decision."""
     frozen = checkpointed(outcomes)
     ok = frozen.where(~F.col("batch_ok")).isEmpty()
     return frozen, ok

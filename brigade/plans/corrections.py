@@ -321,7 +321,7 @@ def plan_delete(
 
 def delete_summary(deleted: Mapping[str, DataFrame], blockers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table deleted from and per blocking relation, with counts
-    and the overall verdict ``allowed``."""
+    and the overall decision ``allowed``."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("relation"), F.lit("delete").alias("effect"), "rows"

@@ -1,9 +1,9 @@
 """Loading batches into the stored tables.
 
 Every load labels each input row ``inserted``, ``skipped`` or ``rejected``
-with the first rule it breaks, and carries the batch verdict ``batch_ok`` on
+with the first rule it breaks, and carries the batch decision ``batch_ok`` on
 every row. The outcome frame is one lazy plan; the ``*_into`` functions
-checkpoint it, act on the verdict and write the target only when the whole
+checkpoint it, act on the decision and write the target only when the whole
 batch passes, so a rejected batch leaves the previous table untouched.
 
 Rules that compare a row with other rows (repeated keys, parents that must
@@ -369,7 +369,7 @@ FROM r
 
 
 def order_line_outcomes(order_items: DataFrame, guest_orders: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """One row per (order_id, item_id): its first entry, checked. The verdict
+    """One row per (order_id, item_id): its first entry, checked. The decision
     covers every input row, kept or skipped."""
     rows = has_match(order_items, "item_id", menu_items, flag="_item")
     rows = has_match(rows.repartition("order_id"), "order_id", guest_orders, flag="_order")

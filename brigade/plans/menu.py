@@ -1,7 +1,7 @@
 """Menu edits and natural-key hygiene.
 
 A menu patch asks to set one cell, ``(item_id, column_name) := value``, where
-the value is text to be cast to the column's type. Patches are judged first
+the value is text to be cast to the column's type. Patches are labelled first
 (unknown or read-only column, missing item, unparseable value) and the
 applicable ones are applied all at once: for each cell the patch with the
 greatest ``seq`` wins. Instead of one UPDATE per patch, the patches are
@@ -47,7 +47,7 @@ def typed_value(column: str, text: Column) -> Column:
     return v
 
 
-def judge_patches(patches: DataFrame, menu_items: DataFrame) -> DataFrame:
+def label_patches(patches: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Add ``outcome`` to each patch: unknown_column, read_only, no_row,
     bad_value or applied (the first that holds)."""
     rows = has_match(patches, "item_id", menu_items, flag="_row")
@@ -68,7 +68,7 @@ def judge_patches(patches: DataFrame, menu_items: DataFrame) -> DataFrame:
 def menu_patch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each menu patch labelled applied, or why not."""
     t = Tables(spark, data_dir)
-    return judge_patches(t["menu_patches"], t["menu_items"]).select("seq", "item_id", "column_name", "outcome")
+    return label_patches(t["menu_patches"], t["menu_items"]).select("seq", "item_id", "column_name", "outcome")
 
 
 MENU_PATCH_OUTCOMES_SQL = r"""
@@ -91,7 +91,7 @@ FROM menu_patches p
 def build_patched_menu(menu_items: DataFrame, patches: DataFrame) -> DataFrame:
     """The menu after applying every applicable patch; ``patched`` counts the
     cells set on each row."""
-    applied = judge_patches(patches, menu_items).where(F.col("outcome") == "applied")
+    applied = label_patches(patches, menu_items).where(F.col("outcome") == "applied")
     latest = applied.groupBy("item_id").agg(
         *[
             F.max_by(
@@ -165,7 +165,7 @@ def menu_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     (item, seq bucket) and one summary row per bucket, so an item with a huge
     share of the patches is not sorted in one task."""
     t = Tables(spark, data_dir)
-    prices = judge_patches(t["menu_patches"], t["menu_items"]).where(
+    prices = label_patches(t["menu_patches"], t["menu_items"]).where(
         (F.col("outcome") == "applied") & (F.col("column_name") == "price")
     ).select("seq", "item_id", "submitted_at", typed_value("price", F.col("value")).alias("new_price"))
     with_prev = lag_in_buckets(prices, "item_id", "seq", F.floor(F.col("seq") / F.lit(1 << 16)), "new_price", "_prev")

@@ -1,6 +1,6 @@
 """Menu patches applied as they stream in.
 
-Every patch is judged against the starting menu when it arrives and its
+Every patch is labelled against the starting menu when it arrives and its
 outcome is logged; applicable patches go to a second log. The menu at any
 time is the starting menu with, for each cell, the logged applicable patch
 of greatest seq: a patch that arrives after a newer one for the same cell
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.plans.common import Tables
-from brigade.plans.menu import build_patched_menu, judge_patches
+from brigade.plans.menu import build_patched_menu, label_patches
 from brigade.session import work_dir
 from brigade.streaming.runner import ChangeLog, run_available, table_stream
 
@@ -32,10 +32,10 @@ def keep_patched_menu(spark: SparkSession, source: str, menu_source: str, root:
     last_seq = outcomes.read(OUTCOME_SCHEMA).agg(F.max("seq")).first()[0]
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        judged = judge_patches(batch, menu).persist()
-        outcomes.write(judged.select("seq", "item_id", "column_name", "outcome"), epoch)
-        applied.write(judged.where(F.col("outcome") == "applied").select(*PATCH_SCHEMA_COLUMNS), epoch)
-        judged.unpersist()
+        labelled = label_patches(batch, menu).persist()
+        outcomes.write(labelled.select("seq", "item_id", "column_name", "outcome"), epoch)
+        applied.write(labelled.where(F.col("outcome") == "applied").select(*PATCH_SCHEMA_COLUMNS), epoch)
+        labelled.unpersist()
 
     stream = table_stream(spark, source, "menu_patches", max_files_per_trigger)
     if last_seq is not None:

@@ -596,3 +596,61 @@ def intake_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
         F.count_if(F.col("outcome") == "rejected").alias("rejected"),
     )
+
+
+# ------------------------------------------------------------------ rejections across loads
+
+
+def _key_text(*cols: str):
+    parts = [F.col(c).cast("string") for c in cols]
+    if len(parts) == 1:
+        return parts[0]
+    out = [parts[0]]
+    for p in parts[1:]:
+        out += [F.lit("|"), p]
+    return F.concat(*out)
+
+
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input row a load rejects, with the load, the row's key as text
+    (``order_id|item_id`` for order lines) and the first rule it breaks, so
+    the source data can be fixed before the next run."""
+    t = Tables(spark, data_dir)
+    parts = [
+        ("load_dining_tables", dining_table_outcomes(t["dining_tables"]), ("table_id",)),
+        ("load_staff", staff_outcomes(t["staff"]), ("staff_id",)),
+        ("load_menu_items", menu_outcomes(t["menu_items"], t["categories"]), ("item_id",)),
+        ("load_shifts", shift_outcomes(t["shifts"], t["staff"]), ("shift_id",)),
+        ("load_order_lines", order_line_outcomes(t["order_items"], t["guest_orders"], t["menu_items"]), ("order_id", "item_id")),
+        ("load_staff_intake", staff_intake_outcomes(t["staff_intake"], t["staff"]), ("intake_id",)),
+        (
+            "load_line_intake",
+            line_intake_outcomes(t["line_intake"], t["menu_items"], t["order_items"], t["guest_orders"]),
+            ("intake_id",),
+        ),
+    ]
+    frames = [
+        out.where(F.col("outcome") == "rejected").select(F.lit(name).alias("load"), _key_text(*key).alias("row_key"), "reason")
+        for name, out, key in parts
+    ]
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
+def _rejected_sql(name: str, sql: str, key: str) -> str:
+    return f"SELECT '{name}' AS load, {key} AS row_key, reason FROM ({sql}) WHERE outcome = 'rejected'"
+
+
+LOAD_REJECTIONS_SQL = "\nUNION ALL\n".join(
+    [
+        _rejected_sql("load_dining_tables", LOAD_DINING_TABLES_SQL, "CAST(table_id AS VARCHAR)"),
+        _rejected_sql("load_staff", LOAD_STAFF_SQL, "CAST(staff_id AS VARCHAR)"),
+        _rejected_sql("load_menu_items", LOAD_MENU_ITEMS_SQL, "CAST(item_id AS VARCHAR)"),
+        _rejected_sql("load_shifts", LOAD_SHIFTS_SQL, "CAST(shift_id AS VARCHAR)"),
+        _rejected_sql("load_order_lines", LOAD_ORDER_LINES_SQL, "CAST(order_id AS VARCHAR) || '|' || CAST(item_id AS VARCHAR)"),
+        _rejected_sql("load_staff_intake", LOAD_STAFF_INTAKE_SQL, "CAST(intake_id AS VARCHAR)"),
+        _rejected_sql("load_line_intake", LOAD_LINE_INTAKE_SQL, "CAST(intake_id AS VARCHAR)"),
+    ]
+)

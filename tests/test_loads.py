@@ -21,6 +21,7 @@ CASES = [
     (loads.load_staff_intake, loads.LOAD_STAFF_INTAKE_SQL),
     (loads.load_line_intake, loads.LOAD_LINE_INTAKE_SQL),
     (loads.incremental_line_load, loads.INCREMENTAL_LINE_LOAD_SQL),
+    (loads.load_rejections, loads.LOAD_REJECTIONS_SQL),
 ]
 
 

@@ -21,6 +21,10 @@ class SchemaMismatch(ValueError):
     """A file's columns or types differ from the declaration."""
 
 
+# (table, files) pairs whose footers already matched the declaration in this process.
+_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
@@ -52,15 +56,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str, validate: bool =
     """Read one raw table with its declared schema (footer check first)."""
     spec = SPECS[table]
     path = table_path(data_dir, table)
+    declared = spark.read.schema(spec.schema).parquet(path)
     if not validate:
-        return spark.read.schema(spec.schema).parquet(path)
-    # One listing and footer read: check the file's own schema, then project
-    # it to the declared types (a no-op cast where the types already agree).
-    found = spark.read.parquet(path)
-    problems = schema_problems(found.schema, spec)
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
-    return found.select(*[found[c.name].cast(c.dtype).alias(c.name) for c in spec.columns])
+        return declared
+    # The footer check needs schema inference (a small job per table). Its
+    # result is remembered for the exact list of files it covered: new or
+    # rewritten part files have new names and are checked again.
+    key = (table, tuple(sorted(declared.inputFiles())))
+    if key not in _CHECKED:
+        problems = schema_problems(spark.read.parquet(path).schema, spec)
+        if problems:
+            raise SchemaMismatch("; ".join(problems))
+        _CHECKED.add(key)
+    return declared
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], validate: bool = True) -> dict[str, DataFrame]:

@@ -89,3 +89,32 @@ def test_repeats_and_lookups_never_drop_or_multiply_rows(spark):
     batch = spark.createDataFrame([(1, "Soup"), (2, "Tea"), (3, "tea"), (4, None)], "intake_id int, item_name string")
     got = {r.intake_id: (r.item_id, r.n) for r in resolve_unique(batch, menu, "item_name", "name", "item_id", "item_id", "n").collect()}
     assert got == {1: (None, 2), 2: (12, 1), 3: (None, 0), 4: (None, 0)}
+
+
+def test_schema_check_rejects_missing_extra_and_retyped_columns(spark, tmp_path):
+    import pytest
+
+    from brigade.plans.audits import raw_schema_profile
+    from brigade.sources.tables import SchemaMismatch, read_table
+
+    good = "category_id int, name string, description string"
+    bad = {
+        "missing": "category_id int, name string",
+        "extra": "category_id int, name string, description string, colour string",
+        "retyped": "category_id string, name string, description string",
+    }
+    spark.createDataFrame([(1, "Soups", None)], good).write.parquet(str(tmp_path / "ok" / "categories.parquet"))
+    assert read_table(spark, str(tmp_path / "ok"), "categories").count() == 1
+    for name, ddl in bad.items():
+        row = {"missing": (1, "Soups"), "extra": (1, "Soups", None, "red"), "retyped": ("1", "Soups", None)}[name]
+        spark.createDataFrame([row], ddl).write.parquet(str(tmp_path / name / "categories.parquet"))
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, str(tmp_path / name), "categories")
+    from brigade.model import RAW_TABLES
+    from tests.conftest import data_dir
+
+    for spec in RAW_TABLES:
+        if spec.name != "categories":
+            spark.read.parquet(f"{data_dir('sf0.001')}/{spec.name}.parquet").write.parquet(str(tmp_path / "missing" / f"{spec.name}.parquet"))
+    with pytest.raises(SchemaMismatch):
+        raw_schema_profile(spark, str(tmp_path / "missing"))

@@ -151,8 +151,14 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines (0.00 for an order without priced lines); a NULL total differs."""
     t = Tables(spark, data_dir)
     cur = current_orders(t["guest_orders"], columns=("status", "total_amount"))
-    sums = order_line_totals(lines_by_order(t["order_items"]))
-    joined = cur.join(sums, "order_id", "left")
+    return build_reconcile_totals(cur, lines_by_order(t["order_items"]))
+
+
+def build_reconcile_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders (one current row each, with status and total_amount) whose
+    stored total differs from the exact sum of their lines' totals."""
+    sums = order_line_totals(lines)
+    joined = orders.join(sums, "order_id", "left")
     computed = F.coalesce(F.col("line_sum"), zero_money())
     return joined.where(F.col("total_amount").isNull() | (F.col("total_amount") != computed)).select(
         "order_id",

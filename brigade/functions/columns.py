@@ -94,10 +94,6 @@ def day_start(date: str | Column) -> Column:
     return col(date).cast("timestamp_ntz")
 
 
-def shift_start_at(shift_date: str | Column = "shift_date", start: str | Column = "start_time") -> Column:
-    return F.timestamp_add("MICROSECOND", col(start), day_start(shift_date))
-
-
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor(F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(MICROS_PER_SECOND)).cast("bigint")
@@ -150,11 +146,6 @@ def parse_iso_date(text: str | Column) -> Column:
     return F.when(col(text).rlike(ISO_DATE_TEXT), F.try_to_date(col(text), "yyyy-MM-dd"))
 
 
-def exactly_in(c: str | Column, values: tuple[str, ...]) -> Column:
-    """Exact membership (case and spaces count); NULL stays NULL."""
-    return col(c).isin(list(values))
-
-
 def first_reason(*rules: tuple[str, Column]) -> Column:
     """The name of the first rule whose condition is TRUE, else NULL.
 

@@ -17,6 +17,7 @@ from brigade.functions.columns import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
+    day_start,
     epoch_micros,
     micros_to_timestamp,
     shift_span_micros,
@@ -101,7 +102,7 @@ def shift_intervals(shifts: DataFrame) -> DataFrame:
     """Non-empty shift intervals in microseconds since 1970: (shift_id,
     staff_id, shift_date, s, e) with e - s below one day."""
     span = shift_span_micros(wrap=True)
-    start = epoch_micros(F.col("shift_date").cast("timestamp_ntz")) + F.col("start_time")
+    start = epoch_micros(day_start("shift_date")) + F.col("start_time")
     return (
         shifts.where(F.col("end_time").isNotNull())
         .select("shift_id", "staff_id", "shift_date", start.alias("s"), (start + span).alias("e"))

@@ -34,11 +34,16 @@ class AmbiguousItem(ValueError):
 def _item_by_name(menu_items: DataFrame, name: str):
     """The (item_id, price) of the one item with exactly this name, or None.
 
-    At most two rows come back to the driver: enough to tell one from several."""
-    found = menu_items.where(F.col("name") == name).select("item_id", "price").limit(2).collect()
-    if len(found) > 1:
+    One aggregated row comes back to the driver: the number of matches and
+    the matching item."""
+    found = (
+        menu_items.where(F.col("name") == name)
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by(F.struct("item_id", "price"), F.col("item_id")).alias("item"))
+        .first()
+    )
+    if found.n > 1:
         raise AmbiguousItem(f"several menu items are named {name!r}")
-    return found[0] if found else None
+    return found.item if found.n == 1 else None
 
 
 LINE_SCHEMA = "order_id bigint, item_id bigint, quantity int, unit_price decimal(10,2), line_total decimal(10,2)"

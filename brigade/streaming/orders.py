@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from brigade.functions.columns import MICROS_PER_HOUR, epoch_micros, first_reason, line_total, micros_to_timestamp
+from brigade.functions.columns import MICROS_PER_HOUR, epoch_micros, first_reason, line_total, micros_to_timestamp, ntz
 from brigade.plans.common import REPORT_AS_OF, Tables
 from brigade.plans.sales import build_quarter_sales_detail
 from brigade.session import work_dir
@@ -112,76 +113,134 @@ def stream_quarter_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame
 
 WINDOW_MICROS = 15 * 60 * 1_000_000
 LATE_MICROS = 2 * MICROS_PER_HOUR
-PAID_SCHEMA = "order_id bigint, changed_at timestamp_ntz, total_amount decimal(10,2)"
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, paid_orders bigint, revenue decimal(20,2)"
+CONTRIB_SCHEMA = "order_id bigint, changed_at timestamp_ntz, total_amount decimal(10,2), _arrived timestamp_ntz, day date"
+CLOCK_SCHEMA = "clock timestamp_ntz, closed_until timestamp_ntz"
+# An order's first Paid change can only move earlier by at most the lateness
+# bound (a change that is not late arrives within two hours of happening), so
+# closing a range of windows needs the contributions of its days and the day
+# before.
+LOOKBACK_DAYS = 1
+
+
+def _window_start(ts: str):
+    return micros_to_timestamp(F.floor(epoch_micros(ts) / F.lit(WINDOW_MICROS)) * F.lit(WINDOW_MICROS))
 
 
 def _windows(firsts: DataFrame) -> DataFrame:
-    start = F.floor(epoch_micros("changed_at") / F.lit(WINDOW_MICROS)) * F.lit(WINDOW_MICROS)
     return (
-        firsts.withColumn("_s", start)
-        .groupBy("_s")
+        firsts.groupBy(_window_start("changed_at").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("paid_orders"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
         .select(
-            micros_to_timestamp(F.col("_s")).alias("window_start"),
-            micros_to_timestamp(F.col("_s") + F.lit(WINDOW_MICROS)).alias("window_end"),
+            "window_start",
+            F.timestamp_add("MICROSECOND", F.lit(WINDOW_MICROS), F.col("window_start")).alias("window_end"),
             "paid_orders",
             "revenue",
         )
     )
 
 
+def first_paid_updates(feed: DataFrame) -> DataFrame:
+    """Streaming first Paid change per order (changes that are not late),
+    kept in the query's state store; update mode emits the orders touched in
+    each micro-batch with their current first Paid change and the latest
+    arrival time seen for them."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
+    good = feed.where((delay <= F.lit(LATE_MICROS)) & (F.col("status") == "Paid"))
+    agg = good.groupBy("order_id").agg(
+        F.min_by(F.struct("changed_at", "total_amount"), F.col("changed_at")).alias("_first"),
+        F.max("received_at").alias("_arrived"),
+    )
+    return agg.select("order_id", "_first.changed_at", "_first.total_amount", "_arrived")
+
+
 def keep_paid_revenue_windows(
     spark: SparkSession, source: str, root: str, final: bool = True, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Paid revenue per 15-minute window of the first Paid change of each
-    order, from the streamed feed.
-
-    Each micro-batch sends changes received more than two hours after they
-    happened to the quarantine log, logs the earliest Paid change per order,
-    and emits every window that can no longer change: once the feed's
-    arrival clock is two hours past a window's end, no change that is not
-    late can still fall into it. With ``final`` the remaining open windows
-    are emitted too, treating the end of the available input as the end of
-    the feed."""
-    paid_log = ChangeLog(spark, f"{root}/paid")
+    """Paid revenue per 15-minute window of each order's first Paid change,
+    from the streamed feed.
+
+    Two queries read the feed. One writes changes received more than two
+    hours after they happened to the quarantine log. The other keeps each
+    order's first Paid change in Spark's state store and appends its updates
+    to a contribution log partitioned by day; after each micro-batch it emits
+    every window that can no longer change (the arrival clock is two hours
+    past its end), reading only the contribution days those windows and the
+    lateness bound can touch. With ``final`` the windows still open when the
+    available input ends are emitted too, treating that as the end of the
+    feed."""
     late_log = ChangeLog(spark, f"{root}/quarantine")
+    contrib = ChangeLog(spark, f"{root}/contributions")
     clock_log = ChangeLog(spark, f"{root}/clock")
     window_log = ChangeLog(spark, f"{root}/windows")
 
-    def firsts() -> DataFrame:
-        log = paid_log.read(PAID_SCHEMA)
-        best = log.groupBy("order_id").agg(F.min_by(F.struct("changed_at", "total_amount"), F.col("changed_at")).alias("_r"))
-        return best.select("order_id", "_r.changed_at", "_r.total_amount")
+    def quarantine(batch: DataFrame, epoch: int) -> None:
+        delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
+        late_log.write(batch.where(delay > F.lit(LATE_MICROS)), epoch)
 
-    def emitted() -> DataFrame:
-        return window_log.read(WINDOW_SCHEMA).select("window_start")
+    run_available(table_stream(spark, source, "guest_orders", max_files_per_trigger), f"{root}/_checkpoints/late", quarantine)
+
+    def close(lo, hi, epoch: int) -> None:
+        """Emit the windows starting in [lo, hi) (either bound may be None)."""
+        rows = contrib.read(CONTRIB_SCHEMA)
+        if hi is not None:
+            rows = rows.where(F.col("day") <= F.to_date(ntz(hi)))
+        if lo is not None:
+            rows = rows.where(F.col("day") >= F.date_sub(F.to_date(ntz(lo)), LOOKBACK_DAYS))
+        latest = rows.groupBy("order_id").agg(F.max_by(F.struct("changed_at", "total_amount"), F.col("epoch")).alias("_r"))
+        firsts = latest.select("order_id", "_r.changed_at", "_r.total_amount").withColumn("_w", _window_start("changed_at"))
+        if lo is not None:
+            firsts = firsts.where(F.col("_w") >= ntz(lo))
+        if hi is not None:
+            firsts = firsts.where(F.col("_w") < ntz(hi))
+        window_log.write(_windows(firsts.drop("_w")), epoch)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
-        late_log.write(batch.where(delay > F.lit(LATE_MICROS)), epoch)
-        good = batch.where((delay <= F.lit(LATE_MICROS)) & (F.col("status") == "Paid"))
-        paid_log.write(
-            good.groupBy("order_id")
-            .agg(F.min_by(F.struct("changed_at", "total_amount"), F.col("changed_at")).alias("_r"))
-            .select("order_id", "_r.changed_at", "_r.total_amount"),
-            epoch,
+        contrib.write(
+            batch.select("order_id", "changed_at", "total_amount", "_arrived", F.to_date("changed_at").alias("day")), epoch, ["day"]
         )
-        clock_log.write(batch.agg(F.max("received_at").alias("clock")), epoch)
-        clock = clock_log.read("clock timestamp_ntz").select(F.max("clock")).scalar()
-        closed = _windows(firsts()).where(
-            F.timestamp_add("MICROSECOND", F.lit(LATE_MICROS), F.col("window_end")) <= clock
-        )
-        window_log.write(closed.join(emitted(), "window_start", "left_anti"), epoch)
-        batch.unpersist()
+        state = clock_log.read(CLOCK_SCHEMA).agg(F.max("clock").alias("clock"), F.max("closed_until").alias("closed")).first()
+        try:
+            arrived = spark.read.parquet(f"{contrib.root}/epoch={epoch}").agg(F.max("_arrived")).first()[0]
+        except AnalysisException:  # an empty micro-batch leaves no data files
+            arrived = None
+        clock = max(c for c in (state.clock, arrived) if c is not None) if (state.clock or arrived) else None
+        if clock is None:
+            return
+        # Windows whose end lies two hours or more before the clock are final.
+        ready = _window_start_value(clock - dt.timedelta(microseconds=LATE_MICROS) - dt.timedelta(microseconds=WINDOW_MICROS))
+        ready = ready + dt.timedelta(microseconds=WINDOW_MICROS)
+        if state.closed is None or ready > state.closed:
+            close(state.closed, ready, epoch)
+            closed = ready
+        else:
+            closed = state.closed
+        clock_log.write(spark.createDataFrame([(clock, closed)], CLOCK_SCHEMA), epoch)
 
-    run_available(table_stream(spark, source, "guest_orders", max_files_per_trigger), f"{root}/_checkpoints/paid", sink)
-    done = window_log.read(WINDOW_SCHEMA).drop("epoch")
-    if not final:
-        return done
-    rest = _windows(firsts()).join(done.select("window_start"), "window_start", "left_anti")
-    return done.unionByName(rest)
+    run_available(
+        first_paid_updates(table_stream(spark, source, "guest_orders", max_files_per_trigger)),
+        f"{root}/_checkpoints/paid",
+        sink,
+        "update",
+    )
+    if final:
+        closed = clock_log.read(CLOCK_SCHEMA).agg(F.max("closed_until")).first()[0]
+        flush = ChangeLog(spark, f"{root}/windows_open")
+        rows = contrib.read(CONTRIB_SCHEMA)
+        if closed is not None:
+            rows = rows.where(F.col("day") >= F.date_sub(F.to_date(ntz(closed)), LOOKBACK_DAYS))
+        latest = rows.groupBy("order_id").agg(F.max_by(F.struct("changed_at", "total_amount"), F.col("epoch")).alias("_r"))
+        firsts = latest.select("order_id", "_r.changed_at", "_r.total_amount")
+        if closed is not None:
+            firsts = firsts.where(_window_start("changed_at") >= ntz(closed))
+        flush.write(_windows(firsts), 0)
+        return window_log.read(WINDOW_SCHEMA).drop("epoch").unionByName(flush.read(WINDOW_SCHEMA).drop("epoch"))
+    return window_log.read(WINDOW_SCHEMA).drop("epoch")
+
+
+def _window_start_value(ts: dt.datetime) -> dt.datetime:
+    """Start of the 15-minute window holding ``ts`` (aligned to the hour)."""
+    return ts.replace(minute=ts.minute - ts.minute % 15, second=0, microsecond=0)
 
 
 def stream_paid_revenue_15min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,11 @@ class ChangeLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+    def write(self, batch: DataFrame, epoch: int, partition_by: Sequence[str] = ()) -> None:
+        writer = batch.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/epoch={epoch}")
 
     def read(self, schema: str | None = None) -> DataFrame:
         """Every logged row with its ``epoch``; empty when nothing was logged."""

@@ -149,6 +149,8 @@ def build_recompute_totals(guest_orders: DataFrame, order_items: DataFrame) -> D
 
 
 def recompute_unpaid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order with its stored total and the total after resetting
+    unpaid orders to the exact sum of their lines (0.00 without lines)."""
     t = Tables(spark, data_dir)
     return build_recompute_totals(t["guest_orders"], t["order_items"])
 

@@ -59,16 +59,22 @@ def _outcome_counts(outcomes: DataFrame) -> tuple[bool, int, int]:
     return c.rejected == 0, c.rows, c.rejected
 
 
+def _rejected(outcomes: DataFrame, source: str) -> dict[str, DataFrame]:
+    """The step's rejected input rows with their reasons, kept in the run
+    folder so that a blocked run shows what to fix."""
+    return {f"rejected_{source}": outcomes.where(F.col("outcome") == "rejected")}
+
+
 def _step_dining_tables(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.dining_table_outcomes(raw["dining_tables"]))
     ok, rows, rejected = _outcome_counts(out)
-    return StepResult({"dining_tables": conform(out.select(*DINING_TABLES.column_names), DINING_TABLES)}, ok, rows, rejected)
+    return StepResult({"dining_tables": conform(out.select(*DINING_TABLES.column_names), DINING_TABLES), **_rejected(out, "dining_tables")}, ok, rows, rejected)
 
 
 def _step_staff(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.staff_outcomes(raw["staff"]))
     ok, rows, rejected = _outcome_counts(out)
-    return StepResult({"staff": refresh_derived(out.select(*STAFF.column_names), "staff")}, ok, rows, rejected)
+    return StepResult({"staff": refresh_derived(out.select(*STAFF.column_names), "staff"), **_rejected(out, "staff")}, ok, rows, rejected)
 
 
 def _step_categories(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
@@ -82,13 +88,13 @@ def _step_categories(raw: Tables, state: dict, clock: dt.datetime) -> StepResult
 def _step_menu(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.menu_outcomes(raw["menu_items"], state["categories"]))
     ok, rows, rejected = _outcome_counts(out)
-    return StepResult({"menu_items": out.select(*MENU_ITEMS.column_names)}, ok, rows, rejected)
+    return StepResult({"menu_items": out.select(*MENU_ITEMS.column_names), **_rejected(out, "menu_items")}, ok, rows, rejected)
 
 
 def _step_shifts(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.shift_outcomes(raw["shifts"], state["staff"]))
     ok, rows, rejected = _outcome_counts(out)
-    return StepResult({"shifts": refresh_derived(out.select(*SHIFTS.column_names), "shifts")}, ok, rows, rejected)
+    return StepResult({"shifts": refresh_derived(out.select(*SHIFTS.column_names), "shifts"), **_rejected(out, "shifts")}, ok, rows, rejected)
 
 
 def _step_orders(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
@@ -100,14 +106,14 @@ def _step_lines(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.order_line_outcomes(raw["order_items"], state["orders"], state["menu_items"]))
     ok, rows, rejected = _outcome_counts(out)
     kept = out.where(F.col("outcome") == "inserted").select(*LINE_COLUMNS)
-    return StepResult({"order_items": kept}, ok, rows, rejected)
+    return StepResult({"order_items": kept, **_rejected(out, "order_items")}, ok, rows, rejected)
 
 
 def _step_staff_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.staff_intake_with_ids(raw["staff_intake"], state["staff"]))
     ok, rows, rejected = _outcome_counts(out)
     added = out.where(F.col("outcome") == "inserted").select(*state["staff"].columns)
-    return StepResult({"staff": state["staff"].unionByName(added)}, ok, rows, rejected)
+    return StepResult({"staff": state["staff"].unionByName(added), **_rejected(out, "staff_intake")}, ok, rows, rejected)
 
 
 def _step_line_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
@@ -116,7 +122,7 @@ def _step_line_intake(raw: Tables, state: dict, clock: dt.datetime) -> StepResul
     added = out.where(F.col("outcome") == "inserted").select(
         "order_id", "item_id", "quantity", "unit_price", ntz(clock).alias("received_at")
     )
-    return StepResult({"order_items": state["order_items"].unionByName(added)}, ok, rows, rejected)
+    return StepResult({"order_items": state["order_items"].unionByName(added), **_rejected(out, "line_intake")}, ok, rows, rejected)
 
 
 def _step_add_item(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:

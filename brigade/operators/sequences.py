@@ -3,10 +3,10 @@
 A window ``partitionBy(key).orderBy(ts)`` sorts every row of a key in one
 task, which fails when one key (a busy table, a prolific employee) holds a
 large share of the rows. These operators split each key's timeline into
-buckets (calendar days by default): the per-row work runs in windows over
-``(key, bucket)``, and only one summary row per non-empty bucket goes
-through a window over the key. The per-key window thus sees at most one row
-per day of history, however many rows the key has.
+buckets: the per-row work runs in windows over ``(key, bucket)`` (or in
+map-side combined aggregates), and only one summary row per non-empty bucket
+goes through a window over the key. The per-key window thus sees at most one
+row per bucket of history, however many rows the key has.
 """
 
 from __future__ import annotations
@@ -23,58 +23,44 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def sessionize(
-    rows: DataFrame,
-    key: str | Sequence[str],
-    ts: str,
-    gap_micros: int,
-    out: str = "session_start",
-    bucket_micros: int = 3_600_000_000,
+def label_bucket_sessions(
+    buckets: DataFrame, key: str | Sequence[str], bucket: str, first: str, last: str, gap_micros: int, out: str
 ) -> DataFrame:
+    """Add ``out`` to per-(key, bucket) summaries: the start of the session
+    the bucket's rows belong to.
+
+    Buckets must be no wider than the gap, so two rows of one bucket are never
+    more than the gap apart and a session can only start at a bucket's first
+    row: when it comes more than the gap after the previous bucket's last
+    row. The window runs over one summary row per non-empty bucket of a key,
+    a number bounded by the key's time span, not by its row count."""
+    keys = _keys(key)
+    w = Window.partitionBy(*keys).orderBy(bucket)
+    prev_last = F.lag(last).over(w)
+    starts = prev_last.isNull() | ((epoch_micros(first) - epoch_micros(prev_last)) > F.lit(gap_micros))
+    return buckets.withColumn("_start", F.when(starts, F.col(first))).withColumn(
+        out, F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("_start")
+
+
+def gap_bucket(ts: str, gap_micros: int) -> Column:
+    """Time bucket as wide as the gap."""
+    return F.floor(epoch_micros(ts) / F.lit(gap_micros))
+
+
+def sessionize(rows: DataFrame, key: str | Sequence[str], ts: str, gap_micros: int, out: str = "session_start") -> DataFrame:
     """Add ``out``: the start of the session each row belongs to.
 
     Rows of a key sorted by ``ts`` form sessions; a row starts a new session
     when it comes more than ``gap_micros`` after the previous row of the key.
-    Rows at equal times share a session. ``ts`` must not be NULL.
-
-    Per-row windows run over (key, time bucket of ``bucket_micros``, an hour
-    by default); the per-key windows see one summary row per non-empty bucket.
-    """
+    Rows at equal times share a session. ``ts`` must not be NULL. Rows are
+    summarised per (key, gap-wide bucket), the summaries are labelled, and
+    the label is joined back on (key, bucket)."""
     keys = _keys(key)
-    rows = rows.withColumn("_bucket", F.floor(epoch_micros(ts) / F.lit(bucket_micros)))
-    part = [*keys, "_bucket"]
-    in_bucket = Window.partitionBy(*part).orderBy(ts)
-    over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
-
-    # Previous time inside the bucket, or the last time of the previous non-empty bucket.
-    rows = rows.withColumn("_prev", F.lag(ts).over(in_bucket))
-    last_per_bucket = (
-        rows.groupBy(*part)
-        .agg(F.max(ts).alias("_last"))
-        .withColumn("_prev_bucket_last", F.lag("_last").over(over_buckets))
-        .drop("_last")
-    )
-    rows = rows.join(last_per_bucket, part, "left").withColumn("_prev", F.coalesce("_prev", "_prev_bucket_last"))
-    gap = epoch_micros(ts) - epoch_micros("_prev")
-    rows = rows.withColumn("_starts", F.col("_prev").isNull() | (gap > F.lit(gap_micros)))
-    start_time: Column = F.when(F.col("_starts"), F.col(ts))
-
-    # Latest session start at or before each row: inside the bucket, else from earlier buckets.
-    rows = rows.withColumn("_local_start", F.max(start_time).over(in_bucket))
-    starts_per_bucket = (
-        rows.groupBy(*part)
-        .agg(F.max(start_time).alias("_bucket_start"))
-        .withColumn(
-            "_earlier_start",
-            F.max("_bucket_start").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .drop("_bucket_start")
-    )
-    return (
-        rows.join(starts_per_bucket, part, "left")
-        .withColumn(out, F.coalesce("_local_start", "_earlier_start"))
-        .drop("_bucket", "_prev", "_prev_bucket_last", "_starts", "_local_start", "_earlier_start")
-    )
+    rows = rows.withColumn("_b", gap_bucket(ts, gap_micros))
+    summary = rows.groupBy(*keys, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    labelled = label_bucket_sessions(summary, keys, "_b", "_first", "_last", gap_micros, out).select(*keys, "_b", out)
+    return rows.join(labelled, [*keys, "_b"]).drop("_b")
 
 
 def bucketed_running_sum(

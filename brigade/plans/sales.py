@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from brigade.functions.columns import full_name, in_quarter_of, quarter_bounds
 from brigade.operators.feed import current_orders, first_lines
-from brigade.operators.sequences import sessionize
+from brigade.operators.sequences import gap_bucket, label_bucket_sessions
 from brigade.plans.common import CURRENT_ORDERS_CTE, FIRST_LINES_CTE, REPORT_AS_OF, Tables
 
 MONEY_SUM = "decimal(20,2)"
@@ -536,17 +536,28 @@ FROM dining_tables d JOIN shared s USING (table_number) LEFT JOIN held h USING (
 
 def table_seatings(spark: SparkSession, data_dir: str, gap_hours: float = 2.0) -> DataFrame:
     """Each table's orders grouped into seatings: an order more than the gap
-    after the table's previous order starts a new seating."""
+    after the table's previous order starts a new seating.
+
+    Orders are first reduced per (table, gap-wide time bucket), combined
+    map-side; seatings are labelled on those summaries and summed again, so
+    no task ever sorts a busy table's orders."""
     t = Tables(spark, data_dir)
+    gap = int(gap_hours * 3_600_000_000)
     cur = current_orders(t["guest_orders"], columns=("table_id", "ordered_at", "status", "total_amount")).where(
         F.col("ordered_at").isNotNull()
     )
-    sessions = sessionize(cur, "table_id", "ordered_at", int(gap_hours * 3_600_000_000), out="seating_start")
-    return sessions.groupBy("table_id", "seating_start").agg(
-        F.max("ordered_at").alias("seating_end"),
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(F.when(F.col("status") == "Paid", F.col("total_amount"))), zero_money()).cast(MONEY_SUM).alias("paid_total"),
-    ).select("table_id", "seating_start", "seating_end", "orders", "paid_total")
+    buckets = cur.groupBy("table_id", gap_bucket("ordered_at", gap).alias("_b")).agg(
+        F.min("ordered_at").alias("_first"),
+        F.max("ordered_at").alias("_last"),
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum(F.when(F.col("status") == "Paid", F.col("total_amount"))).alias("_paid"),
+    )
+    labelled = label_bucket_sessions(buckets, "table_id", "_b", "_first", "_last", gap, "seating_start")
+    return labelled.groupBy("table_id", "seating_start").agg(
+        F.max("_last").alias("seating_end"),
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.coalesce(F.sum("_paid"), zero_money()).cast(MONEY_SUM).alias("paid_total"),
+    )
 
 
 TABLE_SEATINGS_SQL = f"""

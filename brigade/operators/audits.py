@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brigade.functions.columns import line_total_overflows, trimmed_length
 from brigade.model import RELATIONS, SPECS, Relation, TableSpec, row_key_columns
 
 ROW_AUDITS = ("not_null", "checks", "type_bounds")
@@ -37,42 +36,62 @@ def row_key(table: str) -> Column:
     return F.concat(*joined)
 
 
-def _violation(audit: str, detail: str, problem: str | None, failed: Column) -> Column:
-    return F.when(
-        F.coalesce(failed, F.lit(False)),
-        F.struct(F.lit(audit).alias("audit"), F.lit(detail).alias("detail"), F.lit(problem).cast("string").alias("problem")),
-    )
+def _sql_text(value: str | None) -> str:
+    return "CAST(NULL AS STRING)" if value is None else "'" + value.replace("'", "''") + "'"
+
+
+def _violation_sql(audit: str, detail: str, problem: str | None, failed: str) -> str:
+    struct = f"named_struct('audit', {_sql_text(audit)}, 'detail', {_sql_text(detail)}, 'problem', {_sql_text(problem)})"
+    return f"IF(coalesce(({failed}), false), {struct}, NULL)"
 
 
-def row_rules(spec: TableSpec, audits: Sequence[str] = ROW_AUDITS) -> list[Column]:
-    """One nullable struct per row rule of the table; non-NULL when violated."""
-    rules: list[Column] = []
+def row_rules(spec: TableSpec, audits: Sequence[str] = ROW_AUDITS) -> list[str]:
+    """One SQL expression per row rule of the table: a struct naming the
+    rule when the row violates it, else NULL."""
+    rules: list[str] = []
     if "not_null" in audits:
-        rules += [_violation("not_null", c, None, F.col(c).isNull()) for c in spec.required]
+        rules += [_violation_sql("not_null", c, None, f"`{c}` IS NULL") for c in spec.required]
     if "checks" in audits:
         # A check fails only when its predicate is FALSE; NULL passes.
-        rules += [_violation("checks", ch.name, None, ~F.expr(ch.predicate)) for ch in spec.checks]
+        rules += [_violation_sql("checks", ch.name, None, f"NOT ({ch.predicate})") for ch in spec.checks]
     if "type_bounds" in audits:
-        rules += [_violation("type_bounds", c, "too_long", trimmed_length(c) > n) for c, n in spec.text_limits]
-        rules += [_violation("type_bounds", name, "too_long", trimmed_length(F.expr(sql)) > n) for name, sql, n in spec.derived_text]
+        rules += [_violation_sql("type_bounds", c, "too_long", f"char_length(rtrim(`{c}`)) > {n}") for c, n in spec.text_limits]
+        rules += [
+            _violation_sql("type_bounds", name, "too_long", f"char_length(rtrim({sql})) > {n}") for name, sql, n in spec.derived_text
+        ]
         if spec.name == "order_items":
-            rules.append(_violation("type_bounds", "line_total", "overflow", line_total_overflows()))
+            product = "(CAST(quantity AS DECIMAL(10,0)) * unit_price)"
+            rules.append(
+                _violation_sql("type_bounds", "line_total", "overflow", f"{product} IS NOT NULL AND try_cast({product} AS DECIMAL(10,2)) IS NULL")
+            )
     return rules
 
 
+def _hit_rows(df: DataFrame, spec: TableSpec, audits: Sequence[str]) -> DataFrame:
+    """(table_name, row_key, _v) per rule hit, in one projection. The rules
+    are one SQL expression (a single call into Spark however many rules the
+    table has); the array of violated rules is exploded directly, and an
+    empty array yields no row."""
+    hits = F.expr("array_compact(array(" + ", ".join(row_rules(spec, audits)) + "))")
+    return df.select(F.lit(spec.name).alias("table_name"), row_key(spec.name).alias("row_key"), F.explode(hits).alias("_v"))
+
+
+def _unpacked(hits: DataFrame) -> DataFrame:
+    return hits.select(
+        F.col("_v.audit").alias("audit"),
+        "table_name",
+        "row_key",
+        F.col("_v.detail").alias("detail"),
+        F.col("_v.problem").alias("problem"),
+    )
+
+
 def row_violations(df: DataFrame, spec: TableSpec, audits: Sequence[str] = ROW_AUDITS) -> DataFrame:
     """All row-level violations of one table in one scan:
     (audit, table_name, row_key, detail, problem), one row per hit (not deduplicated)."""
-    rules = row_rules(spec, audits)
-    if not rules:
+    if not row_rules(spec, audits):
         return df.sparkSession.createDataFrame([], "audit string, table_name string, row_key string, detail string, problem string")
-    hits = F.array_compact(F.array(*rules))
-    return (
-        df.select(row_key(spec.name).alias("row_key"), hits.alias("_hits"))
-        .where(F.size("_hits") > 0)
-        .select(F.lit(spec.name).alias("table_name"), "row_key", F.explode("_hits").alias("_v"))
-        .select(F.col("_v.audit").alias("audit"), "table_name", "row_key", F.col("_v.detail").alias("detail"), F.col("_v.problem").alias("problem"))
-    )
+    return _unpacked(_hit_rows(df, spec, audits))
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -81,8 +100,8 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 def audit_rows(tables: Mapping[str, DataFrame], audits: Sequence[str] = ROW_AUDITS) -> DataFrame:
     """Distinct row-level violations over every stored table given."""
-    frames = [row_violations(df, SPECS[name], audits) for name, df in tables.items() if row_rules(SPECS[name], audits)]
-    return _union(frames).distinct()
+    frames = [_hit_rows(df, SPECS[name], audits) for name, df in tables.items() if row_rules(SPECS[name], audits)]
+    return _unpacked(_union(frames)).distinct()
 
 
 def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:

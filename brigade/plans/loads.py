@@ -654,3 +654,15 @@ LOAD_REJECTIONS_SQL = "\nUNION ALL\n".join(
         _rejected_sql("load_line_intake", LOAD_LINE_INTAKE_SQL, "CAST(intake_id AS VARCHAR)"),
     ]
 )
+
+
+INTAKE_BATCH_REPORT_SQL = f"""
+WITH s AS (SELECT i.batch_no, o.outcome FROM ({LOAD_STAFF_INTAKE_SQL}) o JOIN staff_intake i USING (intake_id)),
+l AS (SELECT i.batch_no, o.outcome FROM ({LOAD_LINE_INTAKE_SQL}) o JOIN line_intake i USING (intake_id)),
+u AS (SELECT 'staff_intake' AS source, * FROM s UNION ALL SELECT 'line_intake', * FROM l)
+SELECT source, batch_no, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE outcome = 'inserted') AS inserted,
+       COUNT(*) FILTER (WHERE outcome = 'skipped') AS skipped,
+       COUNT(*) FILTER (WHERE outcome = 'rejected') AS rejected
+FROM u GROUP BY source, batch_no
+"""

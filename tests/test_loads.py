@@ -22,6 +22,7 @@ CASES = [
     (loads.load_line_intake, loads.LOAD_LINE_INTAKE_SQL),
     (loads.incremental_line_load, loads.INCREMENTAL_LINE_LOAD_SQL),
     (loads.load_rejections, loads.LOAD_REJECTIONS_SQL),
+    (loads.intake_batch_report, loads.INTAKE_BATCH_REPORT_SQL),
 ]
 
 

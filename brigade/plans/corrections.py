@@ -409,3 +409,16 @@ UNION ALL SELECT 'recompute_totals', (SELECT COUNT(*) FROM cur WHERE status IS N
 UNION ALL SELECT 'purge_orders', (SELECT COUNT(*) FROM gone)
 UNION ALL SELECT 'purge_lines', (SELECT COUNT(*) FROM (SELECT DISTINCT order_id, item_id FROM order_items WHERE order_id IN (SELECT order_id FROM gone)))
 """
+
+
+CASCADE_DELETE_CLOSURE_SQL = """
+WITH d AS (SELECT staff_id FROM staff WHERE role = 'Dishwasher'),
+r AS (
+  SELECT 'staff' AS table_name, CAST(NULL AS VARCHAR) AS relation, 'delete' AS effect, COUNT(*) AS rows
+  FROM staff WHERE role = 'Dishwasher'
+  UNION ALL
+  SELECT 'shifts', NULL, 'delete', COUNT(*) FROM shifts WHERE staff_id IN (SELECT staff_id FROM d)
+  UNION ALL
+  SELECT 'guest_orders', 'guest_orders.staff_id', 'blocks', COUNT(*) FROM guest_orders WHERE staff_id IN (SELECT staff_id FROM d))
+SELECT *, (SELECT COUNT(*) FROM r WHERE effect = 'blocks' AND rows > 0) = 0 AS allowed FROM r
+"""

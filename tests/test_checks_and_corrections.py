@@ -29,6 +29,7 @@ CASES = [
     (corrections.retire_unavailable_items, corrections.RETIRE_UNAVAILABLE_ITEMS_SQL),
     (corrections.delete_blocked_tables, corrections.DELETE_BLOCKED_TABLES_SQL),
     (corrections.correction_impact, corrections.CORRECTION_IMPACT_SQL),
+    (corrections.cascade_delete_closure, corrections.CASCADE_DELETE_CLOSURE_SQL),
     (menu.menu_patch_outcomes, menu.MENU_PATCH_OUTCOMES_SQL),
     (menu.apply_menu_patches, menu.APPLY_MENU_PATCHES_SQL),
     (menu.menu_price_history, menu.MENU_PRICE_HISTORY_SQL),

@@ -11,17 +11,23 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "brigade") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "brigade") -> SparkSession:
     """A session configured the way the jobs expect: adaptive execution on,
-    skew-join splitting on, the web UI off and a fixed session time zone."""
+    skew-join splitting on, the web UI off and a fixed session time zone.
+    Without ``master`` the one set by spark-submit is used, else local[*]."""
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -2,10 +2,10 @@
 
 A load labels every input row ``inserted``, ``skipped`` or ``rejected``. The
 whole batch is accepted only when nothing is rejected; ``batch_ok`` carries
-that decision on every row. It is computed as an uncorrelated EXISTS subquery,
-so the result stays one lazy plan. Writing is gated by an action on the
-checkpointed outcomes, because a guard inside an unused column would be
-pruned away and never fire.
+that decision on every row. The outcomes are checkpointed once and the
+decision is an action on the saved rows: a guard inside an unused column
+would be pruned away and never fire, and deciding from a subquery would
+compute the outcomes twice.
 """
 
 from __future__ import annotations
@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 from brigade.session import checkpointed
 
 
-def with_batch_ok(outcomes: DataFrame, rejected: DataFrame | None = None, reason_col: str = "reason") -> DataFrame:
-    """Add ``batch_ok``: TRUE on every row when ``rejected`` (by default the
-    outcome rows with a reason) is empty."""
-    bad = rejected if rejected is not None else outcomes.where(F.col(reason_col).isNotNull())
-    return outcomes.withColumn("batch_ok", ~bad.exists())
-
-
 def outcome(reason: Column, skipped: Column | None = None) -> Column:
     """'rejected' when a rule failed, else 'skipped' when ``skipped`` holds, else 'inserted'."""
     expr = F.when(reason.isNotNull(), F.lit("rejected"))
@@ -31,9 +24,14 @@ def outcome(reason: Column, skipped: Column | None = None) -> Column:
     return expr.otherwise(F.lit("inserted"))
 
 
-def settle(outcomes: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint the outcomes (cutting lineage, so the decision and the write
-    read the same rows) and return them with the batch decision."""
+def decide(outcomes: DataFrame, failed: Column | None = None) -> tuple[DataFrame, bool]:
+    """Checkpoint the outcomes once, take the batch decision with a cheap
+    action on the saved rows (no row may satisfy ``failed``, by default a
+    non-NULL reason) and carry it as ``batch_ok`` on every row.
+
+    The outcomes are computed a single time; the decision and any later
+    write read the saved rows."""
     frozen = checkpointed(outcomes)
-    ok = frozen.where(~F.col("batch_ok")).isEmpty()
-    return frozen, ok
+    bad = failed if failed is not None else F.col("reason").isNotNull()
+    ok = frozen.where(bad).isEmpty()
+    return frozen.withColumn("batch_ok", F.lit(ok)), ok

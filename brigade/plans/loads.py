@@ -2,9 +2,10 @@
 
 Every load labels each input row ``inserted``, ``skipped`` or ``rejected``
 with the first rule it breaks, and carries the batch decision ``batch_ok`` on
-every row. The outcome frame is one lazy plan; the ``*_into`` functions
-checkpoint it, act on the decision and write the target only when the whole
-batch passes, so a rejected batch leaves the previous table untouched.
+every row. The outcomes are computed once and checkpointed; the decision is
+an action on the saved rows, and the ``*_into`` functions write the target
+only when the whole batch passes, so a rejected batch leaves the previous
+table untouched.
 
 Rules that compare a row with other rows (repeated keys, parents that must
 exist) are aggregations joined back by key; none of them uses a window over
@@ -28,7 +29,7 @@ from brigade.functions.columns import (
     trimmed_length,
 )
 from brigade.model import DINING_TABLES, HIRE_DATE_FLOOR, MENU_ITEMS, SHIFTS, STAFF, TABLE_STATUSES
-from brigade.operators.batches import outcome, settle, with_batch_ok
+from brigade.operators.batches import decide, outcome
 from brigade.operators.conform import conform
 from brigade.operators.feed import earliest_per_key
 from brigade.operators.keys import assign_dense_ids, flag_repeated, has_match, resolve_unique
@@ -62,19 +63,19 @@ def dining_table_outcomes(batch: DataFrame) -> DataFrame:
         ("status", F.col("status").isNotNull() & ~F.col("status").isin(list(TABLE_STATUSES))),
     )
     out = rows.withColumn("reason", reason).withColumn("outcome", outcome(F.col("reason")))
-    return with_batch_ok(out)
+    return out
 
 
 def load_dining_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the raw seating batch into an empty seating table:
     one outcome row per batch row under the key and row checks."""
-    out = dining_table_outcomes(Tables(spark, data_dir)["dining_tables"])
+    out, _ = decide(dining_table_outcomes(Tables(spark, data_dir)["dining_tables"]))
     return out.select("table_id", "table_number", "outcome", "reason", "batch_ok")
 
 
 def load_dining_tables_into(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, bool]:
     """Run the seating load and write ``target`` only when the batch passes."""
-    frozen, ok = settle(dining_table_outcomes(Tables(spark, data_dir)["dining_tables"]))
+    frozen, ok = decide(dining_table_outcomes(Tables(spark, data_dir)["dining_tables"]))
     if ok:
         write_table(conform(frozen.select(*DINING_TABLES.column_names), DINING_TABLES), target)
     return frozen.select("table_id", "table_number", "outcome", "reason", "batch_ok"), ok
@@ -111,18 +112,18 @@ def staff_outcomes(batch: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("outcome", outcome(F.col("reason")))
     )
-    return with_batch_ok(out)
+    return out
 
 
 def load_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the raw staff batch: derived full names and the
     not-null, length, unique-phone and check rules."""
-    out = staff_outcomes(Tables(spark, data_dir)["staff"])
+    out, _ = decide(staff_outcomes(Tables(spark, data_dir)["staff"]))
     return out.select("staff_id", "full_name", "outcome", "reason", "batch_ok")
 
 
 def load_staff_into(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, bool]:
-    frozen, ok = settle(staff_outcomes(Tables(spark, data_dir)["staff"]))
+    frozen, ok = decide(staff_outcomes(Tables(spark, data_dir)["staff"]))
     if ok:
         write_table(frozen.select(*STAFF.column_names, "full_name"), target)
     return frozen.select("staff_id", "full_name", "outcome", "reason", "batch_ok"), ok
@@ -183,7 +184,7 @@ def staff_intake_outcomes(intake: DataFrame, staff: DataFrame) -> DataFrame:
         }
     )
     out = out.withColumn("outcome", outcome(F.col("reason"), F.col("_known")))
-    return with_batch_ok(out).select(
+    return out.select(
         "intake_id",
         "batch_no",
         "first_name",
@@ -195,7 +196,6 @@ def staff_intake_outcomes(intake: DataFrame, staff: DataFrame) -> DataFrame:
         F.col("_hire").alias("hire_date"),
         "outcome",
         "reason",
-        "batch_ok",
     )
 
 
@@ -213,7 +213,7 @@ def load_staff_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the text hiring batch, insert people whose phone is new to
     staff under new ids, and reject rows that break the staff rules."""
     t = Tables(spark, data_dir)
-    out = staff_intake_with_ids(t["staff_intake"], t["staff"])
+    out, _ = decide(staff_intake_with_ids(t["staff_intake"], t["staff"]))
     return out.select("intake_id", "staff_id", "full_name", "salary", "hire_date", "outcome", "reason", "batch_ok")
 
 
@@ -223,7 +223,7 @@ def load_staff_intake_into(spark: SparkSession, data_dir: str, staff_table: str,
     only the rows really added, with their new ids."""
     t = Tables(spark, data_dir)
     staff = spark.read.parquet(staff_table)
-    frozen, ok = settle(staff_intake_with_ids(t["staff_intake"], staff))
+    frozen, ok = decide(staff_intake_with_ids(t["staff_intake"], staff))
     added = frozen.where(F.col("outcome") == "inserted")
     if ok:
         write_table(staff.unionByName(added.select(*staff.columns)), target)
@@ -277,20 +277,20 @@ def menu_outcomes(batch: DataFrame, categories: DataFrame) -> DataFrame:
         ("calories", F.col("calories").isNotNull() & (F.col("calories") <= 0)),
     )
     out = rows.withColumn("reason", reason).withColumn("outcome", outcome(F.col("reason")))
-    return with_batch_ok(out)
+    return out
 
 
 def load_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the raw menu under its category parent, the unique
     name and the price and calorie checks."""
     t = Tables(spark, data_dir)
-    out = menu_outcomes(t["menu_items"], t["categories"])
+    out, _ = decide(menu_outcomes(t["menu_items"], t["categories"]))
     return out.select("item_id", "name", "outcome", "reason", "batch_ok")
 
 
 def load_menu_items_into(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFrame, bool]:
     t = Tables(spark, data_dir)
-    frozen, ok = settle(menu_outcomes(t["menu_items"], t["categories"]))
+    frozen, ok = decide(menu_outcomes(t["menu_items"], t["categories"]))
     if ok:
         write_table(conform(frozen.select(*MENU_ITEMS.column_names), MENU_ITEMS), target)
     return frozen.select("item_id", "name", "outcome", "reason", "batch_ok"), ok
@@ -328,14 +328,14 @@ def shift_outcomes(batch: DataFrame, staff: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("outcome", outcome(F.col("reason")))
     )
-    return with_batch_ok(out)
+    return out
 
 
 def load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the shift batch as given, with signed hours worked; rows without
     an end time or a known employee are rejected."""
     t = Tables(spark, data_dir)
-    out = shift_outcomes(t["shifts"], t["staff"])
+    out, _ = decide(shift_outcomes(t["shifts"], t["staff"]))
     return out.select("shift_id", "staff_id", "shift_date", "hours_worked", "outcome", "reason", "batch_ok")
 
 
@@ -343,7 +343,7 @@ def load_shifts_into(spark: SparkSession, data_dir: str, target: str) -> tuple[D
     """Append the batch to the shift table at ``target`` when it passes; a
     replay of the same batch appends it again, as a plain insert does."""
     t = Tables(spark, data_dir)
-    frozen, ok = settle(shift_outcomes(t["shifts"], t["staff"]))
+    frozen, ok = decide(shift_outcomes(t["shifts"], t["staff"]))
     if ok:
         write_table(frozen.select(*SHIFTS.column_names, "hours_worked"), target, mode="append")
     return frozen.select("shift_id", "staff_id", "shift_date", "hours_worked", "outcome", "reason", "batch_ok"), ok
@@ -369,8 +369,9 @@ FROM r
 
 
 def order_line_outcomes(order_items: DataFrame, guest_orders: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """One row per (order_id, item_id): its first entry, checked. The decision
-    covers every input row, kept or skipped."""
+    """One row per (order_id, item_id): its first entry, checked, and
+    ``_bad``, the number of the key's input rows (kept or skipped) that break
+    a rule; the batch decision covers every input row."""
     rows = has_match(order_items, "item_id", menu_items, flag="_item")
     rows = has_match(rows.repartition("order_id"), "order_id", guest_orders, flag="_order")
     reason = first_reason(
@@ -380,9 +381,12 @@ def order_line_outcomes(order_items: DataFrame, guest_orders: DataFrame, menu_it
         ("no_item", ~F.col("_item")),
     )
     rows = rows.withColumn("reason", reason)
-    kept = earliest_per_key(rows, ["order_id", "item_id"], "received_at", ["quantity", "unit_price", "received_at", "reason"])
-    out = kept.withColumn("line_total", line_total()).withColumn("outcome", outcome(F.col("reason")))
-    return with_batch_ok(out, rejected=rows.where(F.col("reason").isNotNull()))
+    kept = rows.groupBy("order_id", "item_id").agg(
+        F.min_by(F.struct("quantity", "unit_price", "received_at", "reason"), F.col("received_at")).alias("_row"),
+        F.count_if(F.col("reason").isNotNull()).alias("_bad"),
+    )
+    kept = kept.select("order_id", "item_id", "_row.quantity", "_row.unit_price", "_row.received_at", "_row.reason", "_bad")
+    return kept.withColumn("line_total", line_total()).withColumn("outcome", outcome(F.col("reason")))
 
 
 LINE_COLUMNS = ["order_id", "item_id", "quantity", "unit_price", "line_total", "received_at"]
@@ -392,7 +396,7 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order lines under the (order, item) key, first entry kept, with
     exact line totals and parent checks."""
     t = Tables(spark, data_dir)
-    out = order_line_outcomes(t["order_items"], t["guest_orders"], t["menu_items"])
+    out, _ = decide(order_line_outcomes(t["order_items"], t["guest_orders"], t["menu_items"]), F.col("_bad") > 0)
     return out.select(*LINE_COLUMNS, "outcome", "reason", "batch_ok")
 
 
@@ -400,7 +404,7 @@ def load_order_lines_into(spark: SparkSession, data_dir: str, target: str) -> tu
     """Insert the batch's new keys into the line table at ``target`` (created
     when absent) when the batch passes; a replay adds nothing."""
     t = Tables(spark, data_dir)
-    frozen, ok = settle(order_line_outcomes(t["order_items"], t["guest_orders"], t["menu_items"]))
+    frozen, ok = decide(order_line_outcomes(t["order_items"], t["guest_orders"], t["menu_items"]), F.col("_bad") > 0)
     if ok:
         new = frozen.where(F.col("outcome") == "inserted").select(*LINE_COLUMNS)
         try:
@@ -449,14 +453,14 @@ def line_intake_outcomes(line_intake: DataFrame, menu_items: DataFrame, order_it
     rows = rows.join(firsts, ["order_id", "item_id"], "left")
     skipped = F.col("_in_target") | (F.col("intake_id") != F.col("_first"))
     out = rows.withColumn("line_total", line_total()).withColumn("outcome", outcome(F.col("reason"), skipped))
-    return with_batch_ok(out)
+    return out
 
 
 def load_line_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve intake lines' item names to ids and insert their new keys into
     the line table, skipping keys already present or earlier in the batch."""
     t = Tables(spark, data_dir)
-    out = line_intake_outcomes(t["line_intake"], t["menu_items"], t["order_items"], t["guest_orders"])
+    out, _ = decide(line_intake_outcomes(t["line_intake"], t["menu_items"], t["order_items"], t["guest_orders"]))
     return out.select("intake_id", "order_id", "item_id", "line_total", "outcome", "reason", "batch_ok")
 
 
@@ -464,7 +468,7 @@ def load_line_intake_into(spark: SparkSession, data_dir: str, target: str) -> tu
     """Append the inserted intake lines to a copy of the line table at
     ``target`` when the batch passes."""
     t = Tables(spark, data_dir)
-    frozen, ok = settle(line_intake_outcomes(t["line_intake"], t["menu_items"], t["order_items"], t["guest_orders"]))
+    frozen, ok = decide(line_intake_outcomes(t["line_intake"], t["menu_items"], t["order_items"], t["guest_orders"]))
     if ok:
         new = frozen.where(F.col("outcome") == "inserted").select(
             "order_id", "item_id", "quantity", "unit_price", F.lit(None).cast("timestamp_ntz").alias("received_at")

@@ -105,6 +105,8 @@ def _step_orders(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
 def _step_lines(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
     out = checkpointed(loads.order_line_outcomes(raw["order_items"], state["orders"], state["menu_items"]))
     ok, rows, rejected = _outcome_counts(out)
+    # Skipped entries of a key count too: any input row breaking a rule fails the batch.
+    ok = ok and out.where(F.col("_bad") > 0).isEmpty()
     kept = out.where(F.col("outcome") == "inserted").select(*LINE_COLUMNS)
     return StepResult({"order_items": kept, **_rejected(out, "order_items")}, ok, rows, rejected)
 

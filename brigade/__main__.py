@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, function_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"brigade.{module_name}"), function_name)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     write_table(job(spark, args.data_dir), args.output)
 
 

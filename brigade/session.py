@@ -17,18 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "brigade") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "brigade") -> SparkSession:
     """A session configured the way the jobs expect: adaptive execution on,
     skew-join splitting on, the web UI off and a fixed session time zone.
-    Without ``master`` the one set by spark-submit is used, else local[*]."""
+
+    Without ``master`` the one set by spark-submit is used, else local[*].
+    The shuffle partition count is left to the cluster's configuration unless
+    given; a local session defaults to 8."""
     builder = SparkSession.builder
+    if master is None and not SparkConf().contains("spark.master"):
+        master = "local[*]"
     if master:
         builder = builder.master(master)
-    elif not SparkConf().contains("spark.master"):
-        builder = builder.master("local[*]")
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
         builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

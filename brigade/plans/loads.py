@@ -15,6 +15,7 @@ single task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,13 @@ from brigade.operators.conform import conform
 from brigade.operators.feed import earliest_per_key
 from brigade.operators.keys import assign_dense_ids, flag_repeated, has_match, resolve_unique
 from brigade.plans.common import Tables
-from brigade.sources.sinks import write_table
 from brigade.session import checkpointed
+from brigade.sources.sinks import write_table
+
+
+def _path_missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc)
+
 
 def _hire_floor():
     return F.lit(HIRE_DATE_FLOOR).cast("date")
@@ -410,8 +416,8 @@ def load_order_lines_into(spark: SparkSession, data_dir: str, target: str) -> tu
         try:
             existing = spark.read.parquet(target).select("order_id", "item_id")
             new = checkpointed(new.join(existing, ["order_id", "item_id"], "left_anti"))
-        except Exception as exc:  # the table does not exist yet
-            if "PATH_NOT_FOUND" not in str(exc):
+        except AnalysisException as exc:
+            if not _path_missing(exc):  # a missing table simply has no keys yet
                 raise
         write_table(new, target, mode="append")
     return frozen.select(*LINE_COLUMNS, "outcome", "reason", "batch_ok"), ok
@@ -564,8 +570,8 @@ def run_incremental_line_load(spark: SparkSession, data_dir: str, target: str) -
         try:
             loaded = spark.read.parquet(lines_path).select("order_id", "item_id")
             new = candidates.join(loaded, ["order_id", "item_id"], "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
+        except AnalysisException as exc:
+            if not _path_missing(exc):  # nothing loaded yet
                 raise
             new = candidates
         new = checkpointed(new)

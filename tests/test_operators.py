@@ -118,3 +118,23 @@ def test_schema_check_rejects_missing_extra_and_retyped_columns(spark, tmp_path)
             spark.read.parquet(f"{data_dir('sf0.001')}/{spec.name}.parquet").write.parquet(str(tmp_path / "missing" / f"{spec.name}.parquet"))
     with pytest.raises(SchemaMismatch):
         raw_schema_profile(spark, str(tmp_path / "missing"))
+
+
+def test_money_and_parsing_jobs_do_not_depend_on_ansi_mode(spark):
+    from brigade.plans import audits, loads, menu, sales
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir, duck
+
+    cases = [
+        (loads.load_staff_intake, loads.LOAD_STAFF_INTAKE_SQL),
+        (loads.load_order_lines, loads.LOAD_ORDER_LINES_SQL),
+        (menu.menu_patch_outcomes, menu.MENU_PATCH_OUTCOMES_SQL),
+        (sales.reconcile_totals, sales.RECONCILE_TOTALS_SQL),
+        (audits.audit_type_bounds, audits.AUDIT_TYPE_BOUNDS_SQL),
+    ]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for job, sql in cases:
+            assert_same_rows(job(spark, data_dir("odd")), duck("odd"), sql)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

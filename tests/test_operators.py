@@ -123,8 +123,9 @@ def test_schema_check_rejects_missing_extra_and_retyped_columns(spark, tmp_path)
 def test_money_and_parsing_jobs_do_not_depend_on_ansi_mode(spark):
     from brigade.plans import audits, loads, menu, sales
     from tests.compare import assert_same_rows
-    from tests.conftest import data_dir, duck
+    from tests.conftest import data_dir, duck, scale_dirs
 
+    scale = scale_dirs()[-1]
     cases = [
         (loads.load_staff_intake, loads.LOAD_STAFF_INTAKE_SQL),
         (loads.load_order_lines, loads.LOAD_ORDER_LINES_SQL),
@@ -135,6 +136,6 @@ def test_money_and_parsing_jobs_do_not_depend_on_ansi_mode(spark):
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
         for job, sql in cases:
-            assert_same_rows(job(spark, data_dir("odd")), duck("odd"), sql)
+            assert_same_rows(job(spark, data_dir(scale)), duck(scale), sql)
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")

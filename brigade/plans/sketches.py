@@ -122,3 +122,15 @@ p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, COUNT(*) AS orders
 SELECT item_a, item_b, orders, orders / n.n AS support
 FROM p, n WHERE orders >= greatest(2, ceil(n.n * 0.001))
 """
+
+
+APPROX_TOP_ITEMS_SQL = """
+WITH cur AS (SELECT order_id, ordered_at FROM guest_orders
+             QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC) = 1),
+per_item AS (
+  SELECT CAST(year(c.ordered_at) AS INTEGER) AS year, CAST(quarter(c.ordered_at) AS INTEGER) AS quarter,
+         l.item_id, COUNT(*) AS lines
+  FROM order_items l JOIN cur c USING (order_id) WHERE c.ordered_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, quarter, item_id, lines FROM per_item
+QUALIFY lines >= 0.01 * SUM(lines) OVER (PARTITION BY year, quarter)
+"""

@@ -106,6 +106,11 @@ def test_top_items_bounds(spark, scale):
             assert key not in got
 
 
+@pytest.mark.parametrize("scale", scale_dirs())
+def test_top_items_match_exact_sql(spark, scale):
+    assert_same_rows(sketches.approx_top_items(spark, data_dir(scale)), duck(scale), sketches.APPROX_TOP_ITEMS_SQL)
+
+
 @pytest.mark.parametrize("scale", scale_dirs())
 def test_item_pairs_match_brute_force(spark, scale):
     assert_same_rows(sketches.menu_item_pairs(spark, data_dir(scale)), duck(scale), sketches.MENU_ITEM_PAIRS_SQL)

@@ -107,3 +107,37 @@ def test_orphans_and_deletes(spark):
     after = apply_delete(tables, deleted, blockers)
     assert after["guest_orders"].count() == 0
     assert [(r.order_id, r.item_id) for r in after["order_items"].collect()] == [(999, 1)]
+
+
+def test_recomputing_totals_twice_changes_nothing(spark):
+    from brigade.plans.common import Tables
+    from brigade.plans.corrections import build_recompute_totals
+    from tests.conftest import data_dir
+
+    t = Tables(spark, data_dir("sf0.01"))
+    once = build_recompute_totals(t["guest_orders"], t["order_items"])
+    feed = once.join(t["guest_orders"].groupBy("order_id").agg(F.max("changed_at").alias("changed_at")), "order_id").select(
+        "order_id", "status", "total_amount", "changed_at"
+    )
+    twice = build_recompute_totals(feed, t["order_items"])
+    a = {r.order_id: r.total_amount for r in once.collect()}
+    b = {r.order_id: r.total_amount for r in twice.collect()}
+    assert a == b
+
+
+def test_report_has_one_row_per_line_or_one_per_order_without_lines(spark):
+    import datetime as dt
+
+    from brigade.operators.feed import current_orders
+    from brigade.plans.common import Tables
+    from brigade.plans.sales import lines_by_order, quarter_sales_detail
+    from tests.conftest import data_dir
+
+    t = Tables(spark, data_dir("sf0.01"))
+    detail = quarter_sales_detail(spark, data_dir("sf0.01"), dt.date(2026, 5, 15))
+    per_order = {r.order_id: r["count"] for r in detail.groupBy("order_id").count().collect()}
+    cur = current_orders(t["guest_orders"], columns=("ordered_at",))
+    in_q = cur.where((F.col("ordered_at") >= F.lit("2026-04-01").cast("timestamp_ntz")) & (F.col("ordered_at") < F.lit("2026-07-01").cast("timestamp_ntz")))
+    lines = {r.order_id: r["count"] for r in lines_by_order(t["order_items"]).groupBy("order_id").count().collect()}
+    expected = {r.order_id: max(1, lines.get(r.order_id, 0)) for r in in_q.collect()}
+    assert per_order == expected

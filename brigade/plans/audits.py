@@ -109,7 +109,7 @@ def _not_null_sql() -> str:
     return f"SELECT DISTINCT * FROM (\n{_union(parts)}\n)"
 
 
-def _checks_sql() -> str:
+def _failed_checks_sql() -> str:
     parts = [
         f"SELECT '{name}' AS table_name, {_sql_row_key(name)} AS row_key, '{ch.name}' AS rule FROM {name} "
         f"WHERE NOT COALESCE(({ch.predicate}), true)"
@@ -168,7 +168,7 @@ def _type_bounds_sql() -> str:
 def _summary_sql() -> str:
     return f"""
 SELECT 'not_null' AS audit, table_name, column_name AS detail, COUNT(*) AS violations FROM ({_not_null_sql()}) GROUP BY 2, 3
-UNION ALL SELECT 'checks', table_name, rule, COUNT(*) FROM ({_checks_sql()}) GROUP BY 2, 3
+UNION ALL SELECT 'checks', table_name, rule, COUNT(*) FROM ({_failed_checks_sql()}) GROUP BY 2, 3
 UNION ALL SELECT 'unique', table_name, key_name, COUNT(*) FROM ({_unique_sql()}) GROUP BY 2, 3
 UNION ALL SELECT 'foreign_keys', split_part(relation, '.', 1), relation, COUNT(*) FROM ({_foreign_keys_sql()}) GROUP BY 2, 3
 UNION ALL SELECT 'type_bounds', table_name, column_name, COUNT(*) FROM ({_type_bounds_sql()}) GROUP BY 2, 3
@@ -186,7 +186,7 @@ def _profile_sql() -> str:
 
 
 AUDIT_NOT_NULL_SQL = _not_null_sql()
-AUDIT_CHECKS_SQL = _checks_sql()
+AUDIT_CHECKS_SQL = _failed_checks_sql()
 AUDIT_UNIQUE_SQL = _unique_sql()
 AUDIT_FOREIGN_KEYS_SQL = _foreign_keys_sql()
 AUDIT_TYPE_BOUNDS_SQL = _type_bounds_sql()

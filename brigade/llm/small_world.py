@@ -1,0 +1,145 @@
+"""A hierarchical navigable small-world graph over the unit vectors of a shard.
+
+Each layer holds a random part of the layer below. A search starts in the
+smallest layer and carries its best finds down; in a layer it keeps a beam of
+the best vectors seen and follows their links. Vectors are inserted and
+searched many at a time, so the work is matrix arithmetic.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+LINKS = 16
+LAYER_STEP = 16
+#: The top layer is small enough to compare with in full.
+TOP = 128
+BUILD_BEAM = 48
+#: Vectors that are searched at once.
+AT_ONCE = 256
+
+
+def _first_of_each(ids: np.ndarray) -> np.ndarray:
+    """Where a row's id stands for the first time."""
+    order = np.argsort(ids, axis=1, kind="stable")
+    ordered = np.take_along_axis(ids, order, 1)
+    first = np.ones(ids.shape, bool)
+    first[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    out = np.empty_like(first)
+    np.put_along_axis(out, order, first, 1)
+    return out
+
+
+class SmallWorldGraph:
+    """``vectors`` are unit rows; similarity is their inner product."""
+
+    def __init__(self, vectors: np.ndarray, seed: int = 0):
+        self._order = np.random.default_rng(seed).permutation(len(vectors))
+        self._x = np.ascontiguousarray(vectors[self._order])
+        sizes = [len(vectors)]
+        while sizes[-1] > TOP:
+            sizes.append(max(TOP // 2, sizes[-1] // LAYER_STEP))
+        # Layers are beginnings of the same random order, smallest first.
+        self._layers: list[np.ndarray] = []
+        for size in reversed(sizes[:-1]):
+            self._layers.append(np.full((size, 2 * LINKS), -1, np.int64))
+            self._insert(self._layers[-1], sizes[-1] if len(self._layers) == 1 else len(self._layers[-2]))
+        self._top = sizes[-1]
+
+    def _insert(self, links: np.ndarray, above: int) -> None:
+        """Link all vectors of the lowest layer so far; those of the layer above come first."""
+        done = 0
+        while done < len(links):
+            new = np.arange(done, min(len(links), done + max(TOP, min(done, 4 * AT_ONCE))))
+            among = self._x[new] @ self._x[new].T
+            np.fill_diagonal(among, -2)
+            most = min(LINKS * 2, len(new) - 1)
+            near = np.argpartition(-among, most - 1, axis=1)[:, :most] if most > 0 else np.zeros((len(new), 0), int)
+            ids, sims = new[near], np.take_along_axis(among, near, 1)
+            if done:
+                found = [self._beam(self._x[new[k : k + AT_ONCE]], links, self._enter(new[k : k + AT_ONCE], done), BUILD_BEAM) for k in range(0, len(new), AT_ONCE)]
+                ids = np.hstack([ids, np.vstack([f[0] for f in found])])
+                sims = np.hstack([sims, np.vstack([f[1] for f in found])])
+            links[new, :LINKS] = self._choose(ids, sims, LINKS)
+            self._link_back(links, new)
+            done = int(new[-1]) + 1
+
+    def _enter(self, new: np.ndarray, done: int) -> np.ndarray:
+        """Where a search for new vectors starts: the best of a few early ones."""
+        early = min(done, TOP)
+        return (self._x[new] @ self._x[:early].T).argmax(axis=1)[:, None]
+
+    def _choose(self, ids: np.ndarray, sims: np.ndarray, most: int) -> np.ndarray:
+        """Links in different directions: a vector is left out if it is closer to
+        one already chosen. Free places then go to the closest left out."""
+        order = np.argsort(-sims, axis=1, kind="stable")[:, : 3 * most]
+        ids, sims = np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
+        valid = (ids >= 0) & (sims > -2)
+        x = self._x[ids]
+        between = np.matmul(x, x.transpose(0, 2, 1))
+        kept = np.zeros(ids.shape, bool)
+        for k in range(ids.shape[1]):
+            hidden = (kept & (between[:, k] > sims[:, k : k + 1])).any(axis=1)
+            kept[:, k] = valid[:, k] & ~hidden & (kept.sum(axis=1) < most)
+        rank = np.argsort(np.where(kept, 0, np.where(valid, 1, 2)), axis=1, kind="stable")[:, :most]
+        chosen = np.where(np.take_along_axis(valid, rank, 1), np.take_along_axis(ids, rank, 1), -1)
+        return np.pad(chosen, ((0, 0), (0, most - chosen.shape[1])), constant_values=-1)
+
+    def _link_back(self, links: np.ndarray, new: np.ndarray) -> None:
+        source = np.repeat(new, LINKS)
+        target = links[new, :LINKS].ravel()
+        source, target = source[target >= 0], target[target >= 0]
+        sims = np.einsum("ij,ij->i", self._x[source], self._x[target])
+        order = np.lexsort((-sims, target))
+        source, target = source[order], target[order]
+        start = np.flatnonzero(np.r_[True, target[1:] != target[:-1]]) if len(target) else np.zeros(0, int)
+        place = np.arange(len(target)) - np.repeat(start, np.diff(np.r_[start, len(target)]))
+        near = place < 2 * LINKS
+        own, row = np.unique(target[near], return_inverse=True)
+        for k in range(0, len(own), AT_ONCE):
+            some = own[k : k + AT_ONCE]
+            back = np.full((len(some), 2 * LINKS), -1, np.int64)
+            here = (row >= k) & (row < k + AT_ONCE)
+            back[row[here] - k, place[near][here]] = source[near][here]
+            ids = np.hstack([links[some], back])
+            sims = np.where((ids >= 0) & _first_of_each(ids), np.einsum("ij,ikj->ik", self._x[some], self._x[ids]), -2)
+            links[some] = self._choose(ids, sims, 2 * LINKS)
+
+    def _beam(self, queries: np.ndarray, links: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and similarities of the best ``width`` vectors found for each query."""
+        n = len(queries)
+        rows = np.arange(n)[:, None]
+        seen = np.zeros((n, len(links) + 1), bool)  # the last column stands for "no link"
+        seen[:, -1] = True
+        ids = np.full((n, width), -1, np.int64)
+        sims = np.full((n, width), -2.0)
+        first = min(width, start.shape[1])
+        ids[:, :first] = start[:, :first]
+        sims[:, :first] = np.where(start[:, :first] >= 0, np.einsum("ij,ikj->ik", queries, self._x[start[:, :first]]), -2)
+        seen[rows, ids[:, :first]] = True
+        open_ = ids >= 0
+        while open_.any():
+            # The best vectors whose links weren't followed yet.
+            step = np.argsort(np.where(open_, -sims, 3), axis=1, kind="stable")[:, :4]
+            follow = np.take_along_axis(open_, step, 1)
+            np.put_along_axis(open_, step, False, 1)
+            around = np.where(follow[:, :, None], links[np.take_along_axis(ids, step, 1)], -1).reshape(n, -1)
+            fresh = ~seen[rows, around] & _first_of_each(around)
+            seen[rows, around] = True
+            near = np.where(fresh, np.einsum("ij,ikj->ik", queries, self._x[around]), -2)
+            all_ids, all_sims = np.hstack([ids, np.where(fresh, around, -1)]), np.hstack([sims, near])
+            all_open = np.hstack([open_, fresh])
+            best = np.argpartition(-all_sims, width - 1, axis=1)[:, :width]
+            ids, sims, open_ = (np.take_along_axis(a, best, 1) for a in (all_ids, all_sims, all_open))
+        return ids, sims
+
+    def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers (-1: none) and similarities of the best vectors
+        found with a beam of the given width."""
+        near = queries @ self._x[: self._top].T
+        ids = np.argsort(-near, axis=1, kind="stable")[:, : LINKS if self._layers else width]
+        sims = np.take_along_axis(near, ids, 1)
+        for k, links in enumerate(self._layers):
+            last = k == len(self._layers) - 1
+            ids, sims = self._beam(queries, links, ids, max(width, LINKS) if last else LINKS)
+        return np.where(ids >= 0, self._order[ids], -1), sims

@@ -10,8 +10,8 @@ similarity reaches a limit. How a set looks for partners depends on its size:
 Enumeration grows steeply with the size and scanning with the lists' length,
 so the boundary is where their expected costs meet.
 
-A list names its members to its smallest set, never all pairs. The sets that
-met under one such center are then compared exactly, in groups of bounded
+A list names its members to a small set of about their size, never all pairs.
+The sets that met under one such center are then compared exactly, in groups of bounded
 size, and each group returns only as many links as connect its members.
 Equal sets are joined before all this.
 """
@@ -168,8 +168,8 @@ def _signatures(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, bou
 
 
 def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Sets (``set_key``) and the smallest set with which they share a signature
-    (``center``), once each."""
+    """Sets (``set_key``) and small sets of about their size with which they share
+    a signature (``center``), once each."""
     known, counts = frequent_shingles(docs, words)
     shared = docs.sparkSession.sparkContext.broadcast((known, counts))  # MOST_KNOWN entries at most
     boundary = size_boundary(counts, percent)
@@ -190,19 +190,26 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
             )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reads lists in order; the first set of a list is its center."""
-        last, center = None, 0
+        """Reads lists in order. Linked sets lie in the same band of sizes or in
+        adjacent ones, so each set meets the first set of its own band and of
+        the one below."""
+        held: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
         for batch in batches:
-            signature, key = batch["signature"].to_numpy(), batch["set_key"].to_numpy()
-            if not len(signature):
+            signature, size, key = (np.concatenate([h, batch[c].to_numpy()]) for h, c in zip(held, ("signature", "size", "set_key"), strict=True))
+            if not len(key):
                 continue
-            new = np.r_[signature[0] != last, signature[1:] != signature[:-1]]
-            start = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-            centers = np.where(start >= 0, key[start], center)
-            last, center = signature[-1], centers[-1]
-            meets = centers != key
-            pairs = np.unique(np.stack([centers[meets], key[meets]]), axis=1)
+            band = (np.log(size) / np.log(100.01 / percent)).astype(np.int64)
+            start = np.flatnonzero(np.r_[True, (signature[1:] != signature[:-1]) | (band[1:] != band[:-1])])
+            run = np.repeat(np.arange(len(start)), np.diff(np.r_[start, len(key)]))
+            below = np.r_[False, (signature[start[1:]] == signature[start[:-1]]) & (band[start[1:]] == band[start[:-1]] + 1)]
+            lower = np.where(below, np.r_[0, start[:-1]], start)
+            centers, keys = np.concatenate([key[start][run], key[lower][run]]), np.tile(key, 2)
+            meets = centers != keys
+            pairs = np.unique(np.stack([centers[meets], keys[meets]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["center", "set_key"])
+            # The last list may go on: its bands' first sets stand for it.
+            last = np.unique([lower[-1], start[-1]])
+            held = [signature[last], size[last], key[last]]
 
     posted = docs.select("text").mapInArrow(post, "signature bigint, size int, set_key bigint")
     lists = posted.repartition("signature").sortWithinPartitions("signature", "size", "set_key")
@@ -240,14 +247,8 @@ def _links(docs: DataFrame, known_sets: DataFrame, words: int, percent: int) ->
     meetings = checkpointed(_meetings(docs, words, percent))
     members = meetings.unionByName(meetings.select("center", F.col("center").alias("set_key")).distinct())
 
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some, sets in _sets(batches, words):
-            yield pa.RecordBatch.from_arrays([pa.array([_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_key", "shingles"])
-
-    # One document of each set that met another is read again for its shingles.
-    needed = known_sets.join(members.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    shingles = texts.mapInArrow(unfold, "set_key bigint, shingles binary").dropDuplicates(["set_key"])
+    # One document of each set that met another is read again.
+    chosen = known_sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
     blocks = meetings.groupBy("center").agg(F.ceil((F.count("*") + 1) / BLOCK_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
@@ -259,11 +260,15 @@ def _links(docs: DataFrame, known_sets: DataFrame, words: int, percent: int) ->
     )
 
     def connect(group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-        found = connect_sets(group["set_key"].to_pylist(), sets, percent)
+        # Rows that repeat a doc_id may have other texts and so other sets.
+        keys, sets = group["set_key"].to_pylist(), shingle_sets(group["text"].to_pylist(), words)
+        own = {key: shingles for key, shingles in zip(keys, sets, strict=True) if _key(shingles) == key}
+        found = connect_sets(list(own), list(own.values()), percent)
         return pa.table([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], names=["a", "b"])
 
-    return dealt.join(shingles, "set_key").groupBy("center", "first", "second").applyInArrow(connect, "a bigint, b bigint")
+    # Texts travel rather than their shingles, which are larger and don't compress.
+    texts = dealt.join(chosen, "set_key").join(docs, "doc_id").select("center", "first", "second", "set_key", "text")
+    return texts.groupBy("center", "first", "second").applyInArrow(connect, "a bigint, b bigint")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:

@@ -23,7 +23,9 @@ from pyspark.sql import SparkSession
 #: Token ids inside tasks are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 #: A worker forgets its encoded words beyond this count, which bounds its memory.
-MOST_WORDS = 500_000
+MOST_WORDS = 400_000
+#: Texts whose words are held apart at once.
+TEXTS_AT_ONCE = 200
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|\Z)")
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
@@ -70,10 +72,12 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text is an empty one."""
-        cut = [cut_at_spaces(text or "") for text in texts]
-        self._learn({p for pieces in cut for p in pieces})
-        known = self._known
-        return [b"".join([known[p] for p in pieces]) for pieces in cut]
+        texts, encoded, known = list(texts), [], self._known
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [cut_at_spaces(text or "") for text in texts[at : at + TEXTS_AT_ONCE]]
+            self._learn({p for pieces in cut for p in pieces})
+            encoded += [b"".join([known[p] for p in pieces]) for pieces in cut]
+        return encoded
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:

@@ -45,12 +45,15 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
 
 
-def _pack(values: np.ndarray | bytes) -> bytes:
-    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 3)
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers: all first bytes, then all second ones and so on,
+    since the higher bytes are mostly zero."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 3)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _to_blocks(docs: DataFrame, shards: int) -> DataFrame:
@@ -74,7 +77,7 @@ def _to_blocks(docs: DataFrame, shards: int) -> DataFrame:
         ]
         for shard in np.unique(of):
             own = SEPARATOR.join([encoded[k] for k in np.flatnonzero(of == shard)])
-            rows.append({"place": int(shard), "block": block, "shard": int(shard), "words": _pack(own)})
+            rows.append({"place": int(shard), "block": block, "shard": int(shard), "words": zstandard.compress(own, 3)})
         return pa.RecordBatch.from_pylist(rows, schema=BLOCK_COLUMNS)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +120,7 @@ def encode_by_word(docs: DataFrame, rank_file: str) -> DataFrame:
                         if word not in known:
                             known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
                     ids = [known[word] for word in words]
-                    row["words"] = _pack(b"".join(ids))
+                    row["words"] = _pack(np.frombuffer(b"".join(ids), np.uint32))
                     row["lengths"] = _pack(np.array([len(i) // 4 for i in ids], np.uint32))
                 yield pa.RecordBatch.from_pylist([row], schema=BLOCK_COLUMNS)
 

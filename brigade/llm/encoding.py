@@ -9,10 +9,11 @@ library returns for the whole text.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -67,8 +68,10 @@ class TextEncoder:
         if len(self._known) > self._most_words:
             self._known.clear()
         missing = [p for p in pieces if p not in self._known]
-        found = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self._known.update((p, np.array(e.ids, ID_TYPE).tobytes()) for p, e in zip(missing, found, strict=True))
+        self._known.update((p, np.array(ids, ID_TYPE).tobytes()) for p, ids in zip(missing, self._ids(missing), strict=True))
+
+    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
+        return (e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text is an empty one."""
@@ -80,6 +83,29 @@ class TextEncoder:
         return encoded
 
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """A .tiktoken file's token bytes and ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
+
+
+class RankEncoder(TextEncoder):
+    """Encodes texts by the ranks of a byte-level vocabulary. Its ids are those of
+    the same vocabulary in the tokenizers library, in a fraction of the time."""
+
+    def __init__(self, rank_file: bytes, most_words: int = MOST_WORDS):
+        import tiktoken
+
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
+        self._most_words = most_words
+        self._known = {}
+
+    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
+        return map(self._encoding.encode_ordinary, pieces)
+
+
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
     """Id bytes, one entry a text, as an Arrow column of integer lists."""
     offsets = np.zeros(len(encoded) + 1, np.int32)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.llm.encoding import ID_TYPE, TextEncoder, checksums, id_lists, share_file, tokenizer_file
+from brigade.llm.encoding import ID_TYPE, RankEncoder, checksums, id_lists, share_file, tokenizer_file
 from brigade.session import work_dir
 from brigade.sources.tables import table_path
 
@@ -167,15 +167,15 @@ def slots_by_length(patterns: list[tuple[dict[int, int], int]]) -> dict[int, Slo
 PIECE_SCHEMA = "doc_id bigint, start bigint, length int, doc_tokens bigint, part int, nth bigint, ids array<int>"
 
 
-def _cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int, end_id: int) -> DataFrame:
+def _cut_documents(docs: DataFrame, rank_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids in full pieces and one rest. ``nth`` counts the
     pieces of the same length before this one in the same part."""
-    vocabulary = share_file(docs.sparkSession, vocabulary_file)
+    vocabulary = share_file(docs.sparkSession, rank_file)
     end = np.array([end_id], ID_TYPE).tobytes()
     step = capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoder, part, seen = RankEncoder(vocabulary.value), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows, pieces = [], []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
@@ -192,7 +192,7 @@ def _cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int, end_id:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: doc_id, start, length, doc_tokens, ids,
@@ -201,7 +201,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACI
     rows. Other columns are ignored."""
     spark = docs.sparkSession
     path = work_dir(spark, "packed-pieces")
-    _cut_documents(docs, vocabulary_file, capacity, end_id).write.option("compression", "zstd").parquet(path)
+    _cut_documents(docs, rank_file, capacity, end_id).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
 
     # At most `capacity` rows for each part.
@@ -260,4 +260,4 @@ def piece_index(packed: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack every document and return where each of its pieces lies."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    return piece_index(pack_documents(docs, tokenizer_file("byte_bpe_50k.json")))
+    return piece_index(pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")))

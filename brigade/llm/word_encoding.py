@@ -10,7 +10,6 @@ bytes, again once a distinct word.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,11 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.llm.encoding import cut_at_spaces, share_file, tokenizer_file
+from brigade.llm.encoding import SPLIT_PATTERN, cut_at_spaces, read_ranks, share_file, tokenizer_file
 from brigade.session import shuffle_partitions
 from brigade.sources.tables import table_path
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block; one block's words and texts fit easily into a task.
 BLOCK_CHARS = 16_000_000
 #: Stands between words; no UTF-8 text holds this byte.
@@ -40,11 +38,6 @@ BLOCK_COLUMNS = pa.schema(
 BLOCK_SCHEMA = "place int, block bigint, shard int, words binary, doc_ids binary, lengths binary, positions binary, shards binary"
 
 
-def read_ranks(rank_file: bytes) -> dict[bytes, int]:
-    """A .tiktoken file's token bytes and ids."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
-
-
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers: all first bytes, then all second ones and so on,
     since the higher bytes are mostly zero."""

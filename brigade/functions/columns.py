@@ -38,9 +38,9 @@ def line_total(quantity: str | Column = "quantity", unit_price: str | Column = "
     return (col(quantity).cast("decimal(10,0)") * col(unit_price)).try_cast(MONEY)
 
 
-def line_total_overflows(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
-    product = col(quantity).cast("decimal(10,0)") * col(unit_price)
-    return product.isNotNull() & product.try_cast(MONEY).isNull()
+def line_amount(quantity: str | Column = "quantity", unit_price: str | Column = "unit_price") -> Column:
+    """The same product without money's limit, for sums that must miss no line."""
+    return col(quantity).cast("decimal(10,0)") * col(unit_price)
 
 
 def shift_span_micros(start: str | Column = "start_time", end: str | Column = "end_time", wrap: bool = False) -> Column:
@@ -132,8 +132,8 @@ def trimmed_length(text: str | Column) -> Column:
     return F.char_length(F.rtrim(col(text)))
 
 
-SALARY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SALARY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_money_text(text: str | Column, pattern: str = SALARY_TEXT) -> Column:

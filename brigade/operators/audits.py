@@ -86,14 +86,6 @@ def _unpacked(hits: DataFrame) -> DataFrame:
     )
 
 
-def row_violations(df: DataFrame, spec: TableSpec, audits: Sequence[str] = ROW_AUDITS) -> DataFrame:
-    """All row-level violations of one table in one scan:
-    (audit, table_name, row_key, detail, problem), one row per hit (not deduplicated)."""
-    if not row_rules(spec, audits):
-        return df.sparkSession.createDataFrame([], "audit string, table_name string, row_key string, detail string, problem string")
-    return _unpacked(_hit_rows(df, spec, audits))
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -176,8 +168,3 @@ def audit_summary(tables: Mapping[str, DataFrame], relations: Sequence[Relation]
         .select(F.lit("foreign_keys").alias("audit"), "table_name", "detail", "violations")
     )
     return rows.unionByName(unique).unionByName(fks)
-
-
-def violations_exist(violations: DataFrame) -> bool:
-    """Action: True when an audit result has at least one row."""
-    return not violations.isEmpty()

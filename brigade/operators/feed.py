@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brigade.functions.columns import line_total
+from brigade.functions.columns import line_amount, line_total
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -76,14 +76,15 @@ def current_orders(guest_orders: DataFrame, columns: Sequence[str] = ORDER_STATE
 
 def first_lines(order_items: DataFrame, with_total: bool = True, columns: Sequence[str] = ("quantity", "unit_price")) -> DataFrame:
     """Order lines under their ``(order_id, item_id)`` key: the first entry of
-    each key by received_at, with its exact line total."""
+    each key by received_at, with its line total as money and its amount
+    for sums, which is never too large."""
     lines = earliest_per_key(
         order_items.select("order_id", "item_id", "received_at", *[c for c in columns if c != "received_at"]),
         ["order_id", "item_id"],
         "received_at",
         columns,
     )
-    return lines.withColumn("line_total", line_total()) if with_total else lines
+    return lines.withColumns({"line_total": line_total(), "line_amount": line_amount()}) if with_total else lines
 
 
 def distinct_line_keys(order_items: DataFrame) -> DataFrame:

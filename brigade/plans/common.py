@@ -47,7 +47,8 @@ cur AS (
 FIRST_LINES_CTE = """
 lines AS (
     SELECT order_id, item_id, quantity, unit_price, received_at,
-           TRY_CAST(CAST(quantity AS DECIMAL(10,0)) * unit_price AS DECIMAL(10,2)) AS line_total
+           TRY_CAST(CAST(quantity AS DECIMAL(10,0)) * unit_price AS DECIMAL(10,2)) AS line_total,
+           CAST(quantity AS DECIMAL(10,0)) * unit_price AS line_amount
     FROM order_items
     QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY received_at) = 1
 )"""

@@ -84,7 +84,8 @@ def add_item_into(spark: SparkSession, data_dir: str, line_table: str, item_name
     new = checkpointed(build_add_item(t["guest_orders"], lines, t["menu_items"], item_name))
     added = new.count()
     if added:
-        write_table(new.select(*[F.col(c) for c in lines.columns if c in new.columns]), line_table, mode="append")
+        entered = new.withColumn("received_at", F.localtimestamp())  # reports read lines by when they were entered
+        write_table(entered.select(*lines.columns), line_table, mode="append")
     return added
 
 
@@ -134,15 +135,15 @@ FROM menu_items
 
 def build_recompute_totals(guest_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Current orders with unpaid totals reset to the exact sum of their
-    lines (0.00 when none). Paid orders and orders with NULL status keep theirs."""
+    lines (0.00 when none); a sum too large for the column is an error. Paid orders and orders with NULL status keep theirs."""
     cur = current_orders(guest_orders, columns=("status", "total_amount"))
-    sums = first_lines(order_items.repartition("order_id")).groupBy("order_id").agg(F.sum("line_total").alias("_sum"))
+    sums = first_lines(order_items.repartition("order_id")).groupBy("order_id").agg(F.sum("line_amount").alias("_sum"))
     unpaid = F.col("status").isNotNull() & (F.col("status") != "Paid")
     return cur.join(sums, "order_id", "left").select(
         "order_id",
         "status",
         F.col("total_amount").alias("old_total"),
-        F.when(unpaid, F.coalesce(F.col("_sum"), F.lit(0)).try_cast("decimal(10,2)"))
+        F.when(unpaid, F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(10,2)"))
         .otherwise(F.col("total_amount"))
         .alias("total_amount"),
     )
@@ -157,7 +158,7 @@ def recompute_unpaid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECOMPUTE_UNPAID_TOTALS_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {FIRST_LINES_CTE},
-sums AS (SELECT order_id, SUM(line_total) AS s FROM lines GROUP BY order_id)
+sums AS (SELECT order_id, SUM(line_amount) AS s FROM lines GROUP BY order_id)
 SELECT c.order_id, c.status, c.total_amount AS old_total,
        CASE WHEN c.status IS NOT NULL AND c.status <> 'Paid' THEN CAST(COALESCE(s.s, 0) AS DECIMAL(10,2))
             ELSE c.total_amount END AS total_amount

@@ -233,7 +233,7 @@ def load_staff_intake_into(spark: SparkSession, data_dir: str, staff_table: str,
     added = frozen.where(F.col("outcome") == "inserted")
     if ok:
         write_table(staff.unionByName(added.select(*staff.columns)), target)
-    return added.select("intake_id", "staff_id", "full_name", "salary", "hire_date"), ok
+    return added.where(F.lit(ok)).select("intake_id", "staff_id", "full_name", "salary", "hire_date"), ok
 
 
 LOAD_STAFF_INTAKE_SQL = """
@@ -477,7 +477,7 @@ def load_line_intake_into(spark: SparkSession, data_dir: str, target: str) -> tu
     frozen, ok = decide(line_intake_outcomes(t["line_intake"], t["menu_items"], t["order_items"], t["guest_orders"]))
     if ok:
         new = frozen.where(F.col("outcome") == "inserted").select(
-            "order_id", "item_id", "quantity", "unit_price", F.lit(None).cast("timestamp_ntz").alias("received_at")
+            "order_id", "item_id", "quantity", "unit_price", F.localtimestamp().alias("received_at")
         )
         write_table(t["order_items"].unionByName(new), target)
     return frozen.select("intake_id", "order_id", "item_id", "line_total", "outcome", "reason", "batch_ok"), ok

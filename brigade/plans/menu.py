@@ -29,8 +29,8 @@ EDITABLE = tuple(c for c in MENU_COLUMNS if c not in READ_ONLY)
 TRUE_WORDS = ("true", "t", "yes", "1")
 FALSE_WORDS = ("false", "f", "no", "0")
 
-PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-WHOLE_TEXT = r"^-?[0-9]+$"
+PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+WHOLE_TEXT = r"^-?[0-9]+\z"
 
 
 def typed_value(column: str, text: Column) -> Column:

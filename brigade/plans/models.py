@@ -33,29 +33,27 @@ def daily_orders(guest_orders: DataFrame) -> DataFrame:
 
 
 def forecast_daily(
-    series: DataFrame, horizon: int = 28, level_days: int = 28, history_days: int = 56, cutoff: dt.date | None = None
+    series: DataFrame, horizon: int = 28, level_days: int = 28, cutoff: dt.date | None = None
 ) -> DataFrame:
     """Forecast a daily series ``horizon`` days past its last day (or past
     ``cutoff``): the mean of the last ``level_days`` days times a weekday
     profile, with a 95% band from the in-sample error spread.
 
-    The weekday profile is each weekday's mean over the last
-    ``history_days`` days relative to the overall mean, shrunk halfway
-    towards 1 so that a handful of weeks of noise does not pass for a weekly
-    pattern. Every figure is a Spark aggregate over the calendar-bounded
+    The weekday profile is each weekday's mean over the whole history relative
+    to the overall mean. It is shrunk towards 1, halfway at eight weeks and less
+    with more of them, so that noise does not pass for a weekly pattern. Every figure is a Spark aggregate over the calendar-bounded
     daily rows, passed on as a scalar subquery."""
     if cutoff is not None:
         series = series.where(F.col("day") <= F.lit(cutoff))
     last = series.select(F.max("day")).scalar()
-    recent = series.where(F.col("day") > F.date_sub(last, history_days))
-    level = recent.where(F.col("day") > F.date_sub(last, level_days)).select(F.avg("orders")).scalar()
-    mean = recent.select(F.avg("orders")).scalar()
-    weeks = F.lit(history_days / 7.0)
-    profile = recent.groupBy(F.weekday("day").alias("wd")).agg(F.avg("orders").alias("wd_mean")).select(
+    level = series.where(F.col("day") > F.date_sub(last, level_days)).select(F.avg("orders")).scalar()
+    mean = series.select(F.avg("orders")).scalar()
+    weeks = series.select(F.count("*") / 7.0).scalar()
+    profile = series.groupBy(F.weekday("day").alias("wd")).agg(F.avg("orders").alias("wd_mean")).select(
         "wd",
-        F.when(mean > 0, F.lit(1.0) + (F.col("wd_mean") / mean - F.lit(1.0)) * weeks / (weeks + weeks)).otherwise(F.lit(1.0)).alias("factor"),
+        F.when(mean > 0, F.lit(1.0) + (F.col("wd_mean") / mean - F.lit(1.0)) * weeks / (weeks + F.lit(8.0))).otherwise(F.lit(1.0)).alias("factor"),
     )
-    fitted = recent.withColumn("wd", F.weekday("day")).join(profile, "wd").withColumn("pred", level * F.col("factor"))
+    fitted = series.withColumn("wd", F.weekday("day")).join(profile, "wd").withColumn("pred", level * F.col("factor"))
     rmse = fitted.select(F.sqrt(F.avg((F.col("orders") - F.col("pred")) ** 2))).scalar()
     steps = series.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("step"))
     future = steps.select(F.date_add(last, F.col("step")).alias("forecast_date")).withColumn("wd", F.weekday("forecast_date"))

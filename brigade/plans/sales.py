@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.functions.columns import full_name, in_quarter_of, quarter_bounds
+from brigade.functions.columns import full_name, in_quarter_of, line_amount, quarter_bounds
 from brigade.operators.feed import current_orders, first_lines
 from brigade.operators.sequences import gap_bucket, label_bucket_sessions
 from brigade.plans.common import CURRENT_ORDERS_CTE, FIRST_LINES_CTE, REPORT_AS_OF, Tables
@@ -142,7 +142,7 @@ WHERE o.ordered_at >= TIMESTAMP '{_quarter_sql_bounds(REPORT_AS_OF)[0]}'
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per order: number of lines and exact sum of the non-NULL line totals."""
     return lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("line_total").cast(MONEY_SUM).alias("line_sum")
+        F.count(F.lit(1)).alias("line_count"), F.sum(line_amount()).cast(MONEY_SUM).alias("line_sum")
     )
 
 
@@ -171,7 +171,7 @@ def build_reconcile_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 RECONCILE_TOTALS_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {FIRST_LINES_CTE},
-sums AS (SELECT order_id, CAST(SUM(line_total) AS DECIMAL(20,2)) AS line_sum FROM lines GROUP BY order_id)
+sums AS (SELECT order_id, CAST(SUM(line_amount) AS DECIMAL(20,2)) AS line_sum FROM lines GROUP BY order_id)
 SELECT o.order_id, o.status, o.total_amount AS stored_total, s.line_sum,
        CAST(o.total_amount - COALESCE(s.line_sum, 0) AS DECIMAL(21,2)) AS gap
 FROM cur o LEFT JOIN sums s USING (order_id)
@@ -191,7 +191,7 @@ def order_line_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_LINE_SUMS_SQL = f"""
 WITH {FIRST_LINES_CTE},
-sums AS (SELECT order_id, COUNT(*) AS line_count, CAST(SUM(line_total) AS DECIMAL(20,2)) AS line_sum FROM lines GROUP BY order_id)
+sums AS (SELECT order_id, COUNT(*) AS line_count, CAST(SUM(line_amount) AS DECIMAL(20,2)) AS line_sum FROM lines GROUP BY order_id)
 SELECT o.order_id, CAST(COALESCE(s.line_count, 0) AS BIGINT) AS line_count, s.line_sum
 FROM (SELECT DISTINCT order_id FROM guest_orders) o LEFT JOIN sums s USING (order_id)
 """
@@ -216,7 +216,7 @@ def daily_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     lines = _paid_lines(t).join(t["menu_items"].select("item_id", "category_id"), "item_id", "left")
     per_order = lines.groupBy("order_id", F.to_date("ordered_at").alias("sale_date"), "category_id").agg(
-        F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")
+        F.sum("quantity").alias("units"), F.sum("line_amount").alias("revenue")
     )
     return per_order.groupBy("sale_date", "category_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -233,7 +233,7 @@ DAILY_SALES_BY_CATEGORY_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {FIRST_LINES_CTE}, {PAID_CTE}
 SELECT CAST(p.ordered_at AS DATE) AS sale_date, m.category_id,
        COUNT(DISTINCT p.order_id) AS orders, CAST(SUM(l.quantity) AS BIGINT) AS units,
-       CAST(COALESCE(SUM(l.line_total), 0) AS DECIMAL(20,2)) AS revenue
+       CAST(COALESCE(SUM(l.line_amount), 0) AS DECIMAL(20,2)) AS revenue
 FROM paid p JOIN lines l USING (order_id) LEFT JOIN menu_items m ON l.item_id = m.item_id
 GROUP BY 1, 2
 """
@@ -250,7 +250,7 @@ def quarterly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _paid_lines(t).join(names, "item_id", "left")
     agg = lines.groupBy(
         F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "category_name"
-    ).agg(F.sum("line_total").cast(MONEY_SUM).alias("revenue"))
+    ).agg(F.sum("line_amount").cast(MONEY_SUM).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
     return agg.withColumn(
         "share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
@@ -261,7 +261,7 @@ QUARTERLY_CATEGORY_SALES_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {FIRST_LINES_CTE}, {PAID_CTE},
 agg AS (
   SELECT CAST(year(p.ordered_at) AS INTEGER) AS year, CAST(quarter(p.ordered_at) AS INTEGER) AS quarter,
-         c.name AS category_name, CAST(SUM(l.line_total) AS DECIMAL(20,2)) AS revenue
+         c.name AS category_name, CAST(SUM(l.line_amount) AS DECIMAL(20,2)) AS revenue
   FROM paid p JOIN lines l USING (order_id)
   LEFT JOIN menu_items m ON l.item_id = m.item_id
   LEFT JOIN categories c ON m.category_id = c.category_id
@@ -311,7 +311,7 @@ def top_menu_items(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
     t = Tables(spark, data_dir)
     lines = _paid_lines(t)
     agg = lines.groupBy(F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "item_id").agg(
-        F.sum("quantity").cast("bigint").alias("units"), F.sum("line_total").cast(MONEY_SUM).alias("revenue")
+        F.sum("quantity").cast("bigint").alias("units"), F.sum("line_amount").cast(MONEY_SUM).alias("revenue")
     )
     w = Window.partitionBy("year", "quarter").orderBy(F.col("units").desc_nulls_last(), F.col("item_id").asc())
     ranked = agg.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -324,7 +324,7 @@ TOP_MENU_ITEMS_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {FIRST_LINES_CTE}, {PAID_CTE},
 agg AS (
   SELECT CAST(year(p.ordered_at) AS INTEGER) AS year, CAST(quarter(p.ordered_at) AS INTEGER) AS quarter, l.item_id,
-         CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.line_total) AS DECIMAL(20,2)) AS revenue
+         CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.line_amount) AS DECIMAL(20,2)) AS revenue
   FROM paid p JOIN lines l USING (order_id) GROUP BY 1, 2, 3),
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY year, quarter ORDER BY units DESC NULLS LAST, item_id) AS INTEGER) AS rank

@@ -16,6 +16,7 @@ object store) and survive the loss of any executor.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -83,7 +84,7 @@ def publish_together(spark: SparkSession, root: str, tables: Mapping[str, DataFr
     """
     base = f"{root.rstrip('/')}/{version}"
     paths = {name: write_table(df, f"{base}/{name}") for name, df in tables.items()}
-    append_record(spark, f"{root.rstrip('/')}/{COMMIT_LOG}", {"version": version, "tables": paths})
+    append_record(spark, f"{root.rstrip('/')}/{COMMIT_LOG}", {"version": version, "tables": paths, "committed_at": time.time_ns()})
     return paths
 
 
@@ -92,4 +93,4 @@ def published_paths(spark: SparkSession, root: str) -> dict[str, str] | None:
     records = read_records(spark, f"{root.rstrip('/')}/{COMMIT_LOG}")
     if not records:
         return None
-    return max(records, key=lambda r: r["version"])["tables"]
+    return max(records, key=lambda r: r.get("committed_at", 0))["tables"]

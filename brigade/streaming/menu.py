@@ -4,9 +4,9 @@ Every patch is labelled against the starting menu when it arrives and its
 outcome is logged; applicable patches go to a second log. The menu at any
 time is the starting menu with, for each cell, the logged applicable patch
 of greatest seq: a patch that arrives after a newer one for the same cell
-does not override it. On start the job skips patches whose seq is not above
-the last one already logged, so a restart resumes after the last applied
-patch even if its checkpoint is lost.
+does not override it. A restart resumes from the stream's checkpoint and writes
+an interrupted batch again, in place of what it left; patches may arrive in any
+order. A patch that a lost checkpoint brings twice counts once.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ def keep_patched_menu(spark: SparkSession, source: str, menu_source: str, root:
     menu = Tables(spark, menu_source)["menu_items"]
     outcomes = ChangeLog(spark, f"{root}/outcomes")
     applied = ChangeLog(spark, f"{root}/applied")
-    last_seq = outcomes.read(OUTCOME_SCHEMA).agg(F.max("seq")).first()[0]
 
     def sink(batch: DataFrame, epoch: int) -> None:
         labelled = label_patches(batch, menu).persist()
@@ -37,11 +36,8 @@ def keep_patched_menu(spark: SparkSession, source: str, menu_source: str, root:
         applied.write(labelled.where(F.col("outcome") == "applied").select(*PATCH_SCHEMA_COLUMNS), epoch)
         labelled.unpersist()
 
-    stream = table_stream(spark, source, "menu_patches", max_files_per_trigger)
-    if last_seq is not None:
-        stream = stream.where(F.col("seq") > F.lit(last_seq))
-    run_available(stream, f"{root}/_checkpoints/patches", sink)
-    return build_patched_menu(menu, applied.read(PATCH_SCHEMA).drop("epoch"))
+    run_available(table_stream(spark, source, "menu_patches", max_files_per_trigger), f"{root}/_checkpoints/patches", sink)
+    return build_patched_menu(menu, applied.read(PATCH_SCHEMA).drop("epoch").dropDuplicates(["seq"]))
 
 
 PATCH_SCHEMA_COLUMNS = ["seq", "item_id", "column_name", "value", "submitted_at"]

@@ -79,3 +79,13 @@ def test_menu_patch_stream(spark, split_source, tmp_path):
     _same(got, menu.apply_menu_patches(spark, data_dir("sf0.01")))
     outcomes = spark.read.parquet(f"{root}/outcomes").drop("epoch")
     _same(outcomes.select("seq", "item_id", "column_name", "outcome"), menu.menu_patch_outcomes(spark, data_dir("sf0.01")))
+
+
+def test_patches_that_arrive_late_are_applied(spark, tmp_path):
+    source, root = str(tmp_path / "data"), str(tmp_path / "root")
+    patches = Tables(spark, data_dir("sf0.01"))["menu_patches"]
+    half = patches.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    for later_first in (F.col("seq") > half, F.col("seq") <= half):
+        patches.where(later_first).write.mode("append").parquet(f"{source}/menu_patches.parquet")
+        patched = smenu.keep_patched_menu(spark, source, data_dir("sf0.01"), root)
+    _same(patched, menu.apply_menu_patches(spark, data_dir("sf0.01")))

@@ -3,12 +3,17 @@ together, reruns are idempotent and blocked deletes change nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from brigade.operators.feed import first_lines
 from brigade.plans import corrections, feed, menu
 from brigade.plans.common import Tables
-from brigade.sources.sinks import UnsafeWrite, published_paths, write_table
+from brigade.plans.sales import order_line_totals
+from brigade.sources.sinks import UnsafeWrite, publish_together, published_paths, write_table
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -110,3 +115,26 @@ def test_published_orders_read_back_the_same(spark, tmp_path):
     assert rows_of(map(tuple, back.collect())) == rows_of(map(tuple, rows.collect()))
     with pytest.raises(Exception):
         feed.publish_current_orders(spark, data_dir("sf0.01"), target)
+
+
+def test_added_lines_are_read_back_with_quantity_and_total(spark, tmp_path):
+    line_table = str(tmp_path / "lines")
+    Tables(spark, data_dir("sf0.01"))["order_items"].write.parquet(line_table)
+    new = corrections.add_flatbread_to_pending(spark, data_dir("sf0.01"))
+    want = rows_of(new.select("order_id", "item_id", "quantity", "line_total").collect())
+    assert corrections.add_item_into(spark, data_dir("sf0.01"), line_table) == sum(want.values())
+    stored = first_lines(spark.read.parquet(line_table)).join(new.select("order_id", "item_id"), ["order_id", "item_id"], "left_semi")
+    assert rows_of(stored.select("order_id", "item_id", "quantity", "line_total").collect()) == want
+
+
+def test_sums_keep_lines_that_are_too_large_for_money(spark):
+    entered = dt.datetime(2026, 3, 1)
+    rows = [(1, 1, 50, Decimal("9000000.00"), entered), (1, 2, 1, Decimal("2.50"), entered)]
+    lines = spark.createDataFrame(rows, "order_id bigint, item_id bigint, quantity int, unit_price decimal(10,2), received_at timestamp_ntz")
+    assert order_line_totals(first_lines(lines)).first().line_sum == Decimal("450000002.50")
+
+
+def test_latest_version_is_the_one_committed_last(spark, tmp_path):
+    for version in ("v9", "v10"):
+        publish_together(spark, str(tmp_path), {"t": spark.range(1)}, version)
+    assert published_paths(spark, str(tmp_path))["t"].endswith("/v10/t")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -210,7 +211,7 @@ GUEST_ORDERS = TableSpec(
         Col("received_at", "timestamp_ntz"),
     ),
     checks=(Check("chk_order_status", _in_list("status", ORDER_STATUSES)),),
-    defaults={"status": "Pending", "total_amount": "0.00"},
+    defaults={"ordered_at": F.localtimestamp, "status": "Pending", "total_amount": "0.00"},
 )
 
 ORDER_ITEMS = TableSpec(

@@ -17,11 +17,11 @@ class UnknownColumns(ValueError):
 
 
 def apply_defaults(batch: DataFrame, spec: TableSpec, extra_defaults: dict | None = None) -> DataFrame:
-    """Add each declared column the batch omits, with its default or NULL."""
+    """Add each declared column the batch omits, with its default or NULL. A
+    default may be a function that makes a column, such as the load time."""
     defaults = {**spec.defaults, **(extra_defaults or {})}
-    missing = {
-        c.name: F.lit(defaults.get(c.name)).cast(c.dtype) for c in spec.columns if c.name not in batch.columns
-    }
+    values = {c: value() if callable(value) else value for c, value in defaults.items()}
+    missing = {c.name: F.lit(values.get(c.name)).cast(c.dtype) for c in spec.columns if c.name not in batch.columns}
     return batch.withColumns(missing) if missing else batch
 
 

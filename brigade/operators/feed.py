@@ -1,11 +1,11 @@
 """Reducing change feeds and repeated deliveries to one row per key.
 
 The order feed holds one row per change of an order, and order lines may be
-entered again or delivered twice. These operators pick one row per key with
-``max_by`` / ``min_by`` over a struct of the wanted columns. That is a plain
-hash aggregation: Spark combines rows map-side before the shuffle, so a key
-that holds a third of the rows costs one partial row per map task instead of
-a third of the data in one reducer, and no window sort is needed.
+entered again or delivered twice. These operators pick one row per key with a
+``max_by`` / ``min_by`` for each wanted column. Spark combines rows map-side
+before the shuffle, so a key that holds a third of the rows costs one partial row
+per map task instead of a third of the data in one reducer. Columns of fixed
+width are reduced by hash; with a text column among them Spark sorts instead.
 """
 
 from __future__ import annotations
@@ -38,12 +38,10 @@ def latest_per_key(
     """
     keys = _keys(key)
     columns = list(columns) if columns is not None else [c for c in rows.columns if c not in keys]
-    aggs = [F.max_by(F.struct(*columns), F.col(order_by)).alias("_row")]
+    aggs = [F.max_by(c, order_by).alias(c) for c in columns]
     if distinct_count:
         aggs.append(F.count_distinct(order_by).cast("int").alias(distinct_count))
-    out = rows.groupBy(*keys).agg(*aggs)
-    extra = [distinct_count] if distinct_count else []
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in columns], *extra)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def earliest_per_key(
@@ -52,8 +50,7 @@ def earliest_per_key(
     """One row per key, taken from the row with the smallest ``order_by``."""
     keys = _keys(key)
     columns = list(columns) if columns is not None else [c for c in rows.columns if c not in keys]
-    out = rows.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.col(order_by)).alias("_row"))
-    return out.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
+    return rows.groupBy(*keys).agg(*[F.min_by(c, order_by).alias(c) for c in columns])
 
 
 ORDER_STATE_COLUMNS = ("table_id", "staff_id", "ordered_at", "status", "total_amount", "changed_at")

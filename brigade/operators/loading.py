@@ -43,7 +43,7 @@ def append_rows(target: DataFrame, batch: DataFrame, id_col: str | None = None,
 def insert_if_absent(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], id_col: str | None = None, order_by: Sequence[str] | None = None
 ):
-    stored = target.select(*keys).dropna()
+    stored = target.select(*keys).dropna().distinct()
     new = batch.join(stored, list(keys), "left_anti")
     new = _with_ids(target, new, id_col, order_by)
     return target.unionByName(new), new

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import line_total
-from brigade.model import RELATIONS, SPECS, Relation
-from brigade.operators.feed import current_orders, distinct_line_keys, first_lines
+from brigade.model import RELATIONS, Relation, row_key_columns
+from brigade.operators.feed import ORDER_STATE_COLUMNS, current_orders, distinct_line_keys, first_lines
 from brigade.operators.updates import update_where
 from brigade.plans.common import CURRENT_ORDERS_CTE, FIRST_LINES_CTE, HOUSE_ITEM, Tables
 from brigade.session import checkpointed
@@ -133,27 +133,31 @@ FROM menu_items
 # ------------------------------------------------------------------ totals
 
 
-def build_recompute_totals(guest_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Current orders with unpaid totals reset to the exact sum of their
-    lines (0.00 when none); a sum too large for the column is an error. Paid orders and orders with NULL status keep theirs."""
-    cur = current_orders(guest_orders, columns=("status", "total_amount"))
+def build_recompute_totals(
+    guest_orders: DataFrame, order_items: DataFrame, columns: Sequence[str] = ("status", "total_amount")
+) -> DataFrame:
+    """Current orders with unpaid totals reset to the exact sum of their lines
+    (0.00 when none) and the total they had as ``old_total``; a sum too large for
+    the column is an error. Paid orders and orders with NULL status keep theirs.
+    ``columns`` are the order columns to return."""
+    cur = current_orders(guest_orders, columns=columns)
     sums = first_lines(order_items.repartition("order_id")).groupBy("order_id").agg(F.sum("line_amount").alias("_sum"))
     unpaid = F.col("status").isNotNull() & (F.col("status") != "Paid")
-    return cur.join(sums, "order_id", "left").select(
-        "order_id",
-        "status",
-        F.col("total_amount").alias("old_total"),
-        F.when(unpaid, F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(10,2)"))
-        .otherwise(F.col("total_amount"))
-        .alias("total_amount"),
-    )
+    total = F.when(unpaid, F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(10,2)")).otherwise(F.col("total_amount"))
+    return cur.join(sums, "order_id", "left").withColumns({"old_total": F.col("total_amount"), "total_amount": total}).drop("_sum")
 
 
 def recompute_unpaid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current order with its stored total and the total after resetting
     unpaid orders to the exact sum of their lines (0.00 without lines)."""
     t = Tables(spark, data_dir)
-    return build_recompute_totals(t["guest_orders"], t["order_items"])
+    return build_recompute_totals(t["guest_orders"], t["order_items"]).select("order_id", "status", "old_total", "total_amount")
+
+
+def recompute_unpaid_totals_into(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Write the current orders with their recomputed totals to ``target``."""
+    t = Tables(spark, data_dir)
+    write_table(build_recompute_totals(t["guest_orders"], t["order_items"], ORDER_STATE_COLUMNS).drop("old_total"), target)
 
 
 RECOMPUTE_UNPAID_TOTALS_SQL = f"""
@@ -268,6 +272,16 @@ def retire_unavailable_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_line_keys(t["order_items"]).join(retiring, "item_id", "left_semi").select("item_id", "order_id")
 
 
+def retire_unavailable_items_into(spark: SparkSession, data_dir: str, target: str) -> bool:
+    """Write the menu without the items marked unavailable, unless an order
+    line still names one of them. Returns whether it was written."""
+    if not retire_unavailable_items(spark, data_dir).isEmpty():
+        return False
+    menu = Tables(spark, data_dir)["menu_items"]
+    write_table(menu.where(F.coalesce("is_available", F.lit(True))), target)
+    return True
+
+
 RETIRE_UNAVAILABLE_ITEMS_SQL = """
 SELECT DISTINCT o.item_id, o.order_id FROM order_items o
 WHERE o.item_id IN (SELECT item_id FROM menu_items WHERE is_available = false)
@@ -301,9 +315,14 @@ def plan_delete(
     Starting from the rows of ``table`` that match ``predicate`` (TRUE only;
     NULL keeps the row), cascade relations add every dependant row, level by
     level. For each restrict relation, child rows that reference a removed
-    parent and are not removed themselves block the delete. Returns
+    parent and are not removed themselves block the delete. Orders count once,
+    in their current state, however many changes the feed holds. Returns
     ``(deleted rows per table, blocking rows per restrict relation)``.
     """
+    if "guest_orders" in tables:
+        feed = tables["guest_orders"]
+        orders = current_orders(feed, columns=[c for c in feed.columns if c != "order_id"]).select(*feed.columns)
+        tables = {**tables, "guest_orders": orders}
     deleted: dict[str, DataFrame] = {table: tables[table].where(F.coalesce(predicate, F.lit(False)))}
     frontier = [table]
     while frontier:
@@ -349,15 +368,15 @@ def delete_summary(deleted: Mapping[str, DataFrame], blockers: Mapping[str, Data
 
 def apply_delete(tables: Mapping[str, DataFrame], deleted: Mapping[str, DataFrame], blockers: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The next state of every affected table, after checking all blockers
-    (an action on each). Raises when any restrict relation blocks."""
+    (an action on each). A deleted order goes with all its changes. Raises when
+    any restrict relation blocks."""
     for rel, df in blockers.items():
         if not df.isEmpty():
             raise ValueError(f"delete blocked by {rel}")
     out = dict(tables)
     for name, rows in deleted.items():
-        out[name] = tables[name].exceptAll(rows) if not SPECS[name].primary_key else tables[name].join(
-            rows.select(*SPECS[name].primary_key).distinct(), list(SPECS[name].primary_key), "left_anti"
-        )
+        key = list(row_key_columns(name))
+        out[name] = tables[name].join(rows.select(*key).distinct(), key, "left_anti")
     return out
 
 
@@ -412,14 +431,15 @@ UNION ALL SELECT 'purge_lines', (SELECT COUNT(*) FROM (SELECT DISTINCT order_id,
 """
 
 
-CASCADE_DELETE_CLOSURE_SQL = """
-WITH d AS (SELECT staff_id FROM staff WHERE role = 'Dishwasher'),
+CASCADE_DELETE_CLOSURE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+d AS (SELECT staff_id FROM staff WHERE role = 'Dishwasher'),
 r AS (
   SELECT 'staff' AS table_name, CAST(NULL AS VARCHAR) AS relation, 'delete' AS effect, COUNT(*) AS rows
   FROM staff WHERE role = 'Dishwasher'
   UNION ALL
   SELECT 'shifts', NULL, 'delete', COUNT(*) FROM shifts WHERE staff_id IN (SELECT staff_id FROM d)
   UNION ALL
-  SELECT 'guest_orders', 'guest_orders.staff_id', 'blocks', COUNT(*) FROM guest_orders WHERE staff_id IN (SELECT staff_id FROM d))
+  SELECT 'guest_orders', 'guest_orders.staff_id', 'blocks', COUNT(*) FROM cur WHERE staff_id IN (SELECT staff_id FROM d))
 SELECT *, (SELECT COUNT(*) FROM r WHERE effect = 'blocks' AND rows > 0) = 0 AS allowed FROM r
 """

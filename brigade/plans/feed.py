@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brigade.functions.columns import MICROS_PER_HOUR, quarter_start, whole_seconds_between
 from brigade.operators.feed import current_orders as current_order_state
 from brigade.plans.common import CURRENT_ORDERS_CTE, Tables
-from brigade.sources.sinks import write_table
+from brigade.sources.sinks import publish_together, published_paths, write_table
 
 ORDER_COLUMNS = ("table_id", "staff_id", "ordered_at", "status", "total_amount", "changed_at")
 
@@ -22,6 +22,16 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_order_state(feed, columns=ORDER_COLUMNS, changes=True)
 
 
+def merge_orders_into(spark: SparkSession, data_dir: str, root: str, version: str) -> str:
+    """Upsert the feed's orders into the order table published under ``root``,
+    as a new version: each order keeps its newest change, stored or new, so
+    merging the same feed again changes nothing. Returns the table's path."""
+    changes = Tables(spark, data_dir)["guest_orders"].select("order_id", *ORDER_COLUMNS)
+    if stored := published_paths(spark, root):
+        changes = changes.unionByName(spark.read.parquet(stored["orders"]).select(*changes.columns))
+    return publish_together(spark, root, {"orders": current_order_state(changes, columns=ORDER_COLUMNS)}, version)["orders"]
+
+
 CURRENT_ORDERS_SQL = """
 SELECT order_id, table_id, staff_id, ordered_at, status, total_amount, changed_at,
        CAST(COUNT(*) OVER (PARTITION BY order_id) AS INTEGER) AS changes
@@ -62,7 +72,7 @@ def publish_current_orders(spark: SparkSession, data_dir: str, target: str | Non
     rows = published_current_orders(spark, data_dir)
     if target is None:
         return rows
-    write_table(rows.repartition("quarter_start"), target, mode="errorifexists", partition_by=["quarter_start"])
+    write_table(rows.hint("rebalance", F.col("quarter_start")), target, mode="errorifexists", partition_by=["quarter_start"])
     return spark.read.parquet(target).select(*rows.columns)
 
 

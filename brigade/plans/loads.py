@@ -15,6 +15,8 @@ single task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +38,7 @@ from brigade.operators.feed import earliest_per_key
 from brigade.operators.keys import assign_dense_ids, flag_repeated, has_match, resolve_unique
 from brigade.plans.common import Tables
 from brigade.session import checkpointed
-from brigade.sources.sinks import write_table
-
-
-def _path_missing(exc: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(exc)
+from brigade.sources.sinks import append_record, nothing_written, read_records, write_table
 
 
 def _hire_floor():
@@ -417,7 +415,7 @@ def load_order_lines_into(spark: SparkSession, data_dir: str, target: str) -> tu
             existing = spark.read.parquet(target).select("order_id", "item_id")
             new = checkpointed(new.join(existing, ["order_id", "item_id"], "left_anti"))
         except AnalysisException as exc:
-            if not _path_missing(exc):  # a missing table simply has no keys yet
+            if not nothing_written(exc):  # a missing table simply has no keys yet
                 raise
         write_table(new, target, mode="append")
     return frozen.select(*LINE_COLUMNS, "outcome", "reason", "batch_ok"), ok
@@ -450,7 +448,9 @@ def line_intake_outcomes(line_intake: DataFrame, menu_items: DataFrame, order_it
         ("no_order", ~F.col("_order")),
     )
     rows = rows.withColumn("reason", reason)
-    rows = has_match(rows, ["order_id", "item_id"], order_items, flag="_in_target")
+    # Only the batch's own orders matter in the far larger line table.
+    stored = order_items.join(line_intake.select("order_id").distinct(), "order_id", "left_semi")
+    rows = has_match(rows, ["order_id", "item_id"], stored, flag="_in_target")
     firsts = (
         rows.where(F.col("reason").isNull())
         .groupBy("order_id", "item_id")
@@ -545,53 +545,46 @@ FROM pb LEFT JOIN ins USING (batch_date)
 """
 
 
+LOADED_LINES = "order_id bigint, item_id bigint, quantity int, unit_price decimal(10,2), received_at timestamp_ntz, batch_date date"
+
+
 def run_incremental_line_load(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Load order lines into ``target`` one arrival day at a time.
 
-    Each batch keeps the first entry of each key, skips keys already in the
-    table and appends the rest; a progress record is written after each
-    batch, so a restarted run resumes after the last completed batch and a
-    rerun of a completed batch adds nothing. Returns the per-batch report.
+    Each batch keeps the first entry of each key, skips keys that earlier days
+    hold and writes the rest as its day's partition. A progress record follows, so
+    a restarted run resumes after the last completed batch; one that was cut off
+    before its record is written again in the same place. Returns the per-batch report.
     """
-    from brigade.sources.sinks import append_record, read_records
-
     progress = f"{target.rstrip('/')}/_progress"
     lines_path = f"{target.rstrip('/')}/lines"
-    items = Tables(spark, data_dir)["order_items"].withColumn("batch_date", F.to_date("received_at"))
+    items = Tables(spark, data_dir)["order_items"]
+    key = ["order_id", "item_id"]
     done = {r["batch_date"]: r for r in read_records(spark, progress)}
     # One row per arrival day: bounded by the calendar, not by the data.
-    days = [r.batch_date for r in items.select("batch_date").distinct().orderBy("batch_date").collect()]
+    days = [r.day for r in items.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()]
     for day in days:
-        key = day.isoformat()
-        if key in done:
+        if day.isoformat() in done:
             continue
-        batch = items.where(F.col("batch_date") == F.lit(day))
-        candidates = earliest_per_key(batch, ["order_id", "item_id"], "received_at", ["quantity", "unit_price", "received_at"])
+        start, end = (F.lit(d).cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+        batch = items.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        new = candidates = earliest_per_key(batch, key, "received_at", ["quantity", "unit_price", "received_at"])
         try:
-            loaded = spark.read.parquet(lines_path).select("order_id", "item_id")
-            new = candidates.join(loaded, ["order_id", "item_id"], "left_anti")
+            earlier = spark.read.schema(LOADED_LINES).parquet(lines_path).where(F.col("batch_date") < F.lit(day))
+            new = candidates.join(earlier.select(*key), key, "left_anti")
         except AnalysisException as exc:
-            if not _path_missing(exc):  # nothing loaded yet
+            if not nothing_written(exc):
                 raise
-            new = candidates
         new = checkpointed(new)
+        new.write.mode("overwrite").parquet(f"{lines_path}/batch_date={day}")
         inserted = new.count()
-        new.write.mode("append").parquet(lines_path)
-        stats = batch.agg(F.count(F.lit(1)).alias("rows")).first()
-        keys = candidates.count()
-        record = {"batch_date": key, "rows": stats.rows, "inserted": inserted, "skipped": keys - inserted}
+        record = {"batch_date": day.isoformat(), "rows": batch.count(), "inserted": inserted, "skipped": candidates.count() - inserted}
         append_record(spark, progress, record)
-        done[key] = record
-    rows = [(dt_from_iso(k), v["rows"], v["inserted"], v["skipped"]) for k, v in sorted(done.items())]
+        done[day.isoformat()] = record
+    rows = [(dt.date.fromisoformat(k), v["rows"], v["inserted"], v["skipped"]) for k, v in sorted(done.items())]
     return spark.createDataFrame(rows, "batch_date date, rows bigint, inserted bigint, skipped bigint")
 
 
-def dt_from_iso(text: str):
-    import datetime as dt
-
-    return dt.date.fromisoformat(text)
-
-
 def intake_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per intake batch of the staff and line intake loads: rows inserted,
     skipped and rejected."""

@@ -497,7 +497,7 @@ FROM cur GROUP BY staff_id
 def staff_without_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with no recorded shift, with the current orders they took."""
     t = Tables(spark, data_dir)
-    idle = t["staff"].select("staff_id").join(t["shifts"].select("staff_id"), "staff_id", "left_anti")
+    idle = t["staff"].select("staff_id").join(t["shifts"].select("staff_id").distinct(), "staff_id", "left_anti")
     taken = current_orders(t["guest_orders"], columns=("staff_id",)).groupBy("staff_id").agg(
         F.count(F.lit(1)).alias("orders")
     )
@@ -601,7 +601,7 @@ def unsold_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu items that appear on no order line at all."""
     t = Tables(spark, data_dir)
     return t["menu_items"].select("item_id", "name", "category_id", "is_available").join(
-        t["order_items"].select("item_id"), "item_id", "left_anti"
+        t["order_items"].select("item_id").distinct(), "item_id", "left_anti"
     )
 
 

@@ -100,13 +100,12 @@ def menu_item_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.001
     are first cut down to frequent items. There are at most (total basket
     entries) / (minimum support) of those, about 1 / min_share times the
     average basket size, a bound that does not grow with the number of
-    orders; that list is broadcast, and pairs are formed only from the
-    frequent items of each basket."""
+    orders. Pairs are formed only from the frequent items of each basket."""
     baskets = Tables(spark, data_dir)["order_items"].select("order_id", "item_id").distinct()
     n = baskets.select(F.count_distinct("order_id")).scalar()
     min_orders = F.greatest(F.lit(2), F.ceil(n * F.lit(min_share)))
     frequent = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("_orders")).where(F.col("_orders") >= min_orders)
-    kept = baskets.join(F.broadcast(frequent.select("item_id")), "item_id")
+    kept = baskets.join(frequent.select("item_id"), "item_id")
     a = kept.select("order_id", F.col("item_id").alias("item_a"))
     b = kept.select("order_id", F.col("item_id").alias("item_b"))
     pairs = a.join(b, "order_id").where(F.col("item_a") < F.col("item_b"))

@@ -30,6 +30,11 @@ class UnsafeWrite(ValueError):
     """The target folder is also an input of the frame being written."""
 
 
+def nothing_written(exc: AnalysisException) -> bool:
+    """True when a read failed because the table has no files yet."""
+    return any(reason in str(exc) for reason in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"))
+
+
 def _normalise(path: str) -> str:
     path = path.rstrip("/")
     for prefix in ("file://", "file:"):
@@ -70,7 +75,9 @@ def read_records(spark: SparkSession, path: str) -> list[dict]:
     """All records of a log table, or an empty list when it does not exist yet."""
     try:
         rows = spark.read.text(path).where(F.length("value") > 0).collect()
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not nothing_written(exc):
+            raise
         return []
     return [json.loads(r.value) for r in rows]
 

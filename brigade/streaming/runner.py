@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brigade.model import SPECS
+from brigade.sources.sinks import nothing_written
 from brigade.sources.tables import table_path
 
 
@@ -55,8 +56,8 @@ class ChangeLog:
         """Every logged row with its ``epoch``; empty when nothing was logged."""
         try:
             return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as exc:
+            if schema is None or not nothing_written(exc):
                 raise
             return self.spark.createDataFrame([], f"{schema}, epoch int")
 

@@ -23,6 +23,7 @@ def test_default_fills_only_an_omitted_column(spark):
     explicit = spark.createDataFrame([(2, 1, 1, None)], "order_id bigint, table_id bigint, staff_id bigint, status string")
     assert apply_defaults(omitted, GUEST_ORDERS).first().status == "Pending"
     assert apply_defaults(explicit, GUEST_ORDERS).first().status is None
+    assert apply_defaults(omitted.drop("ordered_at"), GUEST_ORDERS).first().ordered_at is not None
 
 
 def test_null_natural_keys_are_inserted_on_every_replay(spark):

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from brigade.operators.keys import assign_dense_ids
+from brigade.model import SPECS
 from brigade.plans import loads
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck, scale_dirs
@@ -126,3 +129,15 @@ def test_incremental_run_matches_report_and_resumes(spark, tmp_path):
     again = loads.run_incremental_line_load(spark, str(folder), target)
     assert sorted(map(tuple, again.collect())) == got
     assert spark.read.parquet(f"{target}/lines").count() == 5
+
+
+def test_incremental_run_cut_off_before_its_record_reports_the_same(spark, tmp_path):
+    entered = [dt.datetime(2026, 3, d, 12) for d in (1, 2)]
+    rows = [(1, 10, 1, Decimal(5), entered[0]), (1, 10, 1, Decimal(5), entered[1]), (2, 10, 1, Decimal(5), entered[1])]
+    spark.createDataFrame(rows, SPECS["order_items"].schema).write.parquet(str(tmp_path / "data" / "order_items.parquet"))
+    whole, cut = str(tmp_path / "whole"), tmp_path / "cut"
+    want = sorted(map(tuple, loads.run_incremental_line_load(spark, str(tmp_path / "data"), whole).collect()))
+    shutil.copytree(f"{whole}/lines", cut / "lines")  # all lines written, no progress recorded
+    got = loads.run_incremental_line_load(spark, str(tmp_path / "data"), str(cut))
+    assert sorted(map(tuple, got.collect())) == want
+    assert spark.read.parquet(f"{cut}/lines").count() == 2

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from brigade.operators.feed import current_orders
 from brigade.plans import corrections
 from brigade.plans.common import Tables
 from brigade.plans.nightly import STEPS, RunStopped, nightly_run, step_tables
@@ -81,11 +82,13 @@ def test_cascade_closure_follows_relations(spark):
     dish = t["staff"].where(F.col("role") == "Dishwasher").select("staff_id")
     assert summary[("staff", "delete")] == dish.count()
     assert summary[("shifts", "delete")] == t["shifts"].join(dish, "staff_id", "left_semi").count()
-    assert summary[("guest_orders", "blocks")] == t["guest_orders"].join(dish, "staff_id", "left_semi").count()
-    orders = t["guest_orders"].where(F.col("status") == "Cancelled")
+    cur = current_orders(t["guest_orders"])
+    assert summary[("guest_orders", "blocks")] == cur.join(dish, "staff_id", "left_semi").count()
+    orders = cur.where(F.col("status") == "Cancelled")
     deleted, blockers = corrections.plan_delete(t, "guest_orders", F.col("status") == "Cancelled")
     assert blockers == {}
     after = corrections.apply_delete(t, deleted, blockers)
     gone = orders.select("order_id").distinct()
+    assert after["guest_orders"].join(gone, "order_id", "left_semi").count() == 0
     assert after["order_items"].join(gone, "order_id", "left_semi").count() == 0
     assert after["order_items"].count() == t["order_items"].join(gone, "order_id", "left_anti").count()

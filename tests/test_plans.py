@@ -58,3 +58,8 @@ def test_flagship_reads_only_needed_columns(spark):
     assert orders and all("status" not in s and "total_amount" not in s and "received_at" not in s for s in orders)
     lines = [s for s in schemas if "unit_price" in s]
     assert lines and all("item_id" in s and "quantity" in s for s in lines)
+
+
+def test_flagship_reduces_orders_and_lines_by_hash(spark):
+    plan = explain_text(sales.quarter_sales_detail(spark, data_dir("sf0.001")), "simple")
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -138,3 +138,29 @@ def test_latest_version_is_the_one_committed_last(spark, tmp_path):
     for version in ("v9", "v10"):
         publish_together(spark, str(tmp_path), {"t": spark.range(1)}, version)
     assert published_paths(spark, str(tmp_path))["t"].endswith("/v10/t")
+
+
+def test_merging_the_same_feed_again_changes_nothing(spark, tmp_path):
+    tables = [feed.merge_orders_into(spark, data_dir("sf0.01"), str(tmp_path), version) for version in ("first", "second")]
+    first, second = (rows_of(map(tuple, spark.read.parquet(path).collect())) for path in tables)
+    assert first == second == rows_of(map(tuple, feed.current_orders(spark, data_dir("sf0.01")).drop("changes").collect()))
+
+
+def test_recomputed_totals_are_written_with_their_orders(spark, tmp_path):
+    target = str(tmp_path / "orders")
+    corrections.recompute_unpaid_totals_into(spark, data_dir("sf0.01"), target)
+    want = corrections.recompute_unpaid_totals(spark, data_dir("sf0.01")).select("order_id", "total_amount")
+    stored = spark.read.parquet(target)
+    assert rows_of(map(tuple, stored.select("order_id", "total_amount").collect())) == rows_of(map(tuple, want.collect()))
+    again = corrections.build_recompute_totals(stored, Tables(spark, data_dir("sf0.01"))["order_items"])
+    assert again.where(~F.col("old_total").eqNullSafe(F.col("total_amount"))).isEmpty()
+
+
+def test_unavailable_items_go_only_when_no_line_names_them(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.01"))
+    assert not corrections.retire_unavailable_items_into(spark, data_dir("sf0.01"), str(tmp_path / "blocked"))
+    t["menu_items"].write.parquet(str(tmp_path / "free" / "menu_items.parquet"))
+    t["order_items"].limit(0).write.parquet(str(tmp_path / "free" / "order_items.parquet"))
+    assert corrections.retire_unavailable_items_into(spark, str(tmp_path / "free"), str(tmp_path / "menu"))
+    left = spark.read.parquet(str(tmp_path / "menu"))
+    assert left.where(~F.col("is_available")).isEmpty() and left.where("is_available is null").count() > 0

@@ -32,6 +32,15 @@ def test_close_vectors_match_all_pairs(spark):
     assert all(found[i].component_id in (i, *np.flatnonzero(label == label[i])) for i in range(len(x)))
 
 
+def test_every_link_within_and_between_shards_is_found(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "SHARD_VECTORS", 300)
+    v = np.random.default_rng(1).normal(size=64)
+    # Different lengths, one direction: everyone is linked with everyone.
+    table = spark.createDataFrame([(i, ((i + 1) * v).tolist(), 0, "") for i in range(600)], SCHEMA.replace("float", "double"))
+    found = similar_vectors.close_vectors(table).collect()
+    assert Counter((r.n_links, r.component_id) for r in found) == {(599, 0): 600}
+
+
 def test_nearest_neighbours_match_all_pairs(spark):
     x, table = vectors(spark)
     points = nearest.scaled_integers(table)

@@ -79,15 +79,17 @@ def close_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         x, shard, ids, counts = _units(rows["embedding"]), rows["shard"].to_numpy(), rows["first"].to_numpy(), rows["n"].to_numpy()
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
         one, two = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
-        links, root = np.zeros(len(ids)), np.arange(len(ids))
+        # Copies of a vector link with it, at any limit.
+        links = counts - 1.0 if low == high else np.zeros(len(ids))
+        root = np.arange(len(ids))
         for row, other in close_pairs(x[one], x[two], least):
             a, b = one[row], two[other]
+            apart = a != b
+            a, b = a[apart], b[apart]
             links += np.bincount(a, counts[b], len(ids))
             if low != high:
                 links += np.bincount(b, counts[a], len(ids))
             _join(root, a, b)
-        # Copies of a vector link with it, but it doesn't link with itself.
-        links -= low == high
         return pa.table([rows["first"], pa.array(links.astype(np.int64)), pa.array(ids[root])], names=["first", "n_links", "other"])
 
     found = checkpointed(met.groupBy("kind", "low", "high").applyInArrow(compare, "first bigint, n_links bigint, other bigint"))

@@ -41,6 +41,13 @@ def test_every_link_within_and_between_shards_is_found(spark, monkeypatch):
     assert Counter((r.n_links, r.component_id) for r in found) == {(599, 0): 600}
 
 
+def test_copies_are_linked_at_the_highest_limit(spark):
+    x = np.random.default_rng(2).normal(size=(40, 64))
+    rows = [(i, x[max(0, i - 20)].tolist(), 0, "") for i in range(60)]  # 21 copies of the first, 39 others
+    found = similar_vectors.close_vectors(spark.createDataFrame(rows, SCHEMA.replace("float", "double")), least=1.0).collect()
+    assert Counter((r.n_links, r.component_id == 0) for r in found) == {(20, True): 21, (0, False): 39}
+
+
 def test_nearest_neighbours_match_all_pairs(spark):
     x, table = vectors(spark)
     points = nearest.scaled_integers(table)

@@ -61,9 +61,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit_ordinal(rows: list[tuple[int, list[int]]], n_features: int, grades: int, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: list[tuple[int, list[int]]], counts: np.ndarray, n_features: int, grades: int, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds for (grade, features) rows, by gradient
-    steps on the penalised likelihood of the cumulative-link model."""
+    steps on the penalised likelihood of the cumulative-link model. Each row
+    stands for as many documents as ``counts`` says."""
+    share = counts / counts.sum()
     grade = np.array([g for g, _ in rows])
     row = np.repeat(np.arange(len(rows)), [len(f) for _, f in rows])
     feature = np.array([f for _, own in rows for f in own], np.int64)
@@ -79,11 +81,11 @@ def fit_ordinal(rows: list[tuple[int, list[int]]], n_features: int, grades: int,
         at = np.arange(len(rows))
         chance = np.maximum(ends[at, grade] - ends[at, grade + 1], 1e-12)
         slope = ends * (1 - ends)
-        by_sum = (slope[at, grade] - slope[at, grade + 1]) / chance
-        by_threshold = np.array([(slope[:, k + 1] * ((grade == k).astype(float) - (grade == k + 1)) / chance).sum() for k in edges]) / len(rows)
+        by_sum = share * (slope[at, grade] - slope[at, grade + 1]) / chance
+        by_threshold = np.array([(share * slope[:, k + 1] * ((grade == k).astype(float) - (grade == k + 1)) / chance).sum() for k in edges])
         by_cut = np.cumsum(by_threshold[::-1])[::-1]
         by_cut[1:] *= np.exp(cuts[1:])
-        gradient = np.concatenate([np.bincount(feature, by_sum[row], n_features) / len(rows) - penalty * weights, by_cut])
+        gradient = np.concatenate([np.bincount(feature, by_sum[row], n_features) - penalty * weights, by_cut])
         state[0] = 0.9 * state[0] + 0.1 * gradient
         state[1] = 0.99 * state[1] + 0.01 * gradient**2
         move = 0.1 * (state[0] / (1 - 0.9**step)) / (np.sqrt(state[1] / (1 - 0.99**step)) + 1e-8)
@@ -91,10 +93,14 @@ def fit_ordinal(rows: list[tuple[int, list[int]]], n_features: int, grades: int,
     return weights, np.cumsum(np.concatenate([cuts[:1], np.exp(cuts[1:])]))
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    return labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("__doc_id"), F.col("toxic").alias("__toxic")).distinct()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
     """Texts with their toxic label: at most ``most`` documents of either kind,
     chosen by a hash of their id. Copies of a text count once."""
-    known = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").alias("__doc_id"), F.col("toxic").alias("__toxic")).distinct()
+    known = known_labels(labels)
     order = F.xxhash64("__doc_id")
     chosen = known.where("__toxic = 1").orderBy(order).limit(most).unionByName(known.where("__toxic = 0").orderBy(order).limit(most))
     return (
@@ -134,13 +140,15 @@ def telling_features(sample: DataFrame, most: int = MOST_FEATURES) -> dict[str,
     return {row.feature: row.odds for row in best.collect()}
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
-    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> OrdinalModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), from
+    at most ``most`` documents of either kind. These stand for all labelled ones
+    of their kind, so severities don't depend on how many were left out.
 
     Grade 0 is not toxic. Toxic documents have grade 1, and grade 2 when
     their words are, for their length, more telling than the median's. Without
     both kinds of labels the model finds nothing toxic."""
-    sample = checkpointed(labelled_sample(docs, labels))
+    sample = checkpointed(labelled_sample(docs, labels, most))
     odds = telling_features(sample)
     names = list(odds)
     number = {name: k for k, name in enumerate(names)}
@@ -154,14 +162,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
                 [batch["toxic"].cast(pa.int32()), pa.array(words, pa.int64()), pa.array(own, pa.list_(pa.int32()))], names=["toxic", "n_words", "features"]
             )
 
-    # At most 2 * MOST_LABELLED short rows.
+    # At most 2 * most short rows.
     rows = sample.select("text", "toxic").mapInArrow(encode, "toxic int, n_words bigint, features array<int>").collect()
     if {r.toxic for r in rows} != {0, 1}:
         return OrdinalModel({}, np.array([20.0, 21.0]))
     density = [sum(max(0.0, odds[names[f]]) for f in r.features) / max(1, r.n_words) for r in rows]
     middle = float(np.median([d for d, r in zip(density, rows, strict=True) if r.toxic]))
     graded = [(r.toxic + int(r.toxic and d > middle), list(r.features)) for d, r in zip(density, rows, strict=True)]
-    weights, thresholds = fit_ordinal(graded, len(names), 3)
+    stands_for = {r["__toxic"]: max(1.0, r["count"] / most) for r in known_labels(labels).groupBy("__toxic").count().collect()}
+    weights, thresholds = fit_ordinal(graded, np.array([stands_for[r.toxic] for r in rows]), len(names), 3)
     return OrdinalModel({n: float(w) for n, w in zip(names, weights, strict=True) if w}, thresholds)
 
 

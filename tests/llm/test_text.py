@@ -135,6 +135,15 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {1: "A & B Onetwo three four Yes.", 2: "", 3: ""}
 
 
+def test_severity_keeps_the_labels_mix_when_learning_from_a_part(spark):
+    # Made-up texts with the same words, one in ten labelled toxic.
+    docs = table(spark, [(i, f"plain words {i}") for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    for most in (600, 30):
+        scored = toxicity.score_toxicity(docs.limit(1), toxicity.train_toxicity(docs, labels, most))
+        assert abs(scored.first().severity - 0.1) < 0.03
+
+
 def test_toxic_documents_are_told_apart_on_unseen_rows(spark):
     rng = np.random.default_rng(0)
     docs = [(i, " ".join([*(f"w{k}" for k in rng.integers(0, 300, 40)), *(["grumbling"] if i % 4 == 0 else [])])) for i in range(400)]  # made-up insult

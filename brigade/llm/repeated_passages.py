@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.llm.words import KeySet, run_hashes, slices, word_hashes
-from brigade.session import checkpointed, work_dir
+from brigade.session import checkpointed
 from brigade.sources.tables import table_path
 
 WINDOW = 13
 #: Words in the runs that anchors are chosen from.
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 5
 #: Windows of an anchor with more passages than this are dealt out one by one,
 #: by their own hash, so that no phrase fills a shard.
 MOST_PASSAGES = 2000
 #: About how many passages make a shard.
 SHARD_PASSAGES = 5000
+#: Windows in a passage at most, so that 32 bits can mark the repeated ones.
+PASSAGE_WINDOWS = 32
 
 PASSAGE_SCHEMA = "anchor bigint, passage binary, doc_id bigint, text_hash bigint, start int"
 
@@ -105,8 +107,9 @@ class SuffixAutomaton:
 
 
 def _passages(words: np.ndarray, sizes: np.ndarray, window: int, shared: KeySet | None = None, frequent: KeySet | None = None) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same anchor: their first word, the number of
-    windows and the anchor. ``sizes`` are the texts' numbers of words."""
+    """Runs of up to PASSAGE_WINDOWS windows with the same anchor: their first
+    word, the number of windows and the anchor. ``sizes`` are the texts' numbers
+    of words."""
     short = min(ANCHOR_WORDS, window)
     runs = run_hashes(words, short)
     windows = max(0, len(words) - window + 1)
@@ -122,7 +125,10 @@ def _passages(words: np.ndarray, sizes: np.ndarray, window: int, shared: KeySet
     at = np.flatnonzero(valid)
     anchors = anchors[at]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (anchors[1:] != anchors[:-1])])[: len(at)])
-    return at[new], np.diff(np.append(new, len(at))), anchors[new]
+    windows = np.diff(np.append(new, len(at)))
+    parts = -(-windows // PASSAGE_WINDOWS)
+    before = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * PASSAGE_WINDOWS
+    return np.repeat(at[new], parts) + before, np.minimum(np.repeat(windows, parts) - before, PASSAGE_WINDOWS), np.repeat(anchors[new], parts)
 
 
 def _words(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
@@ -192,20 +198,19 @@ def _first_documents(passages: DataFrame, window: int, shards: int) -> DataFrame
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where ``docs`` (doc_id, text, text_hash) have windows that a document with a
-    smaller doc_id has too: doc_id, text_hash and the first words of the windows."""
-    spark = docs.sparkSession
+    smaller doc_id has too: doc_id, text_hash and marks. A mark holds a word's
+    number and, in its lower 32 bits, which of the windows from there on repeat."""
     known = docs.where("doc_id is not null")
     anchors = checkpointed(_shared_anchors(known, window))
     shared, frequent = KeySet.of(anchors, "anchor"), KeySet.of(anchors.where(F.col("places") > MOST_PASSAGES), "anchor")
     shards = -(-(anchors.agg(F.sum("places")).first()[0] or 1) // SHARD_PASSAGES)
-    path = work_dir(spark, "shared-passages")
-    found = _shared_passages(known, window, shared, frequent).withColumn("passage_hash", F.xxhash64("passage"))
-    found.write.option("compression", "zstd").parquet(path)
-    passages = spark.read.schema(PASSAGE_SCHEMA + ", passage_hash bigint").parquet(path)
-    repeated = passages.drop("passage").join(_first_documents(passages, window, shards), ["anchor", "passage_hash"])
-    starts = F.transform("firsts", lambda first, at: F.when(first < F.col("doc_id"), F.col("start") + at))
-    windows = repeated.select("doc_id", "text_hash", F.array_compact(starts).alias("windows")).where("size(windows) > 0")
-    return windows.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+    # Cut twice: reading the texts again is cheaper than storing every passage.
+    passages = _shared_passages(known, window, shared, frequent)
+    places = passages.select("anchor", F.xxhash64("passage").alias("passage_hash"), "doc_id", "text_hash", "start")
+    repeated = places.join(_first_documents(passages, window, shards), ["anchor", "passage_hash"])
+    which = "aggregate(transform(firsts, (first, at) -> if(first < doc_id, shiftleft(1L, at), 0L)), 0L, (a, b) -> a | b)"
+    marks = repeated.select("doc_id", "text_hash", "start", F.expr(which).alias("which")).where("which <> 0")
+    return marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.expr("shiftleft(cast(start as bigint), 32) | which")).alias("marks"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -219,28 +224,34 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and take none from others. An empty table gives no rows, and texts may have
     any length."""
 
-    def drop(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
+    def drop(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, starts in zip(texts, windows, strict=True):
+        for text, own in zip(texts, marks, strict=True):
             words = (text or b"").split()
             kept = words
-            if starts is not None:
+            if own is not None:
+                at, which = np.nonzero(np.asarray(own)[:, None] >> np.arange(PASSAGE_WINDOWS) & 1)
+                starts = (np.asarray(own) >> 32)[at] + which
                 covered = np.zeros(len(words) + 1, np.int64)
-                np.add.at(covered, np.asarray(starts), 1)
-                np.add.at(covered, np.asarray(starts) + window, -1)
+                np.add.at(covered, starts, 1)
+                np.add.at(covered, starts + window, -1)
                 kept = [word for word, times in zip(words, np.cumsum(covered).tolist(), strict=False) if not times]
             rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     text_hash = F.xxhash64("text")
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), text_hash.alias("text_hash"))
-    windows = repeated_windows(keyed, window).select(F.col("doc_id").alias("__doc_id"), F.col("text_hash").alias("__hash"), F.col("windows").alias("__windows"))
-    rest = F.pandas_udf(drop, "text string, n_words bigint, n_removed bigint")(F.col("text").cast("binary"), "__windows")
+    marks = checkpointed(repeated_windows(keyed, window)).select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "text_hash", "marks")))
+    affected = KeySet.of(marks, "__text_hash")
+    asked = F.pandas_udf(lambda hashes: pd.Series(affected.holds(hashes.to_numpy().view(np.uint64))), "boolean")(text_hash)
+    rest = F.pandas_udf(drop, "text string, n_words bigint, n_removed bigint")(F.col("text").cast("binary"), "__marks")
+    # Most texts have nothing to lose, and don't travel to the join.
+    joined = docs.where(asked).join(marks, (F.col("doc_id").cast("bigint") == F.col("__doc_id")) & (text_hash == F.col("__text_hash")), "left")
     return (
-        docs.join(windows, (F.col("doc_id").cast("bigint") == F.col("__doc_id")) & (text_hash == F.col("__hash")), "left")
+        joined.unionByName(docs.where(~asked), allowMissingColumns=True)
         .withColumn("__rest", rest)
         .withColumns({c: F.col(f"__rest.{c}") for c in ("text", "n_words", "n_removed")})
-        .drop("__doc_id", "__hash", "__windows", "__rest")
+        .drop("__doc_id", "__text_hash", "__marks", "__rest")
     )
 
 

@@ -9,7 +9,8 @@ An automaton of the whole corpus would fit nowhere, so the reference is cut
 into shards. Every window belongs to its anchor, the smallest hash among the
 short runs of words in it. Equal windows have equal anchors, so a shard of
 anchors sees all places of its windows. Only anchors that several documents
-share can have repeated windows; all other text stays where it is.
+share can have repeated windows; all other text stays where it is. Whole
+copies of a text are told by its hash and never reach the automata.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.llm.words import KeySet, run_hashes, slices, word_hashes
@@ -196,11 +197,27 @@ def _first_documents(passages: DataFrame, window: int, shards: int) -> DataFrame
     return sharded.groupBy("shard").applyInArrow(match, "anchor bigint, passage_hash bigint, firsts array<bigint>")
 
 
+def _among(keys: KeySet, column: str | Column) -> Column:
+    """Whether a set may hold the hashes in a column."""
+    return F.pandas_udf(lambda hashes: pd.Series(keys.holds(hashes.to_numpy().view(np.uint64))), "boolean")(column)
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text a smaller doc_id has too: doc_id and text_hash."""
+    hashes = docs.select("doc_id", "text_hash", F.md5("text").alias("exact"))
+    firsts = hashes.groupBy("text_hash", "exact").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return hashes.join(firsts, ["text_hash", "exact"]).where("doc_id > first").select("doc_id", "text_hash").distinct()
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where ``docs`` (doc_id, text, text_hash) have windows that a document with a
     smaller doc_id has too: doc_id, text_hash and marks. A mark holds a word's
-    number and, in its lower 32 bits, which of the windows from there on repeat."""
+    number and, in its lower 32 bits, which of the windows from there on repeat.
+    A document that repeats a whole text has no marks."""
     known = docs.where("doc_id is not null")
+    copies = checkpointed(later_copies(known))
+    asked = _among(KeySet.of(copies, "text_hash"), "text_hash")
+    known = known.where(~asked).unionByName(known.where(asked).join(copies, ["doc_id", "text_hash"], "left_anti"))
     anchors = checkpointed(_shared_anchors(known, window))
     shared, frequent = KeySet.of(anchors, "anchor"), KeySet.of(anchors.where(F.col("places") > MOST_PASSAGES), "anchor")
     shards = -(-(anchors.agg(F.sum("places")).first()[0] or 1) // SHARD_PASSAGES)
@@ -210,7 +227,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = places.join(_first_documents(passages, window, shards), ["anchor", "passage_hash"])
     which = "aggregate(transform(firsts, (first, at) -> if(first < doc_id, shiftleft(1L, at), 0L)), 0L, (a, b) -> a | b)"
     marks = repeated.select("doc_id", "text_hash", "start", F.expr(which).alias("which")).where("which <> 0")
-    return marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.expr("shiftleft(cast(start as bigint), 32) | which")).alias("marks"))
+    marked = marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.expr("shiftleft(cast(start as bigint), 32) | which")).alias("marks"))
+    return marked.unionByName(copies.withColumn("marks", F.expr("cast(array() as array<bigint>)")))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -229,7 +247,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for text, own in zip(texts, marks, strict=True):
             words = (text or b"").split()
             kept = words
-            if own is not None:
+            if own is not None and not len(own):
+                kept = [] if len(words) >= window else words
+            elif own is not None:
                 at, which = np.nonzero(np.asarray(own)[:, None] >> np.arange(PASSAGE_WINDOWS) & 1)
                 starts = (np.asarray(own) >> 32)[at] + which
                 covered = np.zeros(len(words) + 1, np.int64)
@@ -242,8 +262,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     text_hash = F.xxhash64("text")
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), text_hash.alias("text_hash"))
     marks = checkpointed(repeated_windows(keyed, window)).select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "text_hash", "marks")))
-    affected = KeySet.of(marks, "__text_hash")
-    asked = F.pandas_udf(lambda hashes: pd.Series(affected.holds(hashes.to_numpy().view(np.uint64))), "boolean")(text_hash)
+    asked = _among(KeySet.of(marks, "__text_hash"), text_hash)
     rest = F.pandas_udf(drop, "text string, n_words bigint, n_removed bigint")(F.col("text").cast("binary"), "__marks")
     # Most texts have nothing to lose, and don't travel to the join.
     joined = docs.where(asked).join(marks, (F.col("doc_id").cast("bigint") == F.col("__doc_id")) & (text_hash == F.col("__text_hash")), "left")

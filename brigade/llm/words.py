@@ -68,7 +68,7 @@ class KeySet(NamedTuple):
         size = int(np.clip(np.ceil(np.log2(BITS_A_KEY * max(1, keys.count()))), LEAST_BITS, MOST_BITS))
         at = F.shiftrightunsigned(column, 64 - size)
         # Dealt out by row first: bitmaps of parts of a row would take more space than the keys.
-        places = keys.select(F.shiftright(at, ROW_BITS).alias("row"), at.bitwiseAND((1 << ROW_BITS) - 1).alias("place")).repartition("row")
+        places = keys.select(F.shiftright(at, ROW_BITS).alias("row"), at.bitwiseAND((1 << ROW_BITS) - 1).alias("place")).distinct().repartition("row")
         rows = places.groupBy("row").agg(F.bitmap_construct_agg("place").alias("bits")).collect()
         bits = np.zeros((1 << (size - ROW_BITS), (1 << ROW_BITS) // 8), np.uint8)
         for row in rows:

@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brigade.llm.words import KeySet, run_hashes, slices, word_hashes
 from brigade.session import checkpointed
@@ -34,7 +35,7 @@ ANCHOR_WORDS = 5
 #: by their own hash, so that no phrase fills a shard.
 MOST_PASSAGES = 2000
 #: About how many passages make a shard.
-SHARD_PASSAGES = 5000
+SHARD_PASSAGES = 2000
 #: Windows in a passage at most, so that 32 bits can mark the repeated ones.
 PASSAGE_WINDOWS = 32
 
@@ -242,36 +243,38 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     and take none from others. An empty table gives no rows, and texts may have
     any length."""
 
-    def drop(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, own in zip(texts, marks, strict=True):
-            words = (text or b"").split()
-            kept = words
-            if own is not None and not len(own):
-                kept = [] if len(words) >= window else words
-            elif own is not None:
-                at, which = np.nonzero(np.asarray(own)[:, None] >> np.arange(PASSAGE_WINDOWS) & 1)
-                starts = (np.asarray(own) >> 32)[at] + which
-                covered = np.zeros(len(words) + 1, np.int64)
-                np.add.at(covered, starts, 1)
-                np.add.at(covered, starts + window, -1)
-                kept = [word for word, times in zip(words, np.cumsum(covered).tolist(), strict=False) if not times]
-            rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+    added = ["text", "n_words", "n_removed"]
+    columns = list(dict.fromkeys([*docs.columns, *added]))
+
+    def rest(text: bytes | None, marks: list[int] | None) -> tuple[bytes, int, int]:
+        words = kept = (text or b"").split()
+        if marks == []:
+            kept = [] if len(words) >= window else words
+        elif marks:
+            at, which = np.nonzero(np.array(marks)[:, None] >> np.arange(PASSAGE_WINDOWS) & 1)
+            starts = (np.array(marks) >> 32)[at] + which
+            covered = np.zeros(len(words) + 1, np.int64)
+            np.add.at(covered, starts, 1)
+            np.add.at(covered, starts + window, -1)
+            kept = [word for word, times in zip(words, np.cumsum(covered).tolist(), strict=False) if not times]
+        return b" ".join(kept), len(words), len(words) - len(kept)
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = [rest(text, marks) for text, marks in zip(batch["__text"].to_pylist(), batch["__marks"].to_pylist(), strict=True)]
+            made = {c: pa.array(v, t) for c, v, t in zip(added, zip(*rows, strict=True), [pa.binary(), pa.int64(), pa.int64()], strict=True)}
+            made["text"] = made["text"].cast(pa.string())
+            yield pa.RecordBatch.from_arrays([made[c] if c in made else batch[c] for c in columns], names=columns)
 
     text_hash = F.xxhash64("text")
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), text_hash.alias("text_hash"))
     marks = checkpointed(repeated_windows(keyed, window)).select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "text_hash", "marks")))
     asked = _among(KeySet.of(marks, "__text_hash"), text_hash)
-    rest = F.pandas_udf(drop, "text string, n_words bigint, n_removed bigint")(F.col("text").cast("binary"), "__marks")
     # Most texts have nothing to lose, and don't travel to the join.
     joined = docs.where(asked).join(marks, (F.col("doc_id").cast("bigint") == F.col("__doc_id")) & (text_hash == F.col("__text_hash")), "left")
-    return (
-        joined.unionByName(docs.where(~asked), allowMissingColumns=True)
-        .withColumn("__rest", rest)
-        .withColumns({c: F.col(f"__rest.{c}") for c in ("text", "n_words", "n_removed")})
-        .drop("__doc_id", "__text_hash", "__marks", "__rest")
-    )
+    both = joined.unionByName(docs.where(~asked), allowMissingColumns=True).withColumn("__text", F.col("text").cast("binary"))
+    types = {f.name: f.dataType for f in docs.schema} | {"text": T.StringType(), "n_words": T.LongType(), "n_removed": T.LongType()}
+    return both.select(*(c for c in docs.columns if c not in added), "__text", "__marks").mapInArrow(drop, T.StructType([T.StructField(c, types[c]) for c in columns]))
 
 
 def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Texts whose words a task holds apart at once.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 #: Bits in a set for each key it holds, as long as it may grow.
 BITS_A_KEY = 64
 #: A set never takes more than 2 ** 30 bits, which are 128 MB. Beyond that it

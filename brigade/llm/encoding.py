@@ -1,10 +1,9 @@
 """Subword encoding of whole texts at corpus speed.
 
-Running a subword tokenizer over every text spends most of its time on words
-it has already seen. Both vocabularies used here never merge across a space
-that is followed by a non-space character, so a text can be cut there and each
-distinct piece encoded once per worker. The ids are those that the tokenizers
-library returns for the whole text.
+The tokenizers library spends most of its time on words it has already seen, so
+``TextEncoder`` encodes each distinct word once per worker. ``RankEncoder`` is fast
+enough to take whole texts. Both return the ids that the tokenizers library
+gives for the whole text.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ import base64
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,9 @@ from pyspark.sql import SparkSession
 #: Token ids inside tasks are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 #: A worker forgets its encoded words beyond this count, which bounds its memory.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
+#: Characters that may follow a word without a space.
+MARKS = b".,;:!?"
 #: Texts whose words are held apart at once.
 TEXTS_AT_ONCE = 200
 
@@ -51,7 +53,8 @@ def cut_at_spaces(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts to id bytes with a tokenizers vocabulary.
+    """Encodes texts to id bytes with a tokenizers vocabulary that drops white
+    space and ignores case, so that each distinct lower-case word is encoded once.
 
     Strings that look like special tokens are ordinary text, and none are added."""
 
@@ -62,27 +65,44 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.decode())
         self._tokenizer.encode_special_tokens = True
         self._most_words = most_words
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
+        """Encodes new words. Marks after an ASCII letter are tokens of their own,
+        so that a word is the same one with and without them."""
         if len(self._known) > self._most_words:
             self._known.clear()
-        missing = [p for p in pieces if p not in self._known]
-        self._known.update((p, np.array(ids, ID_TYPE).tobytes()) for p, ids in zip(missing, self._ids(missing), strict=True))
-
-    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
-        return (e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+        known = self._known
+        new = [word for word in words if word not in known]
+        stems = [stem if (stem := word.rstrip(MARKS))[-1:].isalpha() else word for word in new]
+        self._encode({part for word, stem in zip(new, stems, strict=True) for part in (stem, word[len(stem) :]) if part not in known})
+        known.update((word, known[stem] + known[word[len(stem) :]]) for word, stem in zip(new, stems, strict=True) if stem != word)
+
+    def _encode(self, words: set[bytes]) -> None:
+        """Encodes words joined to one text, and cuts the ids by their places."""
+        texts = [word.decode() for word in words]
+        encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        ends = np.searchsorted([start for start, _ in encoded.offsets], starts)
+        self._known.update((word, ids[a:b].tobytes()) for word, a, b in zip(words, ends[:-1], ends[1:], strict=True))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text is an empty one."""
         texts, encoded, known = list(texts), [], self._known
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [cut_at_spaces(text or "") for text in texts[at : at + TEXTS_AT_ONCE]]
-            self._learn({p for pieces in cut for p in pieces})
-            encoded += [b"".join([known[p] for p in pieces]) for pieces in cut]
+            cut = [(text or "").encode().lower().split() for text in texts[at : at + TEXTS_AT_ONCE]]
+            self._learn({word for words in cut for word in words})
+            encoded += [b"".join([known[word] for word in words]) for words in cut]
         return encoded
 
 
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: bytes) -> TextEncoder:
+    """This process's encoder, which keeps its words from one task to the next."""
+    return TextEncoder(vocabulary)
+
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -91,19 +111,18 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
 
 
-class RankEncoder(TextEncoder):
+class RankEncoder:
     """Encodes texts by the ranks of a byte-level vocabulary. Its ids are those of
     the same vocabulary in the tokenizers library, in a fraction of the time."""
 
-    def __init__(self, rank_file: bytes, most_words: int = MOST_WORDS):
+    def __init__(self, rank_file: bytes):
         import tiktoken
 
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={})
-        self._most_words = most_words
-        self._known = {}
 
-    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
-        return map(self._encoding.encode_ordinary, pieces)
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text as bytes; a null text is an empty one."""
+        return [np.array(self._encoding.encode_ordinary(text or ""), ID_TYPE).tobytes() for text in texts]
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:

@@ -26,19 +26,20 @@ from brigade.functions.columns import (
     first_reason,
     full_name,
     line_total,
+    ntz,
     parse_iso_date,
     parse_money_text,
     signed_hours,
     trimmed_length,
 )
-from brigade.model import DINING_TABLES, HIRE_DATE_FLOOR, MENU_ITEMS, SHIFTS, STAFF, TABLE_STATUSES
+from brigade.model import DINING_TABLES, GUEST_ORDERS, HIRE_DATE_FLOOR, MENU_ITEMS, SHIFTS, STAFF, TABLE_STATUSES
 from brigade.operators.batches import decide, outcome
-from brigade.operators.conform import conform
+from brigade.operators.conform import apply_defaults, conform
 from brigade.operators.feed import earliest_per_key
 from brigade.operators.keys import assign_dense_ids, flag_repeated, has_match, resolve_unique
 from brigade.plans.common import Tables
 from brigade.session import checkpointed
-from brigade.sources.sinks import append_record, nothing_written, read_records, write_table
+from brigade.sources.sinks import append_record, nothing_written, publish_together, published_paths, read_records, write_table
 
 
 def _hire_floor():
@@ -601,6 +602,52 @@ def intake_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ orders
+
+
+ORDER_RESULT = ("source_id", "order_id", "table_id", "staff_id", "ordered_at", "status", "total_amount", "outcome", "reason")
+
+
+def order_outcomes(batch: DataFrame, dining_tables: DataFrame, staff: DataFrame, load_time: dt.datetime | None = None, start_after: int = 0) -> DataFrame:
+    """Outcomes of an order batch (source_id, table_number, phone and any of the
+    order table's columns) whose tables and staff are given by natural key.
+
+    Columns that the batch omits get their defaults, with ``load_time`` for
+    ``ordered_at`` (now, if not given). Inserted orders are numbered by source_id."""
+    rows = resolve_unique(batch, dining_tables, "table_number", "table_number", "table_id", "table_id", "_tables")
+    rows = resolve_unique(rows, staff, "phone", "phone", "staff_id", "staff_id", "_staff")
+    rows = apply_defaults(rows.withColumn("order_id", F.lit(None).cast("bigint")), GUEST_ORDERS, {"ordered_at": ntz(load_time)} if load_time else None)
+    reason = first_reason(
+        ("ambiguous", (F.col("_tables") > 1) | (F.col("_staff") > 1)),
+        ("not_null", F.col("table_id").isNull() | F.col("staff_id").isNull()),
+    )
+    out = rows.withColumn("reason", reason).withColumn("outcome", outcome(F.col("reason"))).select(*ORDER_RESULT)
+    inserted = assign_dense_ids(out.where("outcome = 'inserted'").drop("order_id"), ["source_id"], "order_id", start_after)
+    return inserted.select(*ORDER_RESULT).unionByName(out.where("outcome <> 'inserted'"))
+
+
+def load_order_batch(batch: DataFrame, dining_tables: DataFrame, staff: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load an order batch into an empty order table: one outcome row per batch row."""
+    return decide(order_outcomes(batch, dining_tables, staff, load_time))[0]
+
+
+def append_order_batch(
+    batch: DataFrame, dining_tables: DataFrame, staff: DataFrame, root: str, version: str, load_time: dt.datetime | None = None
+) -> tuple[DataFrame, bool]:
+    """Append the batch's orders to the order table published under ``root``, as
+    a new version, when no row is rejected. New ids follow the stored ones."""
+    spark = batch.sparkSession
+    columns = [c for c in ORDER_RESULT if c not in ("source_id", "outcome", "reason")]
+    stored = published_paths(spark, root)
+    orders = spark.read.parquet(stored["orders"]) if stored else None
+    last = (orders.agg(F.max("order_id")).first()[0] or 0) if stored else 0
+    out, ok = decide(order_outcomes(batch, dining_tables, staff, load_time, last))
+    if ok:
+        new = out.select(*columns)
+        publish_together(spark, root, {"orders": orders.unionByName(new) if stored else new}, version)
+    return out, ok
+
+
 # ------------------------------------------------------------------ rejections across loads
 
 

@@ -35,7 +35,7 @@ WHOLE_TEXT = r"^-?[0-9]+\z"
 
 def typed_value(column: str, text: Column) -> Column:
     """The patch text cast to the column's type after trimming spaces; NULL
-    when it does not parse."""
+    when it does not parse. A name keeps its spaces."""
     v = F.trim(text)
     if column == "price":
         return F.when(v.rlike(PRICE_TEXT), v.try_cast("decimal(10,2)"))
@@ -44,7 +44,7 @@ def typed_value(column: str, text: Column) -> Column:
     if column == "is_available":
         low = F.lower(v)
         return F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
-    return v
+    return text
 
 
 def label_patches(patches: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ w AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY item_id, column_na
 cell AS (
   SELECT item_id,
     bool_or(column_name = 'category_id') AS s_cat, max(CASE WHEN column_name = 'category_id' THEN TRY_CAST(trim(value) AS INTEGER) END) AS v_cat,
-    bool_or(column_name = 'name') AS s_name, max(CASE WHEN column_name = 'name' THEN trim(value) END) AS v_name,
+    bool_or(column_name = 'name') AS s_name, max(CASE WHEN column_name = 'name' THEN value END) AS v_name,
     bool_or(column_name = 'price') AS s_price, max(CASE WHEN column_name = 'price' THEN TRY_CAST(trim(value) AS DECIMAL(10,2)) END) AS v_price,
     bool_or(column_name = 'is_available') AS s_av,
     bool_or(CASE WHEN column_name = 'is_available' THEN lower(trim(value)) IN ('true', 't', 'yes', '1') END) AS v_av,

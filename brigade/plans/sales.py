@@ -250,7 +250,7 @@ def quarterly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _paid_lines(t).join(names, "item_id", "left")
     agg = lines.groupBy(
         F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "category_name"
-    ).agg(F.sum("line_amount").cast(MONEY_SUM).alias("revenue"))
+    ).agg(F.coalesce(F.sum("line_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
     return agg.withColumn(
         "share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
@@ -261,7 +261,7 @@ QUARTERLY_CATEGORY_SALES_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {FIRST_LINES_CTE}, {PAID_CTE},
 agg AS (
   SELECT CAST(year(p.ordered_at) AS INTEGER) AS year, CAST(quarter(p.ordered_at) AS INTEGER) AS quarter,
-         c.name AS category_name, CAST(SUM(l.line_amount) AS DECIMAL(20,2)) AS revenue
+         c.name AS category_name, CAST(COALESCE(SUM(l.line_amount), 0) AS DECIMAL(20,2)) AS revenue
   FROM paid p JOIN lines l USING (order_id)
   LEFT JOIN menu_items m ON l.item_id = m.item_id
   LEFT JOIN categories c ON m.category_id = c.category_id

@@ -255,3 +255,61 @@ SELECT CAST(DATE '1970-01-01' + CAST(n.day AS INTEGER) AS DATE) AS duty_date, CA
 FROM n JOIN best b ON b.day = n.day AND n.on_duty = b.peak
 GROUP BY n.day, b.peak
 """
+
+
+def worked_time(shifts: DataFrame) -> DataFrame:
+    """Microseconds worked per date (work_date, worked), overnight shifts split at
+    midnight.
+
+    An employee's time counts once however many shifts cover it. Within a day,
+    each interval adds what lies beyond the latest end of those before it. Only
+    the longest shift from each start matters, so replays are gone before that."""
+    day = F.col("_day") * F.lit(MICROS_PER_DAY)
+    parts = shift_intervals(shifts).select("staff_id", F.explode(_days_touched()).alias("_day"), "s", "e")
+    within = parts.select("staff_id", "_day", F.greatest("s", day).alias("s"), F.least("e", day + MICROS_PER_DAY).alias("e"))
+    longest = within.groupBy("staff_id", "_day", "s").agg(F.max("e").alias("e"))
+    before = F.max("e").over(Window.partitionBy("staff_id", "_day").orderBy("s").rowsBetween(Window.unboundedPreceding, -1))
+    # greatest() skips the NULL of the day's first interval.
+    new = longest.select("_day", F.greatest(F.lit(0), F.col("e") - F.greatest("s", before)).alias("new"))
+    return new.groupBy(F.to_date(micros_to_timestamp(F.col("_day") * F.lit(MICROS_PER_DAY))).alias("work_date")).agg(F.sum("new").alias("worked"))
+
+
+def sales_per_labor_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue per hour worked, for each day with worked time or paid
+    orders, to see how well staffing fits sales."""
+    t = Tables(spark, data_dir)
+    orders = current_orders(t["guest_orders"], columns=("ordered_at", "status", "total_amount"))
+    paid = orders.where((F.col("status") == "Paid") & F.col("ordered_at").isNotNull())
+    sales = paid.groupBy(F.to_date("ordered_at").alias("work_date")).agg(
+        F.count(F.lit(1)).alias("paid_orders"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue")
+    )
+    hours = F.coalesce("worked", F.lit(0)) / F.lit(MICROS_PER_HOUR)
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)")
+    return worked_time(t["shifts"]).join(sales, "work_date", "full").select(
+        "work_date",
+        hours.alias("worked_hours"),
+        F.coalesce("paid_orders", F.lit(0)).alias("paid_orders"),
+        revenue.alias("revenue"),
+        F.when(hours > 0, revenue.cast("double") / hours).alias("revenue_per_hour"),
+    )
+
+
+SALES_PER_LABOR_HOUR_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+i AS (SELECT staff_id, shift_date + to_microseconds(start_time) AS s, shift_date + to_microseconds(start_time) + to_microseconds({WRAPPED_MICROS_SQL}) AS e
+      FROM shifts WHERE end_time IS NOT NULL),
+p AS (SELECT staff_id, CAST(s AS DATE) AS d, s, least(e, CAST(s AS DATE) + INTERVAL 1 DAY) AS e FROM i
+      UNION ALL
+      SELECT staff_id, CAST(e AS DATE), CAST(CAST(e AS DATE) AS TIMESTAMP), e FROM i WHERE CAST(e AS DATE) > CAST(s AS DATE)),
+-- Every stretch between two neighbouring bounds of a day counts if any shift covers it.
+b AS (SELECT staff_id, d, t, lead(t) OVER (PARTITION BY staff_id, d ORDER BY t) AS nxt
+      FROM (SELECT staff_id, d, s AS t FROM p UNION SELECT staff_id, d, e FROM p)),
+w AS (SELECT d AS work_date, SUM(date_diff('microsecond', t, nxt)) AS worked FROM b
+      WHERE EXISTS (SELECT 1 FROM p WHERE p.staff_id = b.staff_id AND p.d = b.d AND p.s <= b.t AND p.e >= b.nxt) GROUP BY 1),
+o AS (SELECT CAST(ordered_at AS DATE) AS work_date, COUNT(*) AS paid_orders, COALESCE(SUM(total_amount), 0) AS revenue
+      FROM cur WHERE status = 'Paid' AND ordered_at IS NOT NULL GROUP BY 1)
+SELECT work_date, COALESCE(worked, 0) / 3600000000.0::DOUBLE AS worked_hours, COALESCE(paid_orders, 0) AS paid_orders,
+       CAST(COALESCE(revenue, 0) AS DECIMAL(20,2)) AS revenue,
+       CASE WHEN worked > 0 THEN CAST(COALESCE(revenue, 0) AS DOUBLE) / (worked / 3600000000.0::DOUBLE) END AS revenue_per_hour
+FROM w FULL JOIN o USING (work_date) WHERE COALESCE(worked, 0) > 0 OR paid_orders > 0
+"""

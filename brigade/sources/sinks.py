@@ -82,7 +82,7 @@ def read_records(spark: SparkSession, path: str) -> list[dict]:
     return [json.loads(r.value) for r in rows]
 
 
-def publish_together(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], version: str) -> dict[str, str]:
+def publish_together(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], version: str, partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
     """Write every table under ``root/<version>/``, then append the commit record.
 
     A failure while writing leaves no commit record, so readers of ``root``
@@ -90,14 +90,23 @@ def publish_together(spark: SparkSession, root: str, tables: Mapping[str, DataFr
     not at all.
     """
     base = f"{root.rstrip('/')}/{version}"
-    paths = {name: write_table(df, f"{base}/{name}") for name, df in tables.items()}
+    paths = {name: write_table(df, f"{base}/{name}", partition_by=(partition_by or {}).get(name)) for name, df in tables.items()}
     append_record(spark, f"{root.rstrip('/')}/{COMMIT_LOG}", {"version": version, "tables": paths, "committed_at": time.time_ns()})
     return paths
 
 
+def latest_version(spark: SparkSession, root: str) -> dict | None:
+    """The commit record of the latest version under ``root``, or None."""
+    return max(read_records(spark, f"{root.rstrip('/')}/{COMMIT_LOG}"), key=lambda r: r.get("committed_at", 0), default=None)
+
+
 def published_paths(spark: SparkSession, root: str) -> dict[str, str] | None:
     """Table paths of the latest committed version under ``root``, or None."""
-    records = read_records(spark, f"{root.rstrip('/')}/{COMMIT_LOG}")
-    if not records:
-        return None
-    return max(records, key=lambda r: r.get("committed_at", 0))["tables"]
+    latest = latest_version(spark, root)
+    return latest and latest["tables"]
+
+
+def published_parts(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The paths of ``table`` in all committed versions under ``root``: for tables
+    that each version adds to instead of replacing them."""
+    return [r["tables"][table] for r in read_records(spark, f"{root.rstrip('/')}/{COMMIT_LOG}") if table in r["tables"]]

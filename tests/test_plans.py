@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from brigade.plans import audits, corrections, feed, loads, menu, sales, shifts, sketches
+from brigade.plans import audits, corrections, feed, loads, menu, order_store, sales, shifts, sketches
 from tests.compare import explain_text
 from tests.conftest import data_dir
 
@@ -26,7 +26,8 @@ JOBS = [
     sales.cancellation_rate_by_staff, sales.staff_without_shifts, sales.table_number_conflicts, sales.table_seatings,
     sales.price_drift, sales.unsold_menu_items, sales.category_menu_profile,
     shifts.shift_hours_wrapped, shifts.staff_hours_weekly, shifts.duplicate_shifts, shifts.orders_outside_shift,
-    shifts.overlapping_shifts, shifts.staff_on_duty_peak,
+    shifts.overlapping_shifts, shifts.staff_on_duty_peak, shifts.sales_per_labor_hour,
+    order_store.upsert_order_batch, order_store.archive_closed_orders, order_store.order_state_history, order_store.sales_restatement,
     sketches.approx_distinct_items_per_day, sketches.approx_order_value_quantiles, sketches.approx_top_items,
     sketches.approx_shift_length_percentiles, sketches.approx_tables_per_staff,
 ]

@@ -18,16 +18,27 @@ from brigade.session import work_dir
 from brigade.sources.tables import table_path
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id and text renamed, so that operators
+    which add columns of the same names leave them alone."""
+    return docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def _back(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return result.select(*(F.col(c if c in ("doc_id", "text") else f"own_{c}").alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model, trained on ``labels``, doesn't find toxic."""
     model = train_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return score_toxicity(docs, model).where(F.col("severity") < TOXIC_SEVERITY).select(*docs.columns)
+    return _back(score_toxicity(_aside(docs), model).where(F.col("severity") < TOXIC_SEVERITY), docs)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many of them repeat."""
-    rest = drop_repeated_lines(docs)
-    return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rest = _back(drop_repeated_lines(_aside(docs)), docs)
+    return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +63,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``.
+
+    A null text counts as an empty one and is packed as an end id alone. Repeated
+    rows and copies are dropped with the near-duplicates, an empty table gives no
+    rows, texts may have any length, and further columns pass until the packing."""
     folder = work_dir(spark, "corpus-pipeline")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):

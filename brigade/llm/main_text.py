@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from brigade.sources.tables import table_path
 
+# Every alternative ends by the end of the text at the latest, so a page is read once.
+_ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -41,6 +43,8 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form masthead menu modal nav "
     "navbar navigation newsletter notice popup promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: The ones that hold readers' comments, where even an article is none.
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -62,23 +66,37 @@ class Part(NamedTuple):
     furniture: bool
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _own_names(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    named = " ".join("".join(found) for found in _NAMES.findall(attributes))
+    return set(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+
+
+def _is_furniture(name: str, names: set[str], in_article: bool) -> bool:
     if name in FURNITURE:
         return name != "header" or not in_article
-    if name in MARKERS or name in ("html", "body"):
+    if name in ("html", "body"):
         return False
-    named = " ".join("".join(found) for found in _NAMES.findall(attributes))
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+    return not names.isdisjoint(COMMENT_NAMES if name in MARKERS else FURNITURE_NAMES)
+
+
+def _ends_implicitly(skipped: str, name: str, closes: bool, lists: int) -> bool:
+    """Whether a tag ends an open paragraph or list item that has no end tag.
+    ``lists`` are the lists opened inside it."""
+    if skipped == "p":
+        return name != "p" and closes and name not in INLINE or not closes and name not in INLINE | VOID
+    return skipped == "li" and not lists and (name == "li" and not closes or name in ("ul", "ol") and closes)
 
 
 def parse_page(page: str | None) -> list[Part]:
     """The page's tags and texts. Scripts, styles and comments are gone; unclosed
-    page furniture ends where the article or the next such element begins."""
+    page furniture ends where HTML ends it, or where the article begins."""
     page = page or ""
     parts: list[Part] = []
-    article = depth = at = 0
-    skipped = ""
-    for found in _MARKUP.finditer(page):
+    article = depth = lists = at = 0
+    skipped, comments = "", False
+    # No tag ends beyond the last ">"; what stands there is text.
+    for found in _MARKUP.finditer(page, 0, page.rfind(">") + 1):
         if found.start() > at:
             parts.append(Part("", page[at : found.start()], article > 0, depth > 0))
         at = found.end()
@@ -87,19 +105,24 @@ def parse_page(page: str | None) -> list[Part]:
             continue
         closes = bool(found["close"])
         if depth:
-            if name == skipped and name not in VOID:
+            if _ends_implicitly(skipped, name, closes, lists):
+                depth = 0
+            elif name == skipped and name not in VOID:
                 depth += -1 if closes else 1
-            elif name in MARKERS and not closes or name == "body":
+            elif name in MARKERS and not closes and not comments or name == "body":
                 depth = 0
-            if depth or closes:
+            elif name in ("ul", "ol"):
+                lists += -1 if closes else 1
+            if depth or closes and name == skipped:
                 parts.append(Part("/" * closes + name, "", article > 0, True))
                 continue
-        if name in MARKERS:
+        names = set() if closes or name in VOID else _own_names(found["attributes"])
+        if not closes and name not in VOID and _is_furniture(name, names, article > 0):
+            skipped, depth, lists, comments = name, 1, 0, not names.isdisjoint(COMMENT_NAMES)
+        elif name in MARKERS:
             article = max(0, article + (-1 if closes else 1))
             parts.append(Part("/" * closes + name, "", article > 1 - closes, False))
             continue
-        if not closes and name not in VOID and _is_furniture(name, found["attributes"], article > 0):
-            skipped, depth = name, 1
         parts.append(Part("/" * closes + name, "", article > 0, depth > 0))
     if at < len(page):
         parts.append(Part("", page[at:], article > 0, depth > 0))
@@ -118,7 +141,7 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
                 if any(p.in_article and p.text for p in parts):
                     for p in parts:
                         if not p.furniture:
-                            seen[p.in_article][p.tag[:20]] += len(p.text.split()) if p.text else 1
+                            seen[p.in_article][p.tag] += len(p.text.split()) if p.text else 1
         tags = list(seen[0] | seen[1])
         yield pa.RecordBatch.from_pydict(
             {"tag": pa.array(tags, pa.string()), "outside": pa.array([seen[0][t] for t in tags], pa.int64()), "inside": pa.array([seen[1][t] for t in tags], pa.int64())}

@@ -1,6 +1,7 @@
 """Text operators against plain versions, on small tables made up for the tests."""
 
 import hashlib
+import time
 import zlib
 from collections import Counter
 
@@ -135,6 +136,28 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {1: "A & B Onetwo three four Yes.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><p>one two</p><p class=promo>Buy<p>Text three</article>", "one two Text three"),
+        ("<article><p>A</p><section id=comments><article><p>First!</article></section></article>", "A"),
+        ("<article>A<article class='comment'>no</article> B</article>", "A B"),
+        ("<ul><li class=promo>Buy<ul><li>x</ul><li>Yes</ul>", "Yes"),
+        ("<div class=cookie-notice>Cookies<article>Main</article>", "Main"),
+    ],
+)
+def test_furniture_ends_where_html_ends_it(page, text):
+    """Made-up pages with comments and unclosed elements."""
+    assert " ".join(" ".join(p.text for p in main_text.parse_page(page) if p.text and not p.furniture).split()) == text
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<a x='", "<!-- ", "<p class=promo>", "= <a = "])
+def test_long_broken_pages_take_little_time(unit):
+    start = time.monotonic()
+    main_text.parse_page(unit * (1_000_000 // len(unit)) + ">")
+    assert time.monotonic() - start < 5
+
+
 def test_severity_keeps_the_labels_mix_when_learning_from_a_part(spark):
     # Made-up texts with the same words, one in ten labelled toxic.
     docs = table(spark, [(i, f"plain words {i}") for i in range(600)])

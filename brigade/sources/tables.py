@@ -2,15 +2,16 @@
 
 Each raw table is one Parquet dataset named ``<table>.parquet`` inside a data
 folder. ``read_table`` reads it with the schema declared in ``brigade.model``
-after comparing that schema with the file's own footer, so a missing column,
-an unexpected column or a changed type fails the job instead of silently
-producing NULLs.
+after comparing that schema with the footers of its files, so an unexpected
+column or a changed type in any of them, or a column that all of them lack,
+fails the job instead of silently producing NULLs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,17 +30,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def _same_type(found: T.DataType, declared: T.DataType) -> bool:
-    if found == declared:
-        return True
-    # Zoneless Parquet timestamps load as timestamp_ntz or timestamp depending
-    # on a session flag; both hold the same wall-clock values.
-    stamps = (T.TimestampNTZType, T.TimestampType)
-    return isinstance(found, stamps) and isinstance(declared, stamps)
+def _same_type(found: T.DataType, declared: T.DataType, zones_known: bool) -> bool:
+    # Unless the session tells them apart, zoned and zoneless timestamps both load as timestamp.
+    unknown = not zones_known and isinstance(found, T.TimestampType) and isinstance(declared, T.TimestampNTZType)
+    return found == declared or unknown
 
 
-def schema_problems(found: T.StructType, spec: TableSpec) -> list[str]:
-    """Differences between a file schema and the declaration, as messages."""
+def schema_problems(found: T.StructType, spec: TableSpec, zones_known: bool = True) -> list[str]:
+    """Differences between a file schema and the declaration, as messages.
+    ``zones_known``: a timestamp without a zone was loaded as timestamp_ntz."""
     declared = {f.name: f.dataType for f in spec.schema.fields}
     present = {f.name: f.dataType for f in found.fields}
     problems = [f"{spec.name}: missing column {c}" for c in declared if c not in present]
@@ -47,7 +46,7 @@ def schema_problems(found: T.StructType, spec: TableSpec) -> list[str]:
     problems += [
         f"{spec.name}.{c}: type {present[c].simpleString()} differs from declared {t.simpleString()}"
         for c, t in declared.items()
-        if c in present and not _same_type(present[c], t)
+        if c in present and not _same_type(present[c], t, zones_known)
     ]
     return problems
 
@@ -64,7 +63,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str, validate: bool =
     # rewritten part files have new names and are checked again.
     key = (table, tuple(sorted(declared.inputFiles())))
     if key not in _CHECKED:
-        problems = schema_problems(spark.read.parquet(path).schema, spec)
+        zones_known = spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled") == "true"
+        try:
+            # Spark's tasks read the footers of all files, and fail on types that don't fit together.
+            found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Py4JJavaError as exc:
+            if "CANNOT_MERGE_SCHEMAS" not in str(exc.java_exception):
+                raise
+            raise SchemaMismatch(f"{table}: files differ in their types: {exc.java_exception.getMessage()}") from exc
+        problems = schema_problems(found, spec, zones_known)
         if problems:
             raise SchemaMismatch("; ".join(problems))
         _CHECKED.add(key)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from brigade.plans import audits, corrections, feed, loads, menu, order_store, sales, shifts, sketches
+from brigade.plans import audits, corrections, duplicates, feed, loads, menu, order_store, sales, shifts, sketches
 from tests.compare import explain_text
 from tests.conftest import data_dir
 
@@ -16,7 +16,7 @@ JOBS = [
     loads.load_line_intake, loads.incremental_line_load, loads.intake_batch_report, loads.load_rejections,
     corrections.add_flatbread_to_pending, corrections.mark_item_unavailable, corrections.recompute_unpaid_totals,
     corrections.purge_cancelled_orders, corrections.offboard_staff, corrections.retire_unavailable_items,
-    corrections.delete_blocked_tables,
+    corrections.delete_blocked_tables, duplicates.merge_duplicate_records,
     menu.apply_menu_patches, menu.menu_patch_outcomes, menu.menu_price_history, menu.menu_name_collisions, menu.phone_collisions,
     audits.audit_not_null, audits.audit_checks, audits.audit_unique, audits.audit_foreign_keys, audits.audit_type_bounds,
     audits.audit_summary,

@@ -64,3 +64,9 @@ def test_flagship_reads_only_needed_columns(spark):
 def test_flagship_reduces_orders_and_lines_by_hash(spark):
     plan = explain_text(sales.quarter_sales_detail(spark, data_dir("sf0.001")), "simple")
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_the_audit_summary_reads_each_table_once(spark):
+    plan = explain_text(audits.audit_summary(spark, data_dir("sf0.001")), "simple")
+    for table in audits.AUDITED:
+        assert plan.count(f"{table}.parquet") == 1

@@ -5,11 +5,14 @@ Distinct counts use mergeable HyperLogLog sketches (Apache DataSketches, via
 sketches are shuffled. Small sets stay in the sketch's exact list mode, so a
 handful of values is counted exactly. Quantiles use ``percentile_approx``,
 whose partial aggregates are also mergeable digests with a rank error of
-1 / accuracy.
+1 / accuracy. Frequent items come from ``approx_top_k``, whose sketches hold a
+fixed number of items.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from brigade.plans.common import Tables
 HLL_LG_K = 14
 # Rank error of percentile_approx is 1 / accuracy = 0.01%, well inside 1%.
 QUANTILE_ACCURACY = 10_000
+# Items a frequent-items sketch tracks. Its counts are off by at most 0.03% of all lines.
+ITEMS_TRACKED = 12_288
 
 
 def approx_distinct(column: str):
@@ -53,22 +58,23 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_top_items(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_top_items(spark: SparkSession, data_dir: str, share: float = 0.01, tracked: int = ITEMS_TRACKED) -> DataFrame:
     """Menu items on at least ``share`` of a quarter's order lines.
 
-    Counts per (quarter, item) are combined map-side, so memory follows the
-    number of distinct items, not the number of lines; the counts are exact,
-    which is within any stated error."""
+    Each task keeps a frequent-items sketch per quarter, and only the sketches
+    are shuffled, so memory follows ``tracked`` and not the number of items.
+    Counts are too high by at most 3.5 / 4 * 3 / ``tracked`` of the quarter's
+    lines, and exact while a quarter has no more items than that."""
     t = Tables(spark, data_dir)
     orders = current_orders(t["guest_orders"], columns=("ordered_at",)).where(F.col("ordered_at").isNotNull())
     lines = t["order_items"].select("order_id", "item_id").join(orders, "order_id")
-    per_item = lines.groupBy(F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "item_id").agg(
-        F.count(F.lit(1)).alias("lines")
+    # Fewer than 2 / share items can reach the share, errors included.
+    most = min(tracked, math.ceil(2 / share))
+    per_quarter = lines.groupBy(F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(item_id, {most}, {tracked})").alias("_top")
     )
-    # One total per quarter: a handful of rows, joined back to the per-item counts.
-    totals = per_item.groupBy("year", "quarter").agg(F.sum("lines").alias("_n"))
     return (
-        per_item.join(totals, ["year", "quarter"])
+        per_quarter.select("year", "quarter", "_n", F.inline("_top").alias("item_id", "lines"))
         .where(F.col("lines") >= F.lit(share) * F.col("_n"))
         .select("year", "quarter", "item_id", "lines")
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from brigade.model import SPECS
 from brigade.functions.columns import wrapped_hours
 from brigade.operators.feed import current_orders
 from brigade.plans import models, sketches
@@ -87,6 +88,13 @@ def test_shift_length_percentiles_rank_error(spark, scale):
         assert _rank_ok(vals, 0.5, r.p50, 0.01) and _rank_ok(vals, 0.9, r.p90, 0.01)
 
 
+def _write_like(spark, rows, table, folder):
+    """Write rows as a raw table; columns that they lack are NULL."""
+    fields = SPECS[table].schema.fields
+    columns = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+    rows.select(*columns).write.parquet(f"{folder}/{table}.parquet")
+
+
 @pytest.mark.parametrize("scale", scale_dirs())
 def test_top_items_bounds(spark, scale):
     t = Tables(spark, data_dir(scale))
@@ -111,6 +119,23 @@ def test_top_items_match_exact_sql(spark, scale):
     assert_same_rows(sketches.approx_top_items(spark, data_dir(scale)), duck(scale), sketches.APPROX_TOP_ITEMS_SQL)
 
 
+def test_top_items_keep_their_bounds_with_fewer_places_than_items(spark, tmp_path):
+    """Made-up lines: 40,000 items, 30 of which hold a third of all lines."""
+    line = F.struct(
+        (F.col("id") % 1000).alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 30).otherwise(1000 + F.xxhash64("id") % 40_000).alias("item_id"),
+    )
+    lines = spark.range(300_000).select(line.alias("l")).select("l.*")
+    noon = F.lit("2026-04-01 12:00:00").cast("timestamp_ntz")
+    orders = spark.range(1000).select(F.col("id").alias("order_id"), noon.alias("ordered_at"), noon.alias("changed_at"))
+    _write_like(spark, lines, "order_items", tmp_path)
+    _write_like(spark, orders, "guest_orders", tmp_path)
+    exact = {r.item_id: r["count"] for r in lines.groupBy("item_id").count().where("count >= 2700").collect()}
+    found = {r.item_id: r.lines for r in sketches.approx_top_items(spark, str(tmp_path), tracked=3072).collect()}
+    assert {k for k, n in exact.items() if n >= 3000} <= found.keys() <= exact.keys()
+    assert len(found) == 10 and all(abs(n - exact[k]) <= 300 for k, n in found.items())
+
+
 @pytest.mark.parametrize("scale", scale_dirs())
 def test_item_pairs_match_brute_force(spark, scale):
     assert_same_rows(sketches.menu_item_pairs(spark, data_dir(scale)), duck(scale), sketches.MENU_ITEM_PAIRS_SQL)

@@ -26,45 +26,65 @@ CELL_VECTORS = 1_000
 #: Vectors in a block, on average, of a cell that has more.
 BLOCK_VECTORS = 20_000
 SCALE = 256
+#: More than the relative error of a sum of products in double precision.
+ROUNDING = 1e-12
 
 
 def scaled_integers(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """vec_id and ``point``, the vector in whole steps of 1 / ``scale``.
 
-    Vectors that are null or empty or hold null or non-finite components are
-    left out, and so are those whose length isn't the most common one."""
-    usable = vectors.where("embedding is not null and size(embedding) > 0").where(
-        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    )
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return usable.where(F.size("embedding") == (lengths.n if lengths else 0)).select(
-        F.col("vec_id").cast("bigint"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("bigint")).alias("point")
-    )
+    Vectors that are null or hold null or non-finite components are left out.
+    Those shorter than the longest one go on with zeros."""
+    usable = vectors.where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    longest = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
+    padding = F.array_repeat(F.lit(0).cast("bigint"), F.lit(longest) - F.size("embedding"))
+    return usable.select(F.col("vec_id").cast("bigint"), F.concat(steps, padding).alias("point"))
 
 
-def _matrix(points: pa.ChunkedArray | pa.ListArray) -> np.ndarray:
-    """Points as rows. Whole numbers are exact in double precision."""
+def _whole(points: pa.ChunkedArray | pa.ListArray) -> np.ndarray:
+    """Points as rows of whole numbers."""
     if isinstance(points, pa.ChunkedArray):
         points = points.combine_chunks()
-    return points.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(points), -1)
+    return points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
+
+
+def _matrix(points: pa.ChunkedArray | pa.ListArray) -> np.ndarray:
+    """Points as rows in double precision, for fast products."""
+    return _whole(points).astype(np.float64)
+
+
+def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Exact inner products of rows of whole numbers.
+
+    Doubles are faster and exact as long as no sum can pass 2^53."""
+    own, other = queries.astype(np.float64), data.astype(np.float64)
+    if np.abs(own).max(initial=0) * np.abs(other).sum(axis=1).max(initial=0) < 2**53:
+        return (own @ other.T).astype(np.int64)
+    return queries @ data.T
 
 
 def _best(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     """Each query's k best scores in the data; ties go to the smaller vec_id."""
     data = data.sort_by("vec_id")
     ids, own = data["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    points = _matrix(data["point"])
+    points = _whole(data["point"])
+    most = min(k, len(ids))
     rows: list[list[np.ndarray]] = [[], [], []]
     step = max(1, 20_000_000 // max(1, len(ids)))
     for at in range(0, len(own), step):
         some = own[at : at + step]
-        scores = (_matrix(queries["point"].slice(at, step)) @ points.T).astype(np.int64)
-        # One number orders by score first and by vec_id next.
-        order = scores * len(ids) + np.arange(len(ids))[::-1]
-        order[some[:, None] == ids] = np.iinfo(np.int64).min
-        most = min(k, len(ids))
-        top = np.argpartition(order, len(ids) - most, axis=1)[:, -most:]
-        valid = np.take_along_axis(order, top, 1) > np.iinfo(np.int64).min
+        scores = _scores(_whole(queries["point"].slice(at, step)), points)
+        itself = some[:, None] == ids
+        if np.abs(scores.astype(np.float64)).max(initial=0) * len(ids) < 2**62:
+            # One number orders by score first and by vec_id next.
+            order = scores * len(ids) + np.arange(len(ids))[::-1]
+            order[itself] = np.iinfo(np.int64).min
+            top = np.argpartition(order, len(ids) - most, axis=1)[:, -most:]
+        else:
+            # The row itself comes last, and ids are in order already. ~x turns the order round without overflow.
+            top = np.stack([np.lexsort((~row, mine))[:most] for row, mine in zip(scores, itself, strict=True)])
+        valid = ~np.take_along_axis(itself, top, 1)
         rows[0].append(np.repeat(some, valid.sum(axis=1)))
         rows[1].append(ids[top[valid]])
         rows[2].append(np.take_along_axis(scores, top, 1)[valid])
@@ -107,7 +127,9 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = NEIGHBOUR
             own = _matrix(batch["point"])
             apart = (own**2).sum(axis=1)[:, None] + squares - 2 * own @ pivots.T
             cell = apart.argmin(axis=1)
-            distance = np.sqrt(np.maximum(apart[np.arange(len(own)), cell], 0))
+            # Never too short, however large the numbers that were rounded.
+            rounding = ROUNDING * ((own**2).sum(axis=1) + squares[cell])
+            distance = np.sqrt(np.maximum(apart[np.arange(len(own)), cell], 0) + rounding)
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["point"], pa.array(cell, pa.int32()), pa.array(distance)], names=["vec_id", "point", "cell", "distance"])
 
     schema = "vec_id bigint, point array<bigint>, cell int, distance double"
@@ -131,9 +153,10 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int = NEIGHBOUR
         """A copy of a query for each block that may hold a better score."""
         for batch in batches:
             own = _matrix(batch["point"])
-            # By Cauchy-Schwarz no vector of a cell scores more than this; 1 covers rounding.
-            most = own @ pivots.T + np.sqrt((own**2).sum(axis=1))[:, None] * np.maximum(radius, 0) + 1
-            needed = (most >= batch["bound"].fill_null(-(2**62)).to_numpy()[:, None]) & (blocks > 0)
+            # By Cauchy-Schwarz no vector of a cell scores more than this; the last terms cover rounding.
+            length = np.sqrt((own**2).sum(axis=1))[:, None]
+            most = own @ pivots.T + length * np.maximum(radius, 0) + ROUNDING * length * (np.sqrt(squares) + np.maximum(radius, 0)) + 1
+            needed = (most >= batch["bound"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()[:, None]) & (blocks > 0)
             needed[np.arange(len(own)), batch["cell"].to_numpy()] = False
             query, cell = np.nonzero(needed)
             query, cell = np.repeat(query, blocks[cell]), np.repeat(cell, blocks[cell])

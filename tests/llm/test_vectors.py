@@ -26,10 +26,12 @@ def test_close_vectors_match_all_pairs(spark):
     np.fill_diagonal(close, False)
     found = {r.vec_id: r for r in similar_vectors.close_vectors(table).collect()}
     assert len(found) == len(x) + 5
-    links = np.array([found[i].n_links for i in range(len(x))])
-    assert (links <= close.sum(axis=1)).all() and links.sum() >= 0.99 * close.sum()
+    assert [found[i].n_links for i in range(len(x))] == close.sum(axis=1).tolist()
+    group = np.arange(len(x))
+    while ((lower := np.minimum(group, np.where(close, group, len(x)).min(axis=1))) < group).any():
+        group = lower
+    assert [found[i].component_id for i in range(len(x))] == group.tolist()
     assert all(found[i].kept and found[i].n_links == 0 for i in range(2000, 2005))
-    assert all(found[i].component_id in (i, *np.flatnonzero(label == label[i])) for i in range(len(x)))
 
 
 def test_every_link_within_and_between_shards_is_found(spark, monkeypatch):
@@ -62,6 +64,21 @@ def test_nearest_neighbours_match_all_pairs(spark):
     assert Counter(tuple(r) for r in found) == want
 
 
+def test_neighbours_are_exact_for_large_values_and_any_length(spark):
+    rng = np.random.default_rng(5)
+    rows = [[float(v) for v in rng.integers(-(2**20), 2**20, size=n)] for n in [8] * 150 + [3] * 40 + [0]]
+    rows += [[v + (k == 0) for k, v in enumerate(rows[0])]] * 2  # scores that differ in their last digits
+    table = spark.createDataFrame([(i, v, 0, "") for i, v in enumerate(rows)], SCHEMA.replace("float", "double"))
+    points = nearest.scaled_integers(table)
+    found = nearest.nearest_neighbours(points, points.where("vec_id % 50 = 0")).collect()
+    whole = [[int(256 * v) for v in row] for row in rows]
+    want = set()
+    for q in range(0, len(rows), 50):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], other, strict=False)), i) for i, other in enumerate(whole) if i != q)[:5]
+        want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
+    assert {tuple(r) for r in found} == want and max(s for *_, s in want) > 2**53
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_vectors.close_vectors(empty).count() == 0

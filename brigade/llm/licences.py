@@ -1,7 +1,8 @@
 """Finding licence notices with a positional index of rare words.
 
 The index knows where each notice has its rarest words, by how many documents
-of the corpus hold a word. A text is looked up by those words alone: an index
+of the corpus hold a word. It holds more of them than a copy may change, so every
+copy keeps one. A text is looked up by those words alone: an index
 entry and the word's position say where the notice would start. There its
 other words are compared by relative position, and the phrases that a licence
 can't do without are verified.
@@ -23,8 +24,6 @@ from brigade.sources.tables import table_path
 
 #: ASCII letters and digits, and every character beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: A notice's words that the index holds.
-RARE_WORDS = 3
 #: The share of a notice's words that must stand in their places.
 LEAST_SHARE = 0.8
 
@@ -103,14 +102,20 @@ def _stands(phrase: list[str], words: list[str], first: int, end: int) -> bool:
 class RareWordIndex:
     """Where notices have their rarest words."""
 
-    def __init__(self, notices: tuple[Notice, ...], frequencies: Mapping[str, int], rare_words: int = RARE_WORDS, least_share: float = LEAST_SHARE):
+    def __init__(self, notices: tuple[Notice, ...], frequencies: Mapping[str, int], least_share: float = LEAST_SHARE):
         self._least_share = least_share
         self._notices = [(n, n.text.split(), [p.split() for p in n.key_phrases]) for n in notices]
         self._places: dict[str, list[tuple[int, int]]] = {}
         for k, (notice, words, _) in enumerate(self._notices):
-            rarest = sorted(set(words), key=lambda w: (frequencies.get(w, 0), w))
-            for word in rarest[: 1 if notice.mention else rare_words]:
-                self._places.setdefault(word, []).extend((k, at) for at, w in enumerate(words) if w == word)
+            # Words that may differ in a copy. Those that no document holds differ in every copy.
+            spare = 0 if notice.mention else sum((len(words) - m) / len(words) >= least_share for m in range(1, len(words) + 1))
+            spare -= sum(not frequencies.get(word) for word in words)
+            for word in sorted({w for w in words if frequencies.get(w)}, key=lambda w: (frequencies[w], w)):
+                if spare < 0:
+                    break
+                places = [(k, at) for at, w in enumerate(words) if w == word]
+                self._places.setdefault(word, []).extend(places)
+                spare -= len(places)
 
     def find(self, words: list[str]) -> list[dict]:
         """Every place of a notice, in order: label, mention, first_word, share."""

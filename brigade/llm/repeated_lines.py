@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -234,18 +235,51 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
 
-def drop_repeated_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+class LineState(NamedTuple):
+    """What is known of a corpus' lines; written tables, ready to be kept."""
+
+    references: DataFrame
+    repeated: DataFrame
+    filters: DataFrame
+    shards: int
+    least_documents: int
+
+
+def line_state(references: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> LineState:
+    """The repeated lines among ``references`` and their filters, built anew."""
+    references = checkpointed(references)
+    repeated = checkpointed(repeated_lines(references, least_documents))
+    shards = max(1, -(-repeated.count() // SHARD_KEYS))
+    return LineState(references, repeated, checkpointed(build_filters(repeated, shards)), shards, least_documents)
+
+
+def changed_state(state: LineState, references: DataFrame) -> LineState:
+    """``state`` once its references have become ``references``, by
+    ``add_references`` or ``delete_references``. Filters take in and give up
+    only the lines that crossed the limit, until the shards grow too large."""
+    references = checkpointed(references)
+    repeated = checkpointed(repeated_lines(references, state.least_documents))
+    if repeated.count() > 2 * SHARD_KEYS * state.shards:
+        return line_state(references, state.least_documents)
+    filters = checkpointed(update_filters(state.filters, state.repeated, repeated, state.shards))
+    return state._replace(references=references, repeated=repeated, filters=filters)
+
+
+def drop_repeated_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, state: LineState | None = None) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines that at least
     ``least_documents`` documents hold; the largest doc_id keeps them.
 
+    With a kept ``state``, its references decide what is repeated, so ``docs``
+    may be any of the documents they came from; its own limit holds.
+
     All columns stay; ``text`` is the rest of the text, and ``n_lines`` and
     ``n_dropped`` are added, in place of columns of those names. A null text
     becomes an empty one, which has one empty line. Rows with the same doc_id
-    are one document, and so are rows without any."""
-    references = checkpointed(line_references(docs))
-    repeated = checkpointed(repeated_lines(references, least_documents))
-    shards = max(1, -(-repeated.count() // SHARD_KEYS))
-    candidates = probably_repeated(references, build_filters(repeated, shards), shards)
+    are one document, and so are rows without any. Texts may have any length,
+    and an empty table stays empty."""
+    state = state or line_state(line_references(docs), least_documents)
+    repeated = state.repeated
+    candidates = probably_repeated(state.references, state.filters, state.shards)
     dropped = (
         candidates.join(repeated, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc_id")))

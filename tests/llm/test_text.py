@@ -85,6 +85,50 @@ def test_licences_are_found_in_place(spark):
     assert rows[1].n_words == rows[3].n_words == 0 and rows[1].places == []
 
 
+def test_every_copy_of_a_notice_is_found(spark):
+    """Against a comparison at every word; the copies have made-up changes, rare words first."""
+    docs = []
+    rng = np.random.default_rng(3)
+    for notice in licences.NOTICES:
+        words = notice.text.split()
+        docs.append(notice.text)
+        for changed in range(1, len(words) // 4 + 1):
+            for rarest in (True, False):
+                order = sorted(range(len(words)), key=lambda i: (words.count(words[i]), -len(words[i]))) if rarest else rng.permutation(len(words))
+                swapped = set(list(order)[:changed])
+                docs.append("intro " * changed + " ".join("other" if i in swapped else w for i, w in enumerate(words)) + " outro")
+    found = {r.doc_id: r.places for r in licences.find_licences(table(spark, list(enumerate(docs)))).collect()}
+    for k, text in enumerate(docs):
+        words = text.split()
+        want = set()
+        for notice in (*licences.MENTIONS, *licences.NOTICES):
+            own = notice.text.split()
+            for first in range(-len(own) + 1, len(words)):
+                share = sum(0 <= first + i < len(words) and words[first + i] == w for i, w in enumerate(own)) / len(own)
+                within = f" {' '.join(words[max(0, first) : first + len(own)])} "
+                if share >= (1 if notice.mention else licences.LEAST_SHARE) and all(f" {p} " in within for p in notice.key_phrases):
+                    want.add((notice.label, first))
+        assert {(p.label, p.first_word) for p in found[k]} == want
+
+
+def test_kept_line_state_follows_inserts_and_deletes(spark):
+    """Made-up documents that share lines; the result must be that of a rebuild."""
+    rng = np.random.default_rng(4)
+    pool = [f"{LONG} number {k}" for k in range(60)]
+    docs = [(i, "\n".join([*rng.choice(pool, 6), f"own {i}"])) for i in range(60)]
+    first, later, rest = docs[:40], docs[40:], docs[10:]
+    state = repeated_lines.line_state(repeated_lines.line_references(table(spark, first)))
+    state = repeated_lines.changed_state(state, repeated_lines.add_references(state.references, table(spark, later)))
+    gone = spark.createDataFrame([(i,) for i in range(10)], "doc_id bigint")
+    state = repeated_lines.changed_state(state, repeated_lines.delete_references(state.references, gone))
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(table(spark, rest), state=state).collect()}
+
+    holders = {line: [i for i, text in rest if line in text.split("\n")] for line in pool}
+    dropped = {(line, i) for line, ids in holders.items() if len(ids) >= 5 for i in ids[:-1]}
+    assert len({line for line, _ in dropped}) not in (0, len(pool))
+    assert got == {i: "\n".join(line for line in text.split("\n") if (line, i) not in dropped) for i, text in rest}
+
+
 def test_repeated_lines_go_and_come_back(spark):
     docs = [(i, f"{LONG.upper() if i % 2 else LONG} \nown {i}") for i in range(6)] + [(9, None)]
     rows = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(table(spark, docs)).collect()}

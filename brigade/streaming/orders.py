@@ -20,6 +20,7 @@ from brigade.functions.columns import MICROS_PER_HOUR, epoch_micros, first_reaso
 from brigade.plans.common import REPORT_AS_OF, Tables
 from brigade.plans.sales import build_quarter_sales_detail
 from brigade.session import work_dir
+from brigade.sources.sinks import nothing_written
 from brigade.streaming.runner import ChangeLog, run_available, table_stream
 from brigade.streaming.state_functions import mark_repeats
 
@@ -54,6 +55,7 @@ def keep_current_orders(spark: SparkSession, source: str, root: str, max_files_p
     log = ChangeLog(spark, f"{root}/orders")
     stream = table_stream(spark, source, "guest_orders", max_files_per_trigger)
     run_available(current_order_updates(stream), f"{root}/_checkpoints/orders", log.write, "update")
+    log.compact(["order_id"], [*ORDER_COLUMNS, "changes"], ORDER_SCHEMA)
     return current_order_table(spark, root)
 
 
@@ -89,9 +91,9 @@ def keep_quarter_sales_detail(
         line_log.write,
         "update",
     )
-    lines = line_log.latest(["order_id", "item_id"], ["quantity", "unit_price", "received_at"], LINE_SCHEMA).withColumn(
-        "line_total", line_total()
-    )
+    kept = (["order_id", "item_id"], ["quantity", "unit_price", "received_at"], LINE_SCHEMA)
+    line_log.compact(*kept)
+    lines = line_log.latest(*kept).withColumn("line_total", line_total())
     t = Tables(spark, lookups)
     return build_quarter_sales_detail(
         orders.select("order_id", "table_id", "staff_id", "ordered_at"),
@@ -202,8 +204,10 @@ def keep_paid_revenue_windows(
         state = clock_log.read(CLOCK_SCHEMA).agg(F.max("clock").alias("clock"), F.max("closed_until").alias("closed")).first()
         try:
             arrived = spark.read.parquet(f"{contrib.root}/epoch={epoch}").agg(F.max("_arrived")).first()[0]
-        except AnalysisException:  # an empty micro-batch leaves no data files
-            arrived = None
+        except AnalysisException as exc:
+            if not nothing_written(exc):
+                raise
+            arrived = None  # an empty micro-batch leaves no data files
         clock = max(c for c in (state.clock, arrived) if c is not None) if (state.clock or arrived) else None
         if clock is None:
             return

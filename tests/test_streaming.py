@@ -12,6 +12,7 @@ from brigade.plans import feed, menu, sales
 from brigade.plans.common import Tables
 from brigade.streaming import menu as smenu
 from brigade.streaming import orders as sorders
+from brigade.streaming.runner import ChangeLog
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir, duck
 
@@ -52,6 +53,33 @@ def test_current_orders_over_several_batches_and_restart(spark, split_source, tm
     _same(again, feed.current_orders(spark, data_dir("sf0.01")))
 
 
+def test_a_compacted_log_is_read_from_its_snapshot(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    kept = (["k"], ["v"], "k bigint, v bigint")
+    newest: dict = {}
+
+    def write(epoch, keys):
+        log.write(spark.createDataFrame([(k, 100 * epoch + k) for k in keys], kept[2]), epoch)
+        newest.update({k: 100 * epoch + k for k in keys})
+        log.compact(*kept)
+        assert {r.k: r.v for r in log.latest(*kept).collect()} == newest
+
+    log.compact(*kept)
+    assert log.latest(*kept).isEmpty()
+    write(0, range(10))  # one epoch is as small as its snapshot would be
+    assert log._last_snapshot() is None
+    write(1, range(5, 12))
+    assert log._last_snapshot().asDict() == {"upto": 1, "n": 12}
+    write(2, [3])
+    write(3, [3, 4])
+    assert log._last_snapshot().upto == 1  # a short log isn't worth a new one
+    write(4, range(11))
+    assert log._last_snapshot().asDict() == {"upto": 4, "n": 12}
+    # Without the epochs that the snapshot covers, the table is still whole.
+    log.read = lambda schema=None: ChangeLog.read(log, schema).where("epoch > 4")
+    assert {r.k: r.v for r in log.latest(*kept).collect()} == newest
+
+
 def test_registered_current_orders(spark):
     _same(sorders.stream_current_orders(spark, data_dir("sf0.001")), feed.current_orders(spark, data_dir("sf0.001")))
 

@@ -155,7 +155,7 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     flat = sum(history) / len(history)
     mae = sum(abs(r.expected_orders - r.orders) for r in joined) / 28
     mae_flat = sum(abs(flat - r.orders) for r in joined) / 28
-    assert mae <= mae_flat * 1.05
+    assert mae < mae_flat
     assert all(r.low <= r.expected_orders <= r.high for r in joined)
 
 
@@ -174,7 +174,7 @@ def test_risk_model_is_no_worse_than_base_rate_on_held_out_orders(spark):
 
     model_loss = sum(loss(r.p_cancel, r.label) for r in scored) / len(scored)
     base_loss = sum(loss(base, r.label) for r in scored) / len(scored)
-    assert model_loss <= base_loss * 1.01
+    assert model_loss < base_loss
     out = models.cancellation_risk(spark, data_dir("sf0.01"))
     assert out.where((F.col("p_cancel") < 0) | (F.col("p_cancel") > 1)).count() == 0
     assert set(r.status for r in out.select("status").distinct().collect()) <= {"Pending", "Served"}

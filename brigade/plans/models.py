@@ -84,7 +84,7 @@ def order_features(t: Tables) -> DataFrame:
     cur = current_orders(t["guest_orders"], columns=("table_id", "staff_id", "ordered_at", "status"))
     cur = cur.where(F.col("status").isin("Paid", "Cancelled", "Pending", "Served"))
     lines = first_lines(t["order_items"].repartition("order_id")).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("line_total"), F.lit(0)).cast("double").alias("basket")
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("line_amount"), F.lit(0)).cast("double").alias("basket")
     )
     seats = t["dining_tables"].select("table_id", "capacity", "is_window_seat")
     rows = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from brigade.session import checkpointed
@@ -14,6 +14,11 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     return links.join(smallest, F.col("a") == F.col("of")).select("a", "b", F.least("a", "smallest").alias("smallest"))
 
 
+def _summary(links: DataFrame) -> Row:
+    """The number of distinct links and two checksums over them."""
+    return links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For ``links`` (a, b) between ids, each id that has a link and the smallest
     id reachable from it: node and component.
@@ -22,16 +27,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     neighbour, until each component is a star around its smallest id. Minima are
     combined before the shuffle, so an id with very many links is no bottleneck."""
     stars = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    summary = _summary(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct()
         smaller = _to_smallest(larger)
         hung = smaller.select(F.col("b").alias("a"), F.col("smallest").alias("b")).unionByName(smaller.select("a", F.col("smallest").alias("b")))
-        after = checkpointed(hung.where("a <> b").distinct())
+        stars, before = checkpointed(hung.where("a <> b").distinct()), summary
+        summary = _summary(stars)
         # Stars no longer change: every id has one link, to an id that has none.
-        if after.exceptAll(stars).isEmpty() and stars.exceptAll(after).isEmpty():
+        if summary == before:
             break
-        stars = after
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 

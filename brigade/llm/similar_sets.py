@@ -11,9 +11,10 @@ Enumeration grows steeply with the size and scanning with the lists' length,
 so the boundary is where their expected costs meet.
 
 A list names its members to a small set of about their size, never all pairs.
-The sets that met under one such center are then compared exactly, in groups of bounded
-size, and each group returns only as many links as connect its members.
-Equal sets are joined before all this.
+The sets that met under one such center are then compared exactly, in blocks of
+bounded size that all hold the center. Only sets that aren't connected with their center
+go on to the other blocks, so a large group of near copies costs about its own size.
+Equal sets are joined before all this, and one document of each looks for partners.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.llm.components import local_forest, smallest_reachable
-from brigade.session import checkpointed, shuffle_partitions
+from brigade.session import checkpointed, shuffle_partitions, work_dir
 from brigade.sources.tables import table_path
 
 WORDS = 5
@@ -45,6 +46,8 @@ MOST_KNOWN = 2_000_000
 LEAST_KNOWN = 3
 #: Sets that are compared in one group come from at most two blocks.
 BLOCK_SETS = 100
+#: Shingles, at four bytes each, that one task counts.
+COUNTED_AT_ONCE = 20_000_000
 
 
 def _least_common(a: int, b: int, percent: int) -> int:
@@ -97,10 +100,11 @@ def _document_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id bigint, n_shingles bigint, set_key bigint")
 
 
-def frequent_shingles(docs: DataFrame, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(docs: DataFrame, words: int = WORDS, total: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The upper halves of the most frequent shingles' hashes, sorted, and in
-    how many documents each occurs. Every document is counted."""
-    shards = max(64, shuffle_partitions(docs.sparkSession))
+    how many documents each occurs. Every document is counted. The documents'
+    ``total`` of shingles decides over how many tasks the counting spreads."""
+    shards = max(64, shuffle_partitions(docs.sparkSession), total // COUNTED_AT_ONCE)
     edges = (np.arange(1, shards, dtype=np.uint64) << np.uint64(32)) // np.uint64(shards)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,10 +171,25 @@ def _signatures(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, bou
     return np.concatenate(found)
 
 
-def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _written(ids: DataFrame) -> DataFrame:
+    """``ids`` as a written table. Spark knows a table's size: it broadcasts a few
+    ids to the documents, and only for many does it shuffle the texts."""
+    path = work_dir(ids.sparkSession, "similar-sets")
+    ids.write.parquet(path)
+    return ids.sparkSession.read.parquet(path)
+
+
+def _one_of_each_set(docs: DataFrame, known_sets: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``docs`` without those whose sets are all held by a chosen document."""
+    copies = known_sets.select("doc_id").distinct().join(chosen, "doc_id", "left_anti")
+    return docs.join(_written(copies), "doc_id", "left_anti")
+
+
+def _meetings(docs: DataFrame, known_sets: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """Sets (``set_key``) and small sets of about their size with which they share
     a signature (``center``), once each."""
-    known, counts = frequent_shingles(docs, words)
+    total = known_sets.agg(F.sum("n_shingles")).first()[0] or 0
+    known, counts = frequent_shingles(docs, words, total)
     shared = docs.sparkSession.sparkContext.broadcast((known, counts))  # MOST_KNOWN entries at most
     boundary = size_boundary(counts, percent)
 
@@ -211,7 +230,7 @@ def _meetings(docs: DataFrame, words: int, percent: int) -> DataFrame:
             last = np.unique([lower[-1], start[-1]])
             held = [signature[last], size[last], key[last]]
 
-    posted = docs.select("text").mapInArrow(post, "signature bigint, size int, set_key bigint")
+    posted = _one_of_each_set(docs, known_sets, chosen).select("text").mapInArrow(post, "signature bigint, size int, set_key bigint")
     lists = posted.repartition("signature").sortWithinPartitions("signature", "size", "set_key")
     return lists.mapInArrow(meet, "center bigint, set_key bigint").distinct()
 
@@ -242,33 +261,62 @@ def connect_sets(keys: list[int], sets: list[np.ndarray], percent: int = LEAST_P
     return local_forest(links)
 
 
-def _links(docs: DataFrame, known_sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all sets with a linked partner."""
-    meetings = checkpointed(_meetings(docs, words, percent))
-    members = meetings.unionByName(meetings.select("center", F.col("center").alias("set_key")).distinct())
-
-    # One document of each set that met another is read again.
-    chosen = known_sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-
-    blocks = meetings.groupBy("center").agg(F.ceil((F.count("*") + 1) / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(blocks, "center")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("center", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "set_key")
-    )
+def _compared(dealt: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compares the sets in each group of ``dealt`` (center, first, second, set_key,
+    and the doc_id of a document that has the set).
+    Returns each set as ``a`` with the smallest one it is connected with there, ``b``,
+    and whether the center is connected with it too."""
 
     def connect(group: pa.Table) -> pa.Table:
         # Rows that repeat a doc_id may have other texts and so other sets.
         keys, sets = group["set_key"].to_pylist(), shingle_sets(group["text"].to_pylist(), words)
         own = {key: shingles for key, shingles in zip(keys, sets, strict=True) if _key(shingles) == key}
-        found = connect_sets(list(own), list(own.values()), percent)
-        return pa.table([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], names=["a", "b"])
+        found = connect_sets(list(own), list(own.values()), percent) if own else {}
+        ends = [found.get(key, key) for key in own]
+        center = group["center"][0].as_py()
+        columns = {
+            "center": pa.array([center] * len(own), pa.int64()),
+            "block": pa.array([group["first"][0].as_py()] * len(own), pa.int32()),
+            "a": pa.array(own, pa.int64()),
+            "b": pa.array(ends, pa.int64()),
+            "with_center": pa.array([end == found.get(center, center) for end in ends], pa.bool_()),
+        }
+        return pa.table(columns)
 
     # Texts travel rather than their shingles, which are larger and don't compress.
-    texts = dealt.join(chosen, "set_key").join(docs, "doc_id").select("center", "first", "second", "set_key", "text")
-    return texts.groupBy("center", "first", "second").applyInArrow(connect, "a bigint, b bigint")
+    texts = dealt.join(docs, "doc_id").select("center", "first", "second", "set_key", "text")
+    schema = "center bigint, block int, a bigint, b bigint, with_center boolean"
+    return texts.groupBy("center", "first", "second").applyInArrow(connect, schema)
+
+
+def _between_blocks(compared: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What is left to compare after each block was: sets apart from their center
+    with the sets in all other blocks."""
+    members = compared.where("a <> center").join(blocks.where("blocks > 1"), "center")
+    apart = members.where("not with_center")
+    waiting = apart.select("center", F.col("block").alias("other")).distinct()
+    to_all = apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    to_waiting = members.join(waiting, "center")
+    pairs = to_all.select("center", "block", "other", "a").unionByName(to_waiting.select("center", "block", "other", "a"))
+    return (
+        pairs.where("block <> other")
+        .select("center", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), F.col("a").alias("set_key"))
+        .distinct()
+    )
+
+
+def _links(docs: DataFrame, known_sets: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets with a linked partner. ``chosen`` has one
+    document (doc_id) of each set (set_key)."""
+    meetings = checkpointed(_meetings(docs, known_sets, chosen, words, percent))
+    blocks = meetings.groupBy("center").agg(F.ceil((F.count("*") + 1) / BLOCK_SETS).cast("int").alias("blocks"))
+    members = meetings.join(blocks, "center").select("center", "set_key", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int").alias("first"))
+    centers = blocks.select("center", F.col("center").alias("set_key"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("first"))
+    dealt = members.unionByName(centers).withColumn("second", F.col("first"))
+    within = checkpointed(_compared(dealt.join(chosen, "set_key"), docs, words, percent))
+    left = _written(_between_blocks(within, blocks).join(chosen, "set_key"))
+    between = _compared(left, docs, words, percent)
+    return within.unionByName(between).where("a <> b").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -282,10 +330,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, least_percent: int =
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sets = checkpointed(_document_sets(docs, words))
     usable = sets.where("doc_id is not null and set_key is not null")
-    components = smallest_reachable(_links(docs.where("doc_id is not null"), usable, words, least_percent))
-    grouped = usable.join(components, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("component", "set_key").alias("group"), "doc_id")
+    chosen = checkpointed(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
+    components = smallest_reachable(_links(docs.where("doc_id is not null"), usable, chosen, words, least_percent))
+    grouped = chosen.join(components, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("component", "set_key").alias("group"), "doc_id")
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    by_set = grouped.select("set_key", "group").distinct().join(smallest, "group").select("set_key", "component_id")
+    by_set = grouped.join(smallest, "group").select("set_key", "component_id")
     return sets.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )

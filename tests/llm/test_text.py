@@ -150,8 +150,9 @@ def test_a_filter_forgets_deleted_lines_only():
     assert sum(held.holds(key) for key in keys[:1000]) < 20
 
 
-@pytest.mark.parametrize("length", [3, 12, 60])
-def test_similar_documents_match_all_pairs(spark, length):
+@pytest.mark.parametrize("length, block", [(3, 100), (12, 100), (60, 100), (12, 3), (60, 3)])
+def test_similar_documents_match_all_pairs(spark, monkeypatch, length, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", block)  # with 3, groups span many blocks
     rng = np.random.default_rng(length)
     base = [f"w{k}" for k in range(length)]
     docs = []
@@ -161,6 +162,10 @@ def test_similar_documents_match_all_pairs(spark, length):
             words[at] = f"x{rng.integers(0, 4)}"
         docs.append((i, " ".join(words)))
     docs += [(100, None), (101, " \n"), (102, docs[0][1]), (None, docs[0][1])]
+    # Each of these is similar to its neighbours but not to those further on.
+    docs += [(200 + i, " ".join(f"y{k}" for k in range(4 * i, 4 * i + 60))) for i in range(20)]
+    # A repeated doc_id whose rows are a copy and a text of its own.
+    docs += [(300, docs[1][1]), (300, "a text that nobody else has written before"), (301, "a text that nobody else has written before")]
     sets = [set(s.tolist()) for s in similar_sets.shingle_sets([t for _, t in docs])]
     group = list(range(len(docs)))
     for i, a in enumerate(sets):

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from brigade.functions.columns import MICROS_PER_HOUR, epoch_micros, first_reason, line_total, micros_to_timestamp, ntz
 from brigade.plans.common import REPORT_AS_OF, Tables
@@ -22,7 +21,6 @@ from brigade.plans.sales import build_quarter_sales_detail
 from brigade.session import work_dir
 from brigade.sources.sinks import nothing_written
 from brigade.streaming.runner import ChangeLog, run_available, table_stream
-from brigade.streaming.state_functions import mark_repeats
 
 ORDER_COLUMNS = ("table_id", "staff_id", "ordered_at", "status", "total_amount", "changed_at")
 ORDER_SCHEMA = (
@@ -267,29 +265,38 @@ FROM f GROUP BY 1, 2
 
 # ------------------------------------------------------------------ line checks
 
-CHECK_SCHEMA = "order_id bigint, item_id bigint, _t bigint, quantity int, unit_price decimal(10,2), _repeat boolean"
 CHECKED_SCHEMA = (
     "order_id bigint, item_id bigint, received_at timestamp_ntz, quantity int, line_total decimal(10,2), "
     "outcome string, reason string"
 )
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Streaming check of each distinct line: quantity, missing price, or a
-    repeat of a key already received."""
-    distinct = lines.dropDuplicates().withColumn("_t", epoch_micros("received_at"))
-    marked = distinct.select("order_id", "item_id", "_t", "quantity", "unit_price").groupBy("order_id", "item_id").applyInPandasWithState(
-        mark_repeats, CHECK_SCHEMA, "first long", "append", GroupStateTimeout.NoTimeout
-    )
+def line_arrivals(lines: DataFrame) -> DataFrame:
+    """Streaming: every distinct line once, in ``line``, and for each micro-batch
+    the ``first`` arrival so far of each key it touches, where ``line`` is NULL.
+
+    A line counts both for itself and for its key, so one aggregation brings the
+    two together. Its state per key is a single time, however often a key repeats."""
+    line = F.struct("received_at", "quantity", "unit_price")
+    both = lines.dropDuplicates().withColumn("line", F.explode(F.array(line, F.lit(None))))
+    return both.groupBy("order_id", "item_id", "line").agg(F.min("received_at").alias("first"))
+
+
+def checked_lines(arrivals: DataFrame) -> DataFrame:
+    """The check of each line in a micro-batch of ``line_arrivals``: quantity,
+    missing price, or a repeat of a key received earlier."""
+    keys = arrivals.where("line is null").select(F.col("order_id").alias("_order"), F.col("item_id").alias("_item"), "first")
+    lines = arrivals.where("line is not null").select("order_id", "item_id", "line.*")
+    same_key = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("item_id").eqNullSafe(F.col("_item"))
     reason = first_reason(
         ("quantity", F.col("quantity") <= 0),
         ("not_null", F.col("unit_price").isNull()),
-        ("repeat_key", F.col("_repeat")),
+        ("repeat_key", F.col("received_at") > F.col("first")),
     )
-    return marked.select(
+    return lines.join(keys, same_key).select(
         "order_id",
         "item_id",
-        micros_to_timestamp(F.col("_t")).alias("received_at"),
+        "received_at",
         "quantity",
         line_total().alias("line_total"),
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
@@ -305,11 +312,13 @@ def keep_line_checks(spark: SparkSession, source: str, root: str, max_files_per_
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        accepted.write(batch.where(F.col("outcome") == "accepted"), epoch)
-        quarantine.write(batch.where(F.col("outcome") == "quarantined"), epoch)
+        checked = checked_lines(batch)
+        accepted.write(checked.where(F.col("outcome") == "accepted"), epoch)
+        quarantine.write(checked.where(F.col("outcome") == "quarantined"), epoch)
         batch.unpersist()
 
-    run_available(checked_lines(table_stream(spark, source, "order_items", max_files_per_trigger)), f"{root}/_checkpoints/lines", sink)
+    arrivals = line_arrivals(table_stream(spark, source, "order_items", max_files_per_trigger))
+    run_available(arrivals, f"{root}/_checkpoints/lines", sink, "update")
     return accepted.read(CHECKED_SCHEMA).unionByName(quarantine.read(CHECKED_SCHEMA)).drop("epoch")
 
 

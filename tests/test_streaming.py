@@ -4,6 +4,9 @@ stream is stopped and restarted with more files."""
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +104,30 @@ def test_line_checks_stream(spark, split_source, tmp_path):
     assert_same_rows(got, duck("sf0.01"), sorders.STREAM_LINE_CHECKS_SQL)
 
 
+def test_repeated_lines_are_told_apart_across_batches_and_restarts(spark, tmp_path):
+    source, root = str(tmp_path / "data"), str(tmp_path / "root")
+    schema = Tables(spark, data_dir("sf0.001"))["order_items"].schema
+
+    def arrive(*lines):
+        rows = [dict(order_id=o, item_id=i, quantity=q, unit_price=p, received_at=dt.datetime(2026, 1, day)) for o, i, q, p, day in lines]
+        spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema).coalesce(1).write.mode("append").parquet(f"{source}/order_items.parquet")
+        checked = sorders.keep_line_checks(spark, source, root)
+        return sorted(((r.order_id, r.item_id, r.received_at.day, r.reason) for r in checked.collect()), key=str)
+
+    price = Decimal("2.50")
+    first = [(1, 1, 1, None), (1, 1, 2, "repeat_key"), (1, 2, 1, "quantity")]
+    assert arrive((1, 1, 3, price, 1), (1, 1, 3, price, 1), (1, 1, 4, price, 2), (1, 2, 0, price, 1)) == first
+    # The replay of a line adds nothing, and a key stays known.
+    later = arrive((1, 1, 3, price, 1), (1, 2, 5, price, 3), (2, 1, 1, None, 3))
+    assert later == sorted([*first, (1, 2, 3, "repeat_key"), (2, 1, 3, "not_null")], key=str)
+
+
+def test_line_checks_run_without_python(spark):
+    arrivals = sorders.line_arrivals(Tables(spark, data_dir("sf0.001"))["order_items"])
+    plan = sorders.checked_lines(arrivals)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
 def test_menu_patch_stream(spark, split_source, tmp_path):
     root = str(tmp_path / "m")
     got = smenu.keep_patched_menu(spark, split_source, data_dir("sf0.01"), root, max_files_per_trigger=1)

@@ -14,6 +14,7 @@ the patterns are then filled with pieces of exact lengths.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.llm.encoding import ID_TYPE, RankEncoder, checksums, id_lists, share_file, tokenizer_file
+from brigade.llm.encoding import ID_TYPE, RankEncoder, id_lists, share_file, tokenizer_file
 from brigade.llm.words import slices
 from brigade.session import work_dir
 from brigade.sources.tables import table_path
@@ -165,7 +166,7 @@ def slots_by_length(patterns: list[tuple[dict[int, int], int]]) -> dict[int, Slo
     return {length: Slots(*np.array(r, np.int64).T) for length, r in runs.items()}
 
 
-PIECE_SCHEMA = "doc_id bigint, start bigint, length int, doc_tokens bigint, part int, nth bigint, ids array<int>"
+PIECE_SCHEMA = "doc_id bigint, start bigint, length int, doc_tokens bigint, part int, nth bigint, ids array<int>, ids_crc32 bigint"
 
 
 def _cut_documents(docs: DataFrame, rank_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -188,7 +189,9 @@ def _cut_documents(docs: DataFrame, rank_file: str, capacity: int, end_id: int)
                     seen[length] += 1
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 6, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*columns, id_lists(pieces)], names=["doc_id", "start", "length", "doc_tokens", "part", "nth", "ids"])
+            names = ["doc_id", "start", "length", "doc_tokens", "part", "nth", "ids", "ids_crc32"]
+            sums = pa.array(map(zlib.crc32, pieces), pa.int64())
+            yield pa.RecordBatch.from_arrays([*columns, id_lists(pieces), sums], names=names)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
@@ -196,8 +199,8 @@ def _cut_documents(docs: DataFrame, rank_file: str, capacity: int, end_id: int)
 def pack_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
-    Returns a row per piece: doc_id, start, length, doc_tokens, ids,
-    sequence_id and offset. A null or empty text is one piece with the end id
+    Returns a row per piece: doc_id, start, length, doc_tokens, ids, their
+    checksum ids_crc32 (of little-endian 32-bit integers), sequence_id and offset. A null or empty text is one piece with the end id
     alone; repeated rows are packed like any others; an empty table gives no
     rows. Other columns are ignored."""
     spark = docs.sparkSession
@@ -220,6 +223,8 @@ def pack_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, en
         offsets = F.broadcast(offsets)
     ranked = pieces.join(offsets, "part").withColumn("rank", F.col("nth") + F.col("before")[F.col("length")])
 
+    kept = ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32"]
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, ranks = batch["length"].to_numpy(), batch["rank"].to_numpy()
@@ -231,31 +236,16 @@ def pack_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, en
                 sequences[own] = s.sequences[run] + within // s.copies[run]
                 places[own] = s.offsets[run] + within % s.copies[run] * length
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("doc_id", "start", "length", "doc_tokens", "ids")), pa.array(sequences), pa.array(places)],
-                names=["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"],
+                [*(batch[c] for c in kept), pa.array(sequences), pa.array(places)], names=[*kept, "sequence_id", "offset"]
             )
 
-    return ranked.select("doc_id", "start", "length", "doc_tokens", "ids", "rank").mapInArrow(
-        place, "doc_id bigint, start bigint, length int, doc_tokens bigint, ids array<int>, sequence_id bigint, offset bigint"
-    )
-
-
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"], batch["start"], batch["length"].cast(pa.int64()), pa.array(checksums(batch["ids"]), pa.int64()),
-                batch["doc_tokens"], batch["sequence_id"], batch["offset"],
-            ],
-            names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
-        )
+    schema = "doc_id bigint, start bigint, length int, doc_tokens bigint, ids array<int>, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    return ranked.select(*kept, "rank").mapInArrow(place, schema)
 
 
 def piece_index(packed: DataFrame) -> DataFrame:
     """Where each packed piece lies, with a checksum in place of its ids."""
-    return packed.mapInArrow(
-        _digest, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-    )
+    return packed.select("doc_id", "start", F.col("length").cast("bigint"), "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def test_words_encode_and_decode(spark):
 
 
 def test_packing_places_every_token_once(spark):
-    rows = packing.piece_index(packing.pack_documents(table(spark, TEXTS), encoding.tokenizer_file("byte_bpe_50k.tiktoken"), capacity=64)).collect()
+    packed = packing.pack_documents(table(spark, TEXTS), encoding.tokenizer_file("byte_bpe_50k.tiktoken"), capacity=64).persist()
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed.collect())
+    rows = packing.piece_index(packed).collect()
     whole = {i: np.array([*ids_of("byte_bpe_50k.json", t), 0], "<u4") for i, t in TEXTS}
     for r in rows:
         assert r.ids_crc32 == zlib.crc32(whole[r.doc_id][r.start : r.start + r.length].tobytes())

@@ -1,7 +1,7 @@
 """Streaming jobs over the order feed and the order lines.
 
 Per-key state (the newest change of each order, the first entry of each
-line) lives in Spark's checkpointed state stores: a streaming aggregation in
+line in the quarterly detail) lives in Spark's checkpointed state stores: a streaming aggregation in
 update mode emits, per micro-batch, only the keys that changed, and the sink
 appends them to a change log. Reading the log's newest row per key gives the
 upserted table at any time.
@@ -265,39 +265,47 @@ FROM f GROUP BY 1, 2
 
 # ------------------------------------------------------------------ line checks
 
+LINE_COLUMNS = ("order_id", "item_id", "received_at", "quantity", "unit_price")
+CHECKED_COLUMNS = ("order_id", "item_id", "received_at", "quantity", "line_total", "outcome", "reason")
 CHECKED_SCHEMA = (
-    "order_id bigint, item_id bigint, received_at timestamp_ntz, quantity int, line_total decimal(10,2), "
-    "outcome string, reason string"
+    "order_id bigint, item_id bigint, received_at timestamp_ntz, quantity int, unit_price decimal(10,2), "
+    "line_total decimal(10,2), outcome string, reason string"
 )
 
 
-def line_arrivals(lines: DataFrame) -> DataFrame:
-    """Streaming: every distinct line once, in ``line``, and for each micro-batch
-    the ``first`` arrival so far of each key it touches, where ``line`` is NULL.
+def _same_key(keys: DataFrame, lines: DataFrame):
+    return keys["_order"].eqNullSafe(lines["order_id"]) & keys["_item"].eqNullSafe(lines["item_id"])
 
-    A line counts both for itself and for its key, so one aggregation brings the
-    two together. Its state per key is a single time, however often a key repeats."""
-    line = F.struct("received_at", "quantity", "unit_price")
-    both = lines.dropDuplicates().withColumn("line", F.explode(F.array(line, F.lit(None))))
-    return both.groupBy("order_id", "item_id", "line").agg(F.min("received_at").alias("first"))
+
+def _line_keys(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("order_id").alias("_order"), F.col("item_id").alias("_item"), "received_at")
+
+
+def line_arrivals(lines: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Every distinct line of a micro-batch that isn't among the ``known`` lines
+    of earlier ones. ``first`` is when its key first arrived, known lines
+    included; it is NULL for a key that has arrived at one time only."""
+    rows = lines.select(*LINE_COLUMNS, F.lit(False).alias("known"))
+    if known is not None:
+        keys = _line_keys(lines).select("_order", "_item").distinct()
+        earlier = known.join(keys, _same_key(keys, known), "left_semi")
+        rows = rows.unionByName(earlier.select(*LINE_COLUMNS, F.lit(True).alias("known")))
+    new = rows.groupBy(*LINE_COLUMNS).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+    times = _line_keys(rows).groupBy("_order", "_item").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    repeated = times.where(F.col("first") < F.col("last"))
+    return new.join(repeated, _same_key(repeated, new), "left").select(*LINE_COLUMNS, "first")
 
 
 def checked_lines(arrivals: DataFrame) -> DataFrame:
-    """The check of each line in a micro-batch of ``line_arrivals``: quantity,
-    missing price, or a repeat of a key received earlier."""
-    keys = arrivals.where("line is null").select(F.col("order_id").alias("_order"), F.col("item_id").alias("_item"), "first")
-    lines = arrivals.where("line is not null").select("order_id", "item_id", "line.*")
-    same_key = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("item_id").eqNullSafe(F.col("_item"))
+    """The check of each line of ``line_arrivals``: quantity, missing price, or
+    a repeat of a key received earlier."""
     reason = first_reason(
         ("quantity", F.col("quantity") <= 0),
         ("not_null", F.col("unit_price").isNull()),
         ("repeat_key", F.col("received_at") > F.col("first")),
     )
-    return lines.join(keys, same_key).select(
-        "order_id",
-        "item_id",
-        "received_at",
-        "quantity",
+    return arrivals.select(
+        *LINE_COLUMNS,
         line_total().alias("line_total"),
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
         reason.alias("reason"),
@@ -306,20 +314,27 @@ def checked_lines(arrivals: DataFrame) -> DataFrame:
 
 def keep_line_checks(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Check streamed lines into an accepted table and a quarantine table
-    under ``root``; returns every checked row."""
+    under ``root``; returns every checked row.
+
+    These two tables are also the memory of the stream: a micro-batch looks up
+    its line keys in what the ones before it wrote. So no executor holds all
+    lines in a state store, and a micro-batch that is run again after a failure
+    sees the same earlier lines."""
     accepted = ChangeLog(spark, f"{root}/accepted")
     quarantine = ChangeLog(spark, f"{root}/quarantine")
 
+    def checked_before(epoch: int | None = None) -> DataFrame:
+        rows = accepted.read(CHECKED_SCHEMA).unionByName(quarantine.read(CHECKED_SCHEMA))
+        return rows if epoch is None else rows.where(F.col("epoch") < epoch)
+
     def sink(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        checked = checked_lines(batch)
+        checked = checked_lines(line_arrivals(batch, checked_before(epoch) if epoch else None)).persist()
         accepted.write(checked.where(F.col("outcome") == "accepted"), epoch)
         quarantine.write(checked.where(F.col("outcome") == "quarantined"), epoch)
-        batch.unpersist()
+        checked.unpersist()
 
-    arrivals = line_arrivals(table_stream(spark, source, "order_items", max_files_per_trigger))
-    run_available(arrivals, f"{root}/_checkpoints/lines", sink, "update")
-    return accepted.read(CHECKED_SCHEMA).unionByName(quarantine.read(CHECKED_SCHEMA)).drop("epoch")
+    run_available(table_stream(spark, source, "order_items", max_files_per_trigger), f"{root}/_checkpoints/lines", sink)
+    return checked_before().select(*CHECKED_COLUMNS)
 
 
 def stream_line_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,12 @@ def test_repeated_lines_are_told_apart_across_batches_and_restarts(spark, tmp_pa
     assert later == sorted([*first, (1, 2, 3, "repeat_key"), (2, 1, 3, "not_null")], key=str)
 
 
+def test_line_checks_keep_no_lines_in_state_stores(spark, split_source, tmp_path):
+    sorders.keep_line_checks(spark, split_source, str(tmp_path / "l"))
+    assert (tmp_path / "l" / "_checkpoints" / "lines" / "offsets").exists()
+    assert not (tmp_path / "l" / "_checkpoints" / "lines" / "state").exists()
+
+
 def test_line_checks_run_without_python(spark):
     arrivals = sorders.line_arrivals(Tables(spark, data_dir("sf0.001"))["order_items"])
     plan = sorders.checked_lines(arrivals)._jdf.queryExecution().executedPlan().toString()

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import line_amount, line_total
+from brigade.session import shuffle_partitions
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -84,6 +85,25 @@ def first_lines(order_items: DataFrame, with_total: bool = True, columns: Sequen
     return lines.withColumns({"line_total": line_total(), "line_amount": line_amount()}) if with_total else lines
 
 
+def lines_by_order(order_items: DataFrame) -> DataFrame:
+    """The same lines as ``first_lines``, clustered and sorted by order_id.
+
+    Few line keys repeat, so reducing them before the shuffle saves little.
+    One sort picks each key's first entry and also serves a join by order; a
+    task holds its lines once, not in a hash table for each step. The number of
+    partitions is given, so that adaptive execution doesn't merge them into
+    larger ones as the table grows."""
+    arrival = F.col("received_at").asc_nulls_last()
+    entries = order_items.select("order_id", "item_id", "received_at", "quantity", "unit_price").repartition(
+        shuffle_partitions(order_items.sparkSession), "order_id"
+    )
+    entry = F.row_number().over(Window.partitionBy("order_id", "item_id").orderBy(arrival))
+    known = F.col("received_at").isNotNull()
+    return entries.withColumn("_entry", entry).where(F.col("_entry") == 1).select(
+        "order_id", "item_id", *[F.when(known, F.col(c)).alias(c) for c in ("quantity", "unit_price")]
+    ).withColumns({"line_total": line_total(), "line_amount": line_amount()})
+
+
 def distinct_line_keys(order_items: DataFrame) -> DataFrame:
     """The distinct ``(order_id, item_id)`` keys of the line table."""
     return order_items.select("order_id", "item_id").distinct()

@@ -16,7 +16,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.operators.feed import current_orders, first_lines
+from brigade.operators.feed import current_orders, lines_by_order
 from brigade.plans.common import Tables
 from brigade.session import checkpointed
 
@@ -83,7 +83,7 @@ def order_features(t: Tables) -> DataFrame:
     and, for closed orders, the label (1 = cancelled)."""
     cur = current_orders(t["guest_orders"], columns=("table_id", "staff_id", "ordered_at", "status"))
     cur = cur.where(F.col("status").isin("Paid", "Cancelled", "Pending", "Served"))
-    lines = first_lines(t["order_items"].repartition("order_id")).groupBy("order_id").agg(
+    lines = lines_by_order(t["order_items"]).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("line_amount"), F.lit(0)).cast("double").alias("basket")
     )
     seats = t["dining_tables"].select("table_id", "capacity", "is_window_seat")

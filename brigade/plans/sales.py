@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import full_name, in_quarter_of, line_amount, quarter_bounds
-from brigade.operators.feed import current_orders, first_lines
+from brigade.operators.feed import current_orders, first_lines, lines_by_order
 from brigade.operators.sequences import gap_bucket, label_bucket_sessions
 from brigade.plans.common import CURRENT_ORDERS_CTE, FIRST_LINES_CTE, REPORT_AS_OF, Tables
 
@@ -29,12 +29,6 @@ def zero_money():
     return F.lit(0).cast("decimal(10,2)")
 
 
-def lines_by_order(order_items: DataFrame) -> DataFrame:
-    """First entry of each (order_id, item_id) line with its exact total,
-    clustered by order_id so that joins to orders reuse the partitioning."""
-    return first_lines(order_items.repartition("order_id"))
-
-
 def paid_orders(guest_orders: DataFrame, columns=("ordered_at", "total_amount", "staff_id", "table_id")) -> DataFrame:
     """Current orders whose status is exactly 'Paid' and whose time is known."""
     cur = current_orders(guest_orders, columns=[*columns, "status"])

@@ -40,6 +40,15 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, data_dir(scale)), duck(scale), sql)
 
 
+LINE_REPORTS = [sales.daily_sales_by_category]
+
+
+@pytest.mark.parametrize("job", LINE_REPORTS, ids=lambda job: job.__name__)
+def test_lines_are_reduced_in_one_sort_and_partitions_stay_small(spark, job):
+    plan = explain_text(job(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan and "min_by" not in plan
+
+
 def test_flagship_types_and_scan_filter(spark):
     df = sales.quarter_sales_detail(spark, data_dir("sf0.01"))
     assert [f.dataType.simpleString() for f in df.schema.fields] == [

@@ -40,7 +40,7 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, data_dir(scale)), duck(scale), sql)
 
 
-LINE_REPORTS = [sales.daily_sales_by_category, sales.top_menu_items, sales.order_line_sums]
+LINE_REPORTS = [sales.daily_sales_by_category, sales.top_menu_items, sales.order_line_sums, sales.quarterly_category_sales]
 
 
 @pytest.mark.parametrize("job", LINE_REPORTS, ids=lambda job: job.__name__)

@@ -15,9 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.functions.columns import line_total
+from brigade.functions.columns import line_amount, line_total
 from brigade.model import RELATIONS, Relation, row_key_columns
-from brigade.operators.feed import ORDER_STATE_COLUMNS, current_orders, distinct_line_keys, first_lines
+from brigade.operators.feed import ORDER_STATE_COLUMNS, current_orders, distinct_line_keys, lines_by_order
 from brigade.operators.updates import update_where
 from brigade.plans.common import CURRENT_ORDERS_CTE, FIRST_LINES_CTE, HOUSE_ITEM, Tables
 from brigade.session import checkpointed
@@ -140,11 +140,15 @@ def build_recompute_totals(
     (0.00 when none) and the total they had as ``old_total``; a sum too large for
     the column is an error. Paid orders and orders with NULL status keep theirs.
     ``columns`` are the order columns to return."""
-    cur = current_orders(guest_orders, columns=columns)
-    sums = first_lines(order_items.repartition("order_id")).groupBy("order_id").agg(F.sum("line_amount").alias("_sum"))
+    return recomputed_totals(current_orders(guest_orders, columns=columns), lines_by_order(order_items))
+
+
+def recomputed_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same over orders and lines that hold one row per key already."""
+    sums = lines.groupBy("order_id").agg(F.sum(line_amount()).alias("_sum"))
     unpaid = F.col("status").isNotNull() & (F.col("status") != "Paid")
     total = F.when(unpaid, F.coalesce(F.col("_sum"), F.lit(0)).cast("decimal(10,2)")).otherwise(F.col("total_amount"))
-    return cur.join(sums, "order_id", "left").withColumns({"old_total": F.col("total_amount"), "total_amount": total}).drop("_sum")
+    return orders.join(sums, "order_id", "left").withColumns({"old_total": F.col("total_amount"), "total_amount": total}).drop("_sum")
 
 
 def recompute_unpaid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +180,14 @@ FROM cur c LEFT JOIN sums s USING (order_id)
 def build_purge_cancelled(guest_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Rows deleted by removing orders whose current status is exactly
     'Cancelled': the orders and their distinct lines."""
-    cancelled = current_orders(guest_orders, columns=("status",)).where(F.col("status") == "Cancelled").select("order_id")
-    lines = distinct_line_keys(order_items).join(cancelled, "order_id", "left_semi")
+    return cancelled_rows(current_orders(guest_orders, columns=("status",)), order_items)
+
+
+def cancelled_rows(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The same over orders that hold one row per order already. Only the lines
+    of cancelled orders are told apart, not the whole line table."""
+    cancelled = orders.where(F.col("status") == "Cancelled").select("order_id")
+    lines = distinct_line_keys(order_items.join(cancelled, "order_id", "left_semi"))
     return cancelled.select(
         F.lit("orders").alias("table_name"), "order_id", F.lit(None).cast("bigint").alias("item_id")
     ).unionByName(lines.select(F.lit("order_items").alias("table_name"), "order_id", "item_id"))

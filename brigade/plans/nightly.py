@@ -140,14 +140,13 @@ def _step_mark_unavailable(raw: Tables, state: dict, clock: dt.datetime) -> Step
 
 
 def _step_recompute(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    totals = corrections.build_recompute_totals(state["orders"], state["order_items"]).select("order_id", "total_amount")
-    orders = state["orders"].drop("total_amount").join(totals, "order_id").select("order_id", *ORDER_COLUMNS)
+    orders = corrections.recomputed_totals(state["orders"], state["order_items"]).select("order_id", *ORDER_COLUMNS)
     changed = state["orders"].where(F.col("status").isNotNull() & (F.col("status") != "Paid")).count()
     return StepResult({"orders": orders}, True, changed, 0)
 
 
 def _step_purge(raw: Tables, state: dict, clock: dt.datetime) -> StepResult:
-    deleted = checkpointed(corrections.build_purge_cancelled(state["orders"], state["order_items"]))
+    deleted = checkpointed(corrections.cancelled_rows(state["orders"], state["order_items"]))
     gone = deleted.where(F.col("table_name") == "orders").select("order_id")
     return StepResult(
         {

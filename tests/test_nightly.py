@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brigade.operators.feed import current_orders
 from brigade.plans import corrections
 from brigade.plans.common import Tables
-from brigade.plans.nightly import STEPS, RunStopped, nightly_run, step_tables
+from brigade.plans.nightly import STEPS, RunStopped, _step_recompute, nightly_run, step_tables
 from brigade.sources.sinks import published_paths
 from tests.compare import rows_of
 from tests.conftest import data_dir
@@ -92,3 +92,20 @@ def test_cascade_closure_follows_relations(spark):
     assert after["guest_orders"].join(gone, "order_id", "left_semi").count() == 0
     assert after["order_items"].join(gone, "order_id", "left_semi").count() == 0
     assert after["order_items"].count() == t["order_items"].join(gone, "order_id", "left_anti").count()
+
+
+def test_corrections_reduce_loaded_tables_no_further(spark):
+    """The run's orders and lines hold one row per key, so totals need one join."""
+    orders = spark.sql(
+        "select o order_id, 1L table_id, 1L staff_id, timestamp_ntz'2026-01-01' ordered_at, s status, "
+        "9.99BD total_amount, timestamp_ntz'2026-01-01' changed_at "
+        "from values (1L, 'Pending'), (2L, 'Paid'), (3L, 'Served'), (4L, null) v(o, s)"
+    )
+    lines = spark.sql(
+        "select o order_id, i item_id, q quantity, p unit_price, timestamp_ntz'2026-01-01' received_at "
+        "from values (1L, 1L, 2, 1.50BD), (1L, 2L, 1, 2.25BD), (2L, 1L, 1, 1.50BD) v(o, i, q, p)"
+    )
+    done = _step_recompute(None, {"orders": orders, "order_items": lines}, None).tables["orders"]
+    assert {r.order_id: str(r.total_amount) for r in done.collect()} == {1: "5.25", 2: "9.99", 3: "0.00", 4: "9.99"}
+    plan = done._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "max_by" not in plan

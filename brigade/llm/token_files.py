@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.llm.encoding import ID_TYPE, checksums, id_lists, share_file, text_encoder, tokenizer_file
+from brigade.llm.encoding import ID_TYPE, TEXTS_AT_ONCE, checksums, id_lists, share_file, text_encoder, tokenizer_file
 from brigade.llm.words import slices
 from brigade.session import work_dir
 from brigade.sources.tables import table_path
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = text_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             encoded = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
             lengths = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded], np.int64)
             starts = start + np.cumsum(lengths) - lengths

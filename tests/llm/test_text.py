@@ -47,6 +47,20 @@ def test_token_files_read_back_in_order(spark):
     assert [r.doc_id for r in token_files.read_token_files(spark, path, [3]).collect()] == [3]
 
 
+def test_words_in_use_are_encoded_once_when_others_are_forgotten(monkeypatch):
+    """Made-up words: some come in every text, the others only once."""
+    name, learned = "word_bpe_49k.json", Counter()
+    with open(encoding.tokenizer_file(name), "rb") as file:
+        encoder = encoding.TextEncoder(file.read(), most_words=1000)
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: (learned.update(words), encode(words)))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [f" The\tcafé's É%%% don't### x2y, {' '.join(a + b + 'q***' for b in letters)}\u00a0end... " for a in letters]
+    for text in texts:
+        assert np.frombuffer(encoder.encode([text])[0], encoding.ID_TYPE).tolist() == ids_of(name, text)
+    assert learned[b"the"] == 1 and learned[b"aaq"] == 1 and len(encoder._known) < 1000
+
+
 def test_words_encode_and_decode(spark):
     rows = word_encoding.encode_by_word(table(spark, TEXTS), encoding.tokenizer_file("byte_bpe_50k.tiktoken")).collect()
     want = Counter((i, " ".join(map(str, ids_of("byte_bpe_50k.json", t))), (t or "").encode()) for i, t in TEXTS)

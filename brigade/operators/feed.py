@@ -19,6 +19,10 @@ from brigade.functions.columns import line_amount, line_total
 from brigade.session import shuffle_partitions
 
 
+#: Order lines that one task sorts, about 100 MB in memory.
+LINES_A_PARTITION = 1_000_000
+
+
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -91,12 +95,12 @@ def lines_by_order(order_items: DataFrame) -> DataFrame:
     Few line keys repeat, so reducing them before the shuffle saves little.
     One sort picks each key's first entry and also serves a join by order; a
     task holds its lines once, not in a hash table for each step. The number of
-    partitions is given, so that adaptive execution doesn't merge them into
-    larger ones as the table grows."""
+    partitions follows the table's rows, which Parquet counts from its footers, so
+    that a task's memory doesn't grow with the table, and it is given, so that
+    adaptive execution doesn't merge them."""
+    partitions = max(shuffle_partitions(order_items.sparkSession), -(-order_items.count() // LINES_A_PARTITION))
     arrival = F.col("received_at").asc_nulls_last()
-    entries = order_items.select("order_id", "item_id", "received_at", "quantity", "unit_price").repartition(
-        shuffle_partitions(order_items.sparkSession), "order_id"
-    )
+    entries = order_items.select("order_id", "item_id", "received_at", "quantity", "unit_price").repartition(partitions, "order_id")
     entry = F.row_number().over(Window.partitionBy("order_id", "item_id").orderBy(arrival))
     known = F.col("received_at").isNotNull()
     return entries.withColumn("_entry", entry).where(F.col("_entry") == 1).select(

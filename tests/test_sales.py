@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from brigade.model import SPECS
+from brigade.operators import feed
 from brigade.plans import sales
 from tests.compare import assert_same_rows, explain_text
 from tests.conftest import data_dir, duck, scale_dirs
@@ -49,6 +52,17 @@ def test_lines_are_reduced_in_one_sort_and_partitions_stay_small(spark, job):
     assert "REPARTITION_BY_NUM" in plan and "min_by" not in plan
 
 
+@pytest.mark.parametrize("job", [sales.top_menu_items], ids=lambda job: job.__name__)
+def test_line_partitions_follow_the_rows(spark, tmp_path, monkeypatch, job):
+    for name in ("guest_orders", "menu_items", "categories"):
+        spark.createDataFrame([], SPECS[name].schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    lines = spark.range(1000).withColumns({"order_id": F.col("id"), "item_id": F.lit(1), "quantity": F.lit(2)})
+    columns = [(F.col(f.name) if f.name in lines.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SPECS["order_items"].schema]
+    lines.select(columns).write.parquet(f"{tmp_path}/order_items.parquet")
+    monkeypatch.setattr(feed, "LINES_A_PARTITION", 10)
+    assert re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\), REPARTITION_BY_NUM", explain_text(job(spark, str(tmp_path)))) == ["100"]
+
+
 def test_flagship_types_and_scan_filter(spark):
     df = sales.quarter_sales_detail(spark, data_dir("sf0.01"))
     assert [f.dataType.simpleString() for f in df.schema.fields] == [

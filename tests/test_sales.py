@@ -52,7 +52,7 @@ def test_lines_are_reduced_in_one_sort_and_partitions_stay_small(spark, job):
     assert "REPARTITION_BY_NUM" in plan and "min_by" not in plan
 
 
-@pytest.mark.parametrize("job", [sales.top_menu_items, sales.order_line_sums], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [sales.top_menu_items, sales.order_line_sums, sales.quarterly_category_sales], ids=lambda job: job.__name__)
 def test_line_partitions_follow_the_rows(spark, tmp_path, monkeypatch, job):
     for name in ("guest_orders", "menu_items", "categories"):
         spark.createDataFrame([], SPECS[name].schema).write.parquet(f"{tmp_path}/{name}.parquet")

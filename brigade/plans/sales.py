@@ -236,15 +236,20 @@ GROUP BY 1, 2
 def quarterly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid revenue per calendar quarter and category name, with each
     category's share of its quarter. The share divides within one quarter's
-    handful of aggregated rows."""
+    handful of aggregated rows.
+
+    Lines are summed per item before they meet the menu, so a menu too large to
+    broadcast is joined to one row per item and quarter, not to every line."""
     t = Tables(spark, data_dir)
     names = t["menu_items"].select("item_id", "category_id").join(
         t["categories"].select("category_id", F.col("name").alias("category_name")), "category_id", "left"
     )
-    lines = _paid_lines(t).join(names, "item_id", "left")
-    agg = lines.groupBy(
-        F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "category_name"
-    ).agg(F.coalesce(F.sum("line_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+    per_item = _paid_lines(t).groupBy(
+        F.year("ordered_at").alias("year"), F.quarter("ordered_at").alias("quarter"), "item_id"
+    ).agg(F.sum("line_amount").alias("amount"))
+    agg = per_item.join(names, "item_id", "left").groupBy("year", "quarter", "category_name").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue")
+    )
     total = F.sum("revenue").over(Window.partitionBy("year", "quarter"))
     return agg.withColumn(
         "share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))

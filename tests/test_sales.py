@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,36 @@ def test_line_partitions_follow_the_rows(spark, tmp_path, monkeypatch, job):
     assert re.findall(r"hashpartitioning\(order_id#\d+L, (\d+)\), REPARTITION_BY_NUM", explain_text(job(spark, str(tmp_path)))) == ["100"]
 
 
+def test_category_sales_join_a_large_menu_after_summing_lines(spark, tmp_path):
+    day = dt.datetime(2026, 5, 1, 12)
+    rows = {
+        "guest_orders": [dict(order_id=o, ordered_at=day, status="Paid", changed_at=day) for o in (1, 2)],
+        "order_items": [
+            dict(order_id=o, item_id=i, quantity=2, unit_price=price and Decimal(price), received_at=day)
+            for o, i, price in [(1, 1, "1.50"), (1, 2, "2.00"), (2, 1, "1.50"), (2, 3, None), (2, 9, "5.00")]
+        ],
+        "menu_items": [dict(item_id=i, category_id=c) for i, c in [(1, 1), (2, 1), (3, 2)]],
+        "categories": [dict(category_id=1, name="Soups"), dict(category_id=2, name="Salads")],
+    }
+    for name, filled in rows.items():
+        fields = SPECS[name].schema.fields
+        values = [tuple(row.get(f.name) for f in fields) for row in filled]
+        types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+        spark.createDataFrame(values, types).write.parquet(f"{tmp_path}/{name}.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = sales.quarterly_category_sales(spark, str(tmp_path))
+        plan = explain_text(df, "simple")
+        revenue = {row.category_name: (str(row.revenue), row.share) for row in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert revenue == {"Soups": ("10.00", 0.5), "Salads": ("0.00", 0.0), None: ("10.00", 0.5)}
+    # From the menu's join down to the join of orders and lines, which stands below the sums.
+    menu_join, order_join = (re.search(rf"SortMergeJoin \[{key}#", plan).start() for key in ("item_id", "order_id"))
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*item_id#", plan[menu_join:order_join])
+
+
 def test_flagship_types_and_scan_filter(spark):
     df = sales.quarter_sales_detail(spark, data_dir("sf0.01"))
     assert [f.dataType.simpleString() for f in df.schema.fields] == [

stream_paid_revenue_15min: aggregate by hash and write a file a task, not one a day and task

Symptom: closing revenue windows took most of its CPU time on tiny files and sorts, and more with each further task or day of history.
Evidence: sf0.01 left 2,682 contribution files with 8 partitions; two stages of 1,092 tasks read such files back. Structs in the aggregates made Spark sort all rows.
Fix: first Paid changes are aggregated column by column, and contributions are sorted by day within one file for each task. The clock log keeps the last day of each micro-batch, so closing windows opens no older ones. Late changes are filtered in the scan. Streams begun before this change need a new folder, as their state has another layout.
Effect: at 1 GB of input CPU 2424 -> 346 s, shuffle 0.42 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.07 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 143 -> 139 MB; at 6 GB of input CPU 3255 -> 958 s, shuffle 2.43 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 5.94 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 370 -> 404 MB; with hot keys, at 1 GB of input CPU 2328 -> 397 s, shuffle 0.42 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.07 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 143 -> 139 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.functions.columns import MICROS_PER_HOUR, epoch_micros, first_reason, line_total, micros_to_timestamp, ntz
@@ -115,7 +115,7 @@ WINDOW_MICROS = 15 * 60 * 1_000_000
 LATE_MICROS = 2 * MICROS_PER_HOUR
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, paid_orders bigint, revenue decimal(20,2)"
 CONTRIB_SCHEMA = "order_id bigint, changed_at timestamp_ntz, total_amount decimal(10,2), _arrived timestamp_ntz, day date"
-CLOCK_SCHEMA = "clock timestamp_ntz, closed_until timestamp_ntz"
+CLOCK_SCHEMA = "clock timestamp_ntz, closed_until timestamp_ntz, last_day date"
 # An order's first Paid change can only move earlier by at most the lateness
 # bound (a change that is not late arrives within two hours of happening), so
 # closing a range of windows needs the contributions of its days and the day
@@ -127,6 +127,11 @@ def _window_start(ts: str):
     return micros_to_timestamp(F.floor(epoch_micros(ts) / F.lit(WINDOW_MICROS)) * F.lit(WINDOW_MICROS))
 
 
+def _late():
+    """True for a change received more than two hours after it happened, NULL without one of its times."""
+    return F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at")) > F.lit(LATE_MICROS)
+
+
 def _windows(firsts: DataFrame) -> DataFrame:
     return (
         firsts.groupBy(_window_start("changed_at").alias("window_start"))
@@ -145,13 +150,16 @@ def first_paid_updates(feed: DataFrame) -> DataFrame:
     kept in the query's state store; update mode emits the orders touched in
     each micro-batch with their current first Paid change and the latest
     arrival time seen for them."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
-    good = feed.where((delay <= F.lit(LATE_MICROS)) & (F.col("status") == "Paid"))
-    agg = good.groupBy("order_id").agg(
-        F.min_by(F.struct("changed_at", "total_amount"), F.col("changed_at")).alias("_first"),
-        F.max("received_at").alias("_arrived"),
+    # Column by column, since Spark sorts all rows to aggregate structs.
+    return (
+        feed.where(~_late() & (F.col("status") == "Paid"))
+        .groupBy("order_id")
+        .agg(
+            F.min("changed_at").alias("changed_at"),
+            F.min_by("total_amount", "changed_at").alias("total_amount"),
+            F.max("received_at").alias("_arrived"),
+        )
     )
-    return agg.select("order_id", "_first.changed_at", "_first.total_amount", "_arrived")
 
 
 def keep_paid_revenue_windows(
@@ -163,61 +171,61 @@ def keep_paid_revenue_windows(
     Two queries read the feed. One writes changes received more than two
     hours after they happened to the quarantine log. The other keeps each
     order's first Paid change in Spark's state store and appends its updates
-    to a contribution log partitioned by day; after each micro-batch it emits
-    every window that can no longer change (the arrival clock is two hours
-    past its end), reading only the contribution days those windows and the
-    lateness bound can touch. With ``final`` the windows still open when the
-    available input ends are emitted too, treating that as the end of the
-    feed."""
+    to a contribution log; after each micro-batch it emits every window that
+    can no longer change (the arrival clock is two hours past its end),
+    reading only the contribution days those windows and the lateness bound
+    can touch. With ``final`` the windows still open when the available input
+    ends are emitted too, treating that as the end of the feed."""
     late_log = ChangeLog(spark, f"{root}/quarantine")
     contrib = ChangeLog(spark, f"{root}/contributions")
     clock_log = ChangeLog(spark, f"{root}/clock")
     window_log = ChangeLog(spark, f"{root}/windows")
 
-    def quarantine(batch: DataFrame, epoch: int) -> None:
-        delay = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
-        late_log.write(batch.where(delay > F.lit(LATE_MICROS)), epoch)
+    late = table_stream(spark, source, "guest_orders", max_files_per_trigger).where(_late())
+    run_available(late, f"{root}/_checkpoints/late", late_log.write)
 
-    run_available(table_stream(spark, source, "guest_orders", max_files_per_trigger), f"{root}/_checkpoints/late", quarantine)
-
-    def close(lo, hi, epoch: int) -> None:
-        """Emit the windows starting in [lo, hi) (either bound may be None)."""
+    def windows_between(lo, hi, epoch: int | None = None) -> DataFrame:
+        """The windows starting in [lo, hi) (either bound may be None), while
+        micro-batch ``epoch`` is not in the clock log yet."""
         rows = contrib.read(CONTRIB_SCHEMA)
         if hi is not None:
             rows = rows.where(F.col("day") <= F.to_date(ntz(hi)))
         if lo is not None:
-            rows = rows.where(F.col("day") >= F.date_sub(F.to_date(ntz(lo)), LOOKBACK_DAYS))
-        latest = rows.groupBy("order_id").agg(F.max_by(F.struct("changed_at", "total_amount"), F.col("epoch")).alias("_r"))
-        firsts = latest.select("order_id", "_r.changed_at", "_r.total_amount").withColumn("_w", _window_start("changed_at"))
+            since = F.date_sub(F.to_date(ntz(lo)), LOOKBACK_DAYS)
+            # Micro-batches before the first one that reaches these days are not opened.
+            reaching = clock_log.read(CLOCK_SCHEMA).where(F.col("last_day") >= since).agg(F.min("epoch")).first()[0]
+            start = epoch if reaching is None else reaching
+            rows = rows.where((F.col("day") >= since) & (F.col("epoch") >= F.lit(start)))
+        firsts = rows.groupBy("order_id").agg(*[F.max_by(c, "epoch").alias(c) for c in ("changed_at", "total_amount")])
         if lo is not None:
-            firsts = firsts.where(F.col("_w") >= ntz(lo))
+            firsts = firsts.where(_window_start("changed_at") >= ntz(lo))
         if hi is not None:
-            firsts = firsts.where(F.col("_w") < ntz(hi))
-        window_log.write(_windows(firsts.drop("_w")), epoch)
+            firsts = firsts.where(_window_start("changed_at") < ntz(hi))
+        return _windows(firsts)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        contrib.write(
-            batch.select("order_id", "changed_at", "total_amount", "_arrived", F.to_date("changed_at").alias("day")), epoch, ["day"]
-        )
+        # Sorted by day, so that a read for some days skips the rest of a file.
+        # A folder for each day would take a file for each day and task.
+        contrib.write(batch.withColumn("day", F.to_date("changed_at")).sortWithinPartitions("day"), epoch)
         state = clock_log.read(CLOCK_SCHEMA).agg(F.max("clock").alias("clock"), F.max("closed_until").alias("closed")).first()
         try:
-            arrived = spark.read.parquet(f"{contrib.root}/epoch={epoch}").agg(F.max("_arrived")).first()[0]
+            new = spark.read.parquet(f"{contrib.root}/epoch={epoch}").agg(F.max("_arrived").alias("arrived"), F.max("day").alias("day")).first()
         except AnalysisException as exc:
             if not nothing_written(exc):
                 raise
-            arrived = None  # an empty micro-batch leaves no data files
-        clock = max(c for c in (state.clock, arrived) if c is not None) if (state.clock or arrived) else None
+            new = Row(arrived=None, day=None)  # an empty micro-batch leaves no data files
+        clock = max((c for c in (state.clock, new.arrived) if c is not None), default=None)
         if clock is None:
             return
         # Windows whose end lies two hours or more before the clock are final.
         ready = _window_start_value(clock - dt.timedelta(microseconds=LATE_MICROS) - dt.timedelta(microseconds=WINDOW_MICROS))
         ready = ready + dt.timedelta(microseconds=WINDOW_MICROS)
         if state.closed is None or ready > state.closed:
-            close(state.closed, ready, epoch)
+            window_log.write(windows_between(state.closed, ready, epoch), epoch)
             closed = ready
         else:
             closed = state.closed
-        clock_log.write(spark.createDataFrame([(clock, closed)], CLOCK_SCHEMA), epoch)
+        clock_log.write(spark.createDataFrame([(clock, closed, new.day)], CLOCK_SCHEMA), epoch)
 
     run_available(
         first_paid_updates(table_stream(spark, source, "guest_orders", max_files_per_trigger)),
@@ -228,14 +236,7 @@ def keep_paid_revenue_windows(
     if final:
         closed = clock_log.read(CLOCK_SCHEMA).agg(F.max("closed_until")).first()[0]
         flush = ChangeLog(spark, f"{root}/windows_open")
-        rows = contrib.read(CONTRIB_SCHEMA)
-        if closed is not None:
-            rows = rows.where(F.col("day") >= F.date_sub(F.to_date(ntz(closed)), LOOKBACK_DAYS))
-        latest = rows.groupBy("order_id").agg(F.max_by(F.struct("changed_at", "total_amount"), F.col("epoch")).alias("_r"))
-        firsts = latest.select("order_id", "_r.changed_at", "_r.total_amount")
-        if closed is not None:
-            firsts = firsts.where(_window_start("changed_at") >= ntz(closed))
-        flush.write(_windows(firsts), 0)
+        flush.write(windows_between(closed, None), 0)
         return window_log.read(WINDOW_SCHEMA).drop("epoch").unionByName(flush.read(WINDOW_SCHEMA).drop("epoch"))
     return window_log.read(WINDOW_SCHEMA).drop("epoch")
 

@@ -99,6 +99,47 @@ def test_paid_windows_stream(spark, split_source, tmp_path):
     assert late.count() > 0
 
 
+def test_first_paid_changes_survive_odd_rows_batches_and_restarts(spark, tmp_path):
+    """Made-up changes: an order's first Paid change counts once, in its window."""
+    source, root = str(tmp_path / "data"), str(tmp_path / "root")
+    schema = Tables(spark, data_dir("sf0.001"))["guest_orders"].schema
+    start = dt.datetime(2026, 1, 1, 12)
+
+    def arrive(*changes):
+        rows = []
+        for order, hours, delay, status, amount in changes:
+            changed = None if hours is None else start + dt.timedelta(hours=hours)
+            received = None if delay is None else (changed or start) + dt.timedelta(hours=delay)
+            known = dict(order_id=order, status=status, total_amount=amount and Decimal(amount), changed_at=changed, received_at=received)
+            rows.append(tuple(known.get(f.name) for f in schema))
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{source}/guest_orders.parquet")
+
+    def windows(final):
+        found = sorders.keep_paid_revenue_windows(spark, source, root, final)
+        return sorted((int((r.window_start - start).total_seconds() // 3600), r.paid_orders, str(r.revenue)) for r in found.collect())
+
+    arrive(
+        (1, 1, 0, "Paid", "5.00"), (1, 1, 0, "Paid", "5.00"), (1, 30, 0, "Paid", "6.00"),  # a replay and a later change
+        (2, 1, 3, "Paid", "7.00"), (2, 2, 1, "Paid", None),  # a late change, then one without an amount
+        (None, 3, 0, "Paid", "8.00"), (3, 3, 0, None, "9.00"), (4, None, 0, "Paid", "9.00"), (5, 3, None, "Paid", "9.00"),
+    )
+    first = [(1, 1, "5.00"), (2, 1, "0.00"), (3, 1, "8.00")]
+    assert windows(final=False) == first
+    arrive((1, 100, 0, "Paid", "6.00"), (6, 40, 0, "Paid", "1.00"), (7, 99, 0, "Pending", "1.00"))
+    assert windows(final=False) == [*first, (40, 1, "1.00")]
+    arrive((8, 101, 0, "Paid", "2.00"))
+    assert windows(final=True) == [*first, (40, 1, "1.00"), (101, 1, "2.00")]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
+def test_paid_changes_take_a_file_for_each_task_and_no_sort(spark, tmp_path):
+    sorders.keep_paid_revenue_windows(spark, data_dir("sf0.01"), str(tmp_path / "w"))
+    files = list((tmp_path / "w" / "contributions").rglob("*.parquet"))
+    assert 0 < len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = sorders.first_paid_updates(Tables(spark, data_dir("sf0.001"))["guest_orders"])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_line_checks_stream(spark, split_source, tmp_path):
     got = sorders.keep_line_checks(spark, split_source, str(tmp_path / "l"), max_files_per_trigger=1)
     assert_same_rows(got, duck("sf0.01"), sorders.STREAM_LINE_CHECKS_SQL)
